@@ -55,6 +55,11 @@ def _split_literal(s: Column, sep: str) -> Column:
     return F.split(s, "\\Q" + sep + "\\E", -1)
 
 
+def _join(parts: Column, sep: Column) -> Column:
+    """Join array elements with a separator that may itself be a column."""
+    return F.call_function("array_join", parts, sep)
+
+
 def template_segments(body, src, trg) -> Column:
     """The literal pieces of a template between its `{text}` placeholders.
 
@@ -66,10 +71,10 @@ def template_segments(body, src, trg) -> Column:
     pieces = _split_literal(_lit(body), PLACEHOLDER_TEXT)
     return F.transform(
         pieces,
-        lambda piece: F.array_join(
+        lambda piece: _join(
             F.transform(
                 _split_literal(piece, PLACEHOLDER_SRC),
-                lambda part: F.array_join(_split_literal(part, PLACEHOLDER_TRG), trg_c),
+                lambda part: _join(_split_literal(part, PLACEHOLDER_TRG), trg_c),
             ),
             src_c,
         ),
@@ -79,7 +84,7 @@ def template_segments(body, src, trg) -> Column:
 def render_segments(segments: Column, text) -> Column:
     """Insert a cell at every `{text}` place; a null cell gives a null prompt."""
     t = _col(text)
-    return F.when(t.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(segments, t))
+    return F.when(t.isNull(), F.lit(None).cast("string")).otherwise(_join(segments, t))
 
 
 def render_template(body, text, src, trg) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tessera.backends import Backend
 from tessera.operators.tokens import Tokenizer
+from tessera.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -126,6 +127,7 @@ def generate(
     `max_length_col` and `batch_size_col` name per-row settings, so one stage
     can serve rows of many jobs.  Columns in `drop` are not passed back.
     """
+    ship_package(df.sparkSession)
     keep = [f.name for f in df.schema.fields if f.name not in drop]
     fields = [df.schema[name] for name in keep]
     for pc in columns:

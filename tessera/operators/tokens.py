@@ -121,9 +121,21 @@ class _LoadedSPM(Tokenizer):
         return [self.sp.decode([int(i) for i in x]) for x in ids]
 
 
+def _ship() -> None:
+    from pyspark.sql import SparkSession
+
+    from tessera.session import ship_package
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+
+
 def tokenize_column(text: Column | str, tokenizer: Tokenizer) -> Column:
     """Token ids of each text, with no truncation or padding; null stays null."""
 
+    _ship()
+
     @F.pandas_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tok = tokenizer.loaded()
@@ -140,6 +152,8 @@ def tokenize_column(text: Column | str, tokenizer: Tokenizer) -> Column:
 def decode_column(ids: Column | str, tokenizer: Tokenizer) -> Column:
     """Text of each id array, special tokens dropped and spacing left alone."""
 
+    _ship()
+
     @F.pandas_udf(StringType())
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tok = tokenizer.loaded()

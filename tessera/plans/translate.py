@@ -294,26 +294,37 @@ def run_jobs(
     saved = staged.join(ok_chunks, ["job_key", "wave", "chunk_id"], "left_semi").select(
         "job_key", "wave", "chunk_id", "row_pos", "column_name", "value", F.localtimestamp().alias("saved_at")
     )
-    store.write_cells(saved)
+    failed = per_chunk.where(F.col("_first_error").isNotNull()).select(
+        "job_key", "chunk_id", "wave", "n_rows", F.lit("failed").alias("status"), F.col("_first_error.msg").alias("error")
+    )
+    chunk_rows = save_wave(store, saved, wave_df, failed)
+    calls = staged.groupBy("job_key").agg(F.sum(F.col("_called").cast("long")).alias("cells_generated"))
+    return RunOutcome(staging_path, wave_df, chunk_rows, calls)
+
+
+def save_wave(store: Store, cells: DataFrame, waves: DataFrame, failed: DataFrame | None = None) -> DataFrame:
+    """Write finished chunks' cells, then their manifest rows; return the rows appended.
 
-    # Manifest rows only after the data, counted from what was written.
+    `waves` lists the (job_key, wave) pairs being written.  Row counts in the
+    manifest are taken from the cells as written, read back from storage.
+    Failed chunk attempts (job_key, chunk_id, wave, n_rows, status, error)
+    are recorded in the same append.
+    """
+    spark = cells.sparkSession
+    store.write_cells(cells)
     written = (
         store.cells()
-        .join(F.broadcast(wave_df), ["job_key", "wave"], "left_semi")
+        .join(F.broadcast(waves.select("job_key", "wave")), ["job_key", "wave"], "left_semi")
         .groupBy("job_key", "chunk_id", "wave")
         .agg(F.count_distinct("row_pos").alias("n_rows"))
         .select(*WAVE_KEY, "n_rows", F.lit("saved").alias("status"), F.lit(None).cast("string").alias("error"))
     )
-    failed = per_chunk.where(F.col("_first_error").isNotNull()).select(
-        "job_key", "chunk_id", "wave", "n_rows", F.lit("failed").alias("status"), F.col("_first_error.msg").alias("error")
-    )
-    chunk_rows = written.unionByName(failed)
-    manifest_path = f"{store.root}/staging/manifest-{uuid.uuid4().hex}"
-    chunk_rows.withColumn("written_at", F.localtimestamp()).write.parquet(manifest_path)
-    chunk_rows = spark.read.parquet(manifest_path)
-    store.append_manifest(chunk_rows)
-    calls = staged.groupBy("job_key").agg(F.sum(F.col("_called").cast("long")).alias("cells_generated"))
-    return RunOutcome(staging_path, wave_df, chunk_rows.drop("written_at"), calls)
+    rows = written if failed is None else written.unionByName(failed)
+    path = f"{store.root}/staging/manifest-{uuid.uuid4().hex}"
+    rows.withColumn("written_at", F.localtimestamp()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    store.append_manifest(rows)
+    return rows.drop("written_at")
 
 
 # ---- Single jobs -----------------------------------------------------------------

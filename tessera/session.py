@@ -62,3 +62,45 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    The package is zipped once per session and added with `addPyFile`, so
+    executors get it from the driver whatever folder they start in.
+    """
+    import hashlib
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    files = []
+    for dirpath, dirnames, filenames in os.walk(pkg):
+        dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+        files += [os.path.join(dirpath, f) for f in filenames if f.endswith(".py")]
+    digest = hashlib.sha256()
+    for f in sorted(files):
+        with open(f, "rb") as fh:
+            digest.update(f.encode() + fh.read())
+    root = checkpoint_root(spark)
+    folder = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in folder:
+        folder = tempfile.mkdtemp(prefix="tessera-pkg-")
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, f"tessera-{digest.hexdigest()[:16]}.zip")
+    if not os.path.exists(path):
+        tmp = path + f".{uuid.uuid4().hex}"
+        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as z:
+            for f in sorted(files):
+                z.write(f, os.path.join("tessera", os.path.relpath(f, pkg)))
+        os.replace(tmp, path)
+    sc.addPyFile(path)
+    _SHIPPED.add(key)
