@@ -164,3 +164,28 @@ def chunk_name(chunk_id) -> Column:
 def output_name(column: str, trg_language: str) -> str:
     """Name of the translated column: the source column, `_`, the language verbatim."""
     return f"{column}_{trg_language}"
+
+
+def sql_string(value: str) -> str:
+    """A SQL string literal holding `value` verbatim."""
+    return "'" + value.replace("'", "''") + "'"
+
+
+# SQL (DuckDB dialect) for the same rules, used by reference queries.
+WHITESPACE_SQL = sql_string(WHITESPACE)
+
+
+def render_sql(body: str, cell: str, src: str, trg: str) -> str:
+    """SQL rendering a template: `{text}`, `{src}`, `{trg}` replaced in one pass."""
+    return (
+        f"CASE WHEN {cell} IS NULL THEN NULL ELSE list_reduce(list_transform(string_split({body}, '{{text}}'), "
+        f"lambda seg: list_reduce(list_transform(string_split(seg, '{{src}}'), "
+        f"lambda part: list_reduce(string_split(part, '{{trg}}'), lambda a, b: a || {trg} || b)), lambda a, b: a || {src} || b)), "
+        f"lambda a, b: a || {cell} || b) END"
+    )
+
+
+def clean_sql(raw: str, needle: str) -> str:
+    """SQL for the echo cut followed by quote removal and whitespace trim."""
+    cut = f"CASE WHEN coalesce(instr({raw}, {needle}), 0) > 0 THEN substr({raw}, instr({raw}, {needle}) + length({needle})) ELSE {raw} END"
+    return f"trim(replace({cut}, '\"\"\"', ''), {WHITESPACE_SQL})"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text as T
 from tessera.operators.profile import SPLIT_KEY
 from tessera.operators.rawlog import pick_cell
+from tessera.operators import store as store_module
 from tessera.operators.store import StoreState
 
 
@@ -53,3 +54,43 @@ def length_ratio_by_language(state: StoreState, source_rows: DataFrame, columns:
         F.sum(F.length("value")).cast("long").alias("out_chars"),
     )
     return g.withColumn("ratio", F.col("out_chars") / F.col("src_chars"))
+
+
+# ---- Reference SQL (DuckDB, tables as views), after store.DONE_CHUNKS_CTE ----------
+
+_CELLS_WITH_SOURCE = """
+, cs AS (
+  SELECT c.*, js.trg_language,
+         CASE c.column_name WHEN 'problem' THEN r.problem WHEN 'solution' THEN r.solution
+                            WHEN 'hint' THEN r.hint WHEN 'origin' THEN r.origin END AS source
+  FROM current_cells c JOIN job_specs js USING (job_key)
+  LEFT JOIN source_rows r ON r.dataset = js.dataset AND r.config = js.config AND r.split = js.split AND r.row_pos = c.row_pos)
+"""
+
+UNTRANSLATED_OUTPUTS_SQL = _CELLS_WITH_SOURCE + """
+SELECT job_key, row_pos, column_name, wave FROM cs
+WHERE length(trim(value, {ws})) > 0 AND trim(value, {ws}) = trim(source, {ws})
+""".replace("{ws}", T.WHITESPACE_SQL)
+
+LENGTH_RATIO_BY_LANGUAGE_SQL = _CELLS_WITH_SOURCE + """
+SELECT lower(trim(trg_language, {ws})) AS language, count(*) AS n_cells, sum(length(source)) AS src_chars,
+       sum(length(value)) AS out_chars, sum(length(value)) / sum(length(source)) AS ratio
+FROM cs WHERE length(value) > 0 AND length(source) > 0 GROUP BY ALL
+""".replace("{ws}", T.WHITESPACE_SQL)
+
+ECHO_LEAK_AUDIT_SQL = """
+, markers AS (
+  SELECT js.job_key, trim(({render})[-1], {ws}) AS marker
+  FROM job_specs js LEFT JOIN prompt_templates t USING (template_id))
+SELECT c.job_key, c.row_pos, c.column_name, c.wave, starts_with(c.value, m.marker) AS at_start
+FROM current_cells c JOIN markers m USING (job_key)
+WHERE length(m.marker) > 0 AND instr(c.value, m.marker) > 0
+""".replace(
+    "{render}",
+    "list_transform(string_split(t.body, '{text}'), lambda seg: list_reduce(list_transform(string_split(seg, '{src}'), "
+    "lambda part: list_reduce(string_split(part, '{trg}'), lambda a, b: a || js.trg_language || b)), lambda a, b: a || js.src_language || b))",
+).replace("{ws}", T.WHITESPACE_SQL)
+
+UNTRANSLATED_OUTPUTS_SQL = store_module.DONE_CHUNKS_CTE + UNTRANSLATED_OUTPUTS_SQL
+LENGTH_RATIO_BY_LANGUAGE_SQL = store_module.DONE_CHUNKS_CTE + LENGTH_RATIO_BY_LANGUAGE_SQL
+ECHO_LEAK_AUDIT_SQL = store_module.DONE_CHUNKS_CTE + ECHO_LEAK_AUDIT_SQL

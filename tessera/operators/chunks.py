@@ -134,3 +134,49 @@ def split_chunk_counts(job_specs: DataFrame, source_rows: DataFrame) -> DataFram
         n_chunks.cast("long").alias("n_chunks"),
         F.when(n > 0, n - (n_chunks - 1) * b).cast("long").alias("last_chunk_rows"),
     )
+
+
+# ---- Reference SQL (DuckDB, tables as views), for the example job ------------------
+
+_EXAMPLE_SPLIT = """
+WITH j AS (SELECT * FROM job_specs WHERE job_key = '{job}'),
+rows AS (SELECT r.* FROM source_rows r JOIN j USING (dataset, config, split))
+"""
+
+ASSIGN_CHUNKS_SQL = _EXAMPLE_SPLIT.replace("{job}", "77dd1a55882ecaeb") + """
+SELECT row_pos, row_number() OVER (ORDER BY row_pos) - 1 AS position,
+       (row_number() OVER (ORDER BY row_pos) - 1) // (SELECT chunk_size FROM j) AS chunk_id
+FROM rows
+"""
+
+PLAN_CHUNKS_SQL = _EXAMPLE_SPLIT.replace("{job}", "77dd1a55882ecaeb") + """
+SELECT row_pos // (SELECT chunk_size FROM j) AS chunk_id,
+       row_pos // (SELECT chunk_size FROM j) * (SELECT chunk_size FROM j) AS start_pos,
+       least(row_pos // (SELECT chunk_size FROM j) * (SELECT chunk_size FROM j) + (SELECT chunk_size FROM j),
+             (SELECT max(row_pos) FROM rows) + 1) AS end_pos,
+       count(*) AS n_rows, printf('chunk_%05d', row_pos // (SELECT chunk_size FROM j)) AS name
+FROM rows GROUP BY ALL
+"""
+
+SELECT_ROWS_SQL = _EXAMPLE_SPLIT.replace("{job}", "77dd1a55882ecaeb") + """
+SELECT * FROM rows WHERE row_pos >= 20 AND row_pos < 60
+"""
+
+RESUME_FROM_SQL = _EXAMPLE_SPLIT.replace("{job}", "dde37083d0f04b58") + """
+SELECT row_pos, row_pos // (SELECT chunk_size FROM j) AS chunk_id FROM rows
+WHERE row_pos // (SELECT chunk_size FROM j) >= (SELECT start_chunk FROM j)
+"""
+
+SPLIT_CHUNK_COUNTS_SQL = """
+WITH c AS (SELECT dataset, config, split, count(*) AS n FROM source_rows GROUP BY ALL)
+SELECT j.job_key, c.n AS n_rows, (c.n + j.chunk_size - 1) // j.chunk_size AS n_chunks,
+       c.n - ((c.n + j.chunk_size - 1) // j.chunk_size - 1) * j.chunk_size AS last_chunk_rows
+FROM job_specs j JOIN c USING (dataset, config, split) WHERE j.chunk_size >= 1
+"""
+
+DROP_FAILED_CHUNKS_SQL = _EXAMPLE_SPLIT.replace("{job}", "7c790d3e71481ac2") + """
+, bad AS (
+  SELECT DISTINCT row_pos // 20 AS chunk_id FROM rows
+  WHERE problem IS NULL OR problem = '' OR solution IS NULL OR solution = '')
+SELECT row_pos, row_pos // 20 AS chunk_id FROM rows WHERE row_pos // 20 NOT IN (SELECT chunk_id FROM bad)
+"""

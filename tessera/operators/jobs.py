@@ -212,3 +212,56 @@ def duplicate_job_specs(tables: JobTables) -> DataFrame:
         )
         .where("group_size >= 2")
     )
+
+
+# ---- Reference SQL (DuckDB, tables as views) -------------------------------------
+# Column facts come from the source table's schema; `{columns}` and
+# `{string_columns}` are filled with its column names.
+
+VALIDATE_JOB_SPECS_TEMPLATE = """
+WITH splits AS (SELECT DISTINCT dataset, config, split FROM source_rows),
+r AS (
+  SELECT j.*,
+    CASE
+      WHEN NOT EXISTS (SELECT 1 FROM splits s WHERE s.dataset = j.dataset AND s.config = j.config AND s.split = j.split) THEN 'unknown_split'
+      WHEN len(list_filter(coalesce(j.columns, []), lambda c: c IS NULL OR NOT list_contains({columns}, c))) > 0 THEN 'unknown_column'
+      WHEN len(list_filter(coalesce(j.columns, []), lambda c: NOT list_contains({string_columns}, c))) > 0 THEN 'non_string_column'
+      WHEN j.chunk_size IS NULL OR j.chunk_size < 1 THEN 'bad_chunk_size'
+      WHEN j.start_chunk IS NULL OR j.start_chunk < 0 THEN 'bad_start'
+      WHEN j.template_id IS NULL OR j.template_id NOT IN (SELECT template_id FROM prompt_templates) THEN 'unknown_template'
+      WHEN len(list_distinct(list_transform(coalesce(j.columns, []), lambda c: lower(c || '_' || j.trg_language))))
+             < len(coalesce(j.columns, []))
+        OR len(list_intersect(list_transform(coalesce(j.columns, []), lambda c: lower(c || '_' || j.trg_language)),
+                              list_transform({columns}, lambda c: lower(c)))) > 0 THEN 'name_clash'
+    END AS reason
+  FROM job_specs j)
+"""
+
+
+def validate_job_specs_sql(columns: list[str], string_columns: list[str]) -> str:
+    def lst(xs):
+        return "[" + ", ".join(T.sql_string(x) for x in xs) + "]"
+
+    return VALIDATE_JOB_SPECS_TEMPLATE.replace("{columns}", lst(columns)).replace("{string_columns}", lst(string_columns))
+
+
+# Columns and string columns of the job tables' `source_rows`.
+SOURCE_ROW_COLUMNS = ["dataset", "config", "split", "row_pos", "problem", "solution", "hint", "difficulty", "origin", "tags", "meta", "added_at"]
+SOURCE_ROW_STRING_COLUMNS = ["dataset", "config", "split", "problem", "solution", "hint", "origin"]
+
+VALIDATE_JOB_SPECS_SQL = validate_job_specs_sql(SOURCE_ROW_COLUMNS, SOURCE_ROW_STRING_COLUMNS) + """
+SELECT job_key, reason IS NULL AS valid, reason FROM r
+"""
+
+# Valid jobs with their template body, for queries over runnable jobs.
+VALID_JOBS_CTE = validate_job_specs_sql(SOURCE_ROW_COLUMNS, SOURCE_ROW_STRING_COLUMNS) + """
+, valid_jobs AS (SELECT r.*, t.body FROM r LEFT JOIN prompt_templates t USING (template_id) WHERE r.reason IS NULL)
+"""
+
+DUPLICATE_JOB_SPECS_SQL = """
+SELECT job_key,
+  min(job_key) OVER w AS group_key, count(*) OVER w AS group_size
+FROM job_specs
+WINDOW w AS (PARTITION BY dataset, config, split, columns, src_language, trg_language, template_id, max_length, chunk_size, compat)
+QUALIFY count(*) OVER w >= 2
+"""

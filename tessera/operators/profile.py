@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import text as T
+from tessera.operators import jobs as jobs_module
 from tessera.operators.jobs import chunk_of
 
 SPLIT_KEY = ["dataset", "config", "split"]
@@ -143,3 +144,46 @@ def risky_cells(cells: DataFrame) -> DataFrame:
         .when(first_at < inserted_at, "early_cut")
     )
     return c.withColumn("reason", reason).where(F.col("reason").isNotNull()).select("job_key", "row_pos", "column_name", "reason")
+
+
+# ---- Reference SQL (DuckDB, tables as views) -------------------------------------
+
+_SPLIT_CELLS = """
+WITH cells AS (
+  SELECT dataset, config, split, row_pos, 'problem' AS column_name, problem AS cell FROM source_rows
+  UNION ALL SELECT dataset, config, split, row_pos, 'solution', solution FROM source_rows
+  UNION ALL SELECT dataset, config, split, row_pos, 'hint', hint FROM source_rows)
+"""
+
+PROMPT_LENGTH_HISTOGRAM_SQL = _SPLIT_CELLS + """
+SELECT dataset, config, split, column_name,
+       CASE WHEN cell IS NULL THEN 'null' WHEN length(cell) = 0 THEN '0' WHEN length(cell) < 100 THEN '1-99'
+            WHEN length(cell) < 1000 THEN '100-999' WHEN length(cell) < 8000 THEN '1000-7999' ELSE '8000+' END AS bucket,
+       count(*) AS n
+FROM cells GROUP BY ALL
+"""
+
+SOURCE_CELL_PROFILE_SQL = _SPLIT_CELLS + """
+SELECT dataset, config, split, column_name, count(*) AS n_rows,
+       count(*) FILTER (WHERE cell IS NULL) AS n_null,
+       count(*) FILTER (WHERE cell = '') AS n_empty,
+       count(*) FILTER (WHERE length(cell) > 0 AND length(trim(cell, {ws})) = 0) AS n_blank,
+       count(*) FILTER (WHERE length(trim(cell, {ws})) > 0 AND
+                        (instr({ws}, cell[1]) > 0 OR instr({ws}, cell[-1]) > 0)) AS n_padded,
+       count(*) FILTER (WHERE instr(cell, '\"\"\"') > 0) AS n_triple_quote,
+       max(length(cell)) AS max_chars
+FROM cells GROUP BY ALL
+""".replace("{ws}", T.WHITESPACE_SQL)
+
+OVER_BUDGET_PROMPTS_SQL = """
+, cells AS (
+  SELECT v.job_key, r.row_pos, c.column_name, v.max_length, v.body, v.src_language, v.trg_language,
+         CASE c.column_name WHEN 'problem' THEN r.problem WHEN 'solution' THEN r.solution
+                            WHEN 'hint' THEN r.hint WHEN 'origin' THEN r.origin END AS cell
+  FROM valid_jobs v JOIN source_rows r USING (dataset, config, split)
+  CROSS JOIN LATERAL (SELECT unnest(v.columns) AS column_name) c),
+p AS (SELECT *, length({render}) AS prompt_chars FROM cells WHERE cell IS NOT NULL AND cell <> '')
+SELECT job_key, row_pos, column_name, prompt_chars FROM p WHERE prompt_chars >= max_length
+""".replace("{render}", T.render_sql("body", "cell", "src_language", "trg_language"))
+
+OVER_BUDGET_PROMPTS_SQL = jobs_module.VALID_JOBS_CTE + OVER_BUDGET_PROMPTS_SQL

@@ -155,3 +155,73 @@ def truncated_generations(raw: DataFrame, job_specs: DataFrame) -> DataFrame:
     return log.where(F.coalesce(hit, F.lit(False))).select(
         "gen_id", "job_key", "row_pos", "column_name", "prompt_tokens", "new_tokens", "max_length"
     )
+
+
+# ---- Reference SQL (DuckDB, tables as views) -------------------------------------
+
+_LOG_WITH_PROMPT = """
+WITH log AS (SELECT DISTINCT * FROM raw_generations WHERE raw_text IS NOT NULL),
+j AS (SELECT s.job_key, s.dataset, s.config, s.split, s.src_language, s.trg_language, t.body
+      FROM job_specs s LEFT JOIN prompt_templates t USING (template_id)),
+x AS (
+  SELECT l.*, CASE l.column_name WHEN 'problem' THEN r.problem WHEN 'solution' THEN r.solution
+                                 WHEN 'hint' THEN r.hint WHEN 'origin' THEN r.origin END AS cell, j.body, j.src_language, j.trg_language
+  FROM log l LEFT JOIN j USING (job_key)
+  LEFT JOIN source_rows r ON r.dataset = j.dataset AND r.config = j.config AND r.split = j.split AND r.row_pos = l.row_pos),
+p AS (SELECT *, {prompt} AS prompt FROM x)
+""".replace("{prompt}", T.render_sql("body", "cell", "src_language", "trg_language"))
+
+CLEAN_RAW_LOG_SQL = _LOG_WITH_PROMPT + """
+SELECT gen_id, job_key, row_pos, column_name, attempt, {clean} AS text,
+       coalesce(instr(raw_text, prompt) > 0, false) AS echo_found
+FROM p
+""".replace("{clean}", T.clean_sql("raw_text", "prompt"))
+
+CLEAN_RAW_LOG_COMPAT_SQL = _LOG_WITH_PROMPT + """
+SELECT gen_id, job_key, row_pos, column_name, attempt,
+       CASE WHEN cell IS NULL OR cell = '' THEN NULL ELSE {clean} END AS text,
+       CASE WHEN cell IS NULL OR cell = '' THEN false ELSE instr(raw_text, cell) > 0 END AS echo_found
+FROM p
+""".replace("{clean}", T.clean_sql("raw_text", "cell"))
+
+STRIP_ECHO_SQL = _LOG_WITH_PROMPT + """
+SELECT gen_id, CASE WHEN coalesce(instr(raw_text, prompt), 0) > 0
+                    THEN substr(raw_text, instr(raw_text, prompt) + length(prompt)) ELSE raw_text END AS cut
+FROM p
+"""
+
+CLEAN_OUTPUT_SQL = """
+SELECT DISTINCT gen_id, trim(replace(raw_text, '\"\"\"', ''), {ws}) AS text FROM raw_generations WHERE raw_text IS NOT NULL
+""".replace("{ws}", T.WHITESPACE_SQL)
+
+LATEST_GENERATION_PER_CELL_SQL = """
+WITH d AS (SELECT DISTINCT * FROM raw_generations),
+pick AS (
+  SELECT job_key, row_pos, column_name,
+         arg_max(gen_id, (attempt, produced_at, gen_id)) FILTER (WHERE error IS NULL) AS gen_id,
+         arg_max(attempt, (attempt, produced_at, gen_id)) FILTER (WHERE error IS NULL) AS attempt,
+         count(DISTINCT gen_id) AS n_calls,
+         count(DISTINCT gen_id) FILTER (WHERE error IS NOT NULL) AS n_failed
+  FROM d GROUP BY ALL)
+SELECT * FROM pick
+"""
+
+GENERATION_ERROR_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM raw_generations WHERE error IS NOT NULL)
+SELECT job_key, column_name, lower(trim(error, {ws})) AS error_key, count(DISTINCT gen_id) AS n_calls, count(DISTINCT row_pos) AS n_cells
+FROM d GROUP BY ALL
+""".replace("{ws}", T.WHITESPACE_SQL)
+
+RETRY_OVERHEAD_SQL = """
+SELECT job_key, count(*) AS n_rows, count(DISTINCT gen_id) AS n_calls, count(DISTINCT (row_pos, column_name)) AS n_cells,
+       count(DISTINCT gen_id) - count(DISTINCT (row_pos, column_name)) AS extra_calls,
+       count(*) - count(DISTINCT gen_id) AS repeat_deliveries
+FROM raw_generations GROUP BY ALL
+"""
+
+TRUNCATED_GENERATIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM raw_generations)
+SELECT d.gen_id, d.job_key, d.row_pos, d.column_name, d.prompt_tokens, d.new_tokens, j.max_length
+FROM d LEFT JOIN job_specs j USING (job_key)
+WHERE d.finish_reason = 'length' OR (d.new_tokens IS NOT NULL AND d.prompt_tokens + d.new_tokens >= j.max_length)
+"""

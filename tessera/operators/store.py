@@ -382,3 +382,122 @@ def stale_store_chunks(job_specs: DataFrame, source_rows: DataFrame, cells: Data
     return c.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(
         "job_key", "wave", "chunk_id", "row_pos", "column_name", "problem"
     )
+
+
+# ---- Reference SQL (DuckDB, tables as views) -------------------------------------
+
+# Complete waves and done chunks of every known job, as common table expressions.
+DONE_CHUNKS_CTE = """
+WITH jobs AS (
+  SELECT job_key, coalesce(columns, []) AS columns, len(list_distinct(coalesce(columns, []))) AS n_columns FROM job_specs),
+stored AS (
+  SELECT DISTINCT s.job_key, s.wave, s.chunk_id, s.row_pos, s.column_name,
+         list_contains(j.columns, s.column_name) AS in_job, j.n_columns
+  FROM saved_cells s JOIN jobs j USING (job_key)),
+per_row AS (
+  SELECT job_key, wave, chunk_id, row_pos,
+         count(DISTINCT CASE WHEN in_job THEN column_name END) AS job_cells, any_value(n_columns) AS n_columns
+  FROM stored GROUP BY ALL),
+contents AS (
+  SELECT job_key, wave, chunk_id, count(*) AS found_rows, bool_and(job_cells = n_columns) AS whole
+  FROM per_row GROUP BY ALL),
+saved AS (
+  SELECT job_key, chunk_id, wave, max(n_rows) AS n_rows FROM chunk_log
+  WHERE status = 'saved' AND job_key IN (SELECT job_key FROM jobs) GROUP BY ALL),
+wave_stats AS (
+  SELECT s.job_key, s.chunk_id, s.wave, s.n_rows,
+         coalesce(c.found_rows, 0) AS found_rows,
+         coalesce(c.found_rows, 0) = s.n_rows AND coalesce(c.whole, false) AS complete
+  FROM saved s LEFT JOIN contents c USING (job_key, chunk_id, wave)),
+complete_waves AS (SELECT job_key, chunk_id, wave FROM wave_stats WHERE complete),
+done AS (SELECT job_key, chunk_id, max(wave) AS wave FROM complete_waves GROUP BY ALL),
+current_cells AS (
+  SELECT s.* FROM saved_cells s JOIN done d USING (job_key, chunk_id, wave) JOIN jobs j USING (job_key)
+  WHERE list_contains(j.columns, s.column_name))
+"""
+
+READ_CHUNKS_SQL = DONE_CHUNKS_CTE + """
+SELECT job_key, chunk_id, wave, row_pos, column_name, value FROM current_cells
+"""
+
+MERGE_CHUNKS_SQL = DONE_CHUNKS_CTE + """
+SELECT s.job_key, s.chunk_id, s.wave, s.row_pos, s.column_name, s.value
+FROM saved_cells s JOIN complete_waves w USING (job_key, chunk_id, wave) JOIN jobs j USING (job_key)
+WHERE list_contains(j.columns, s.column_name) AND s.job_key = '77dd1a55882ecaeb'
+"""
+
+DAMAGED_CHUNKS_SQL = DONE_CHUNKS_CTE + """
+SELECT w.job_key, w.chunk_id, w.wave, w.n_rows, w.found_rows,
+       (SELECT count(*) FROM saved_cells s WHERE s.job_key = w.job_key AND s.wave = w.wave AND s.chunk_id = w.chunk_id) AS found_cells
+FROM wave_stats w WHERE NOT complete
+"""
+
+ORPHAN_CHUNK_DATA_SQL = """
+SELECT job_key, wave, chunk_id, count(DISTINCT row_pos) AS n_rows, count(*) AS n_cells, max(saved_at) AS last_saved
+FROM saved_cells s
+WHERE NOT EXISTS (SELECT 1 FROM chunk_log m WHERE m.job_key = s.job_key AND m.chunk_id = s.chunk_id AND m.wave = s.wave)
+GROUP BY ALL
+"""
+
+LATEST_CHUNK_STATUS_SQL = """
+WITH m AS (SELECT DISTINCT job_key, chunk_id, wave, status, error FROM chunk_log),
+per_wave AS (
+  SELECT job_key, chunk_id, wave, bool_or(status = 'saved') AS saved, bool_or(status = 'failed') AS failed,
+         min(CASE WHEN status = 'failed' THEN error END) AS min_error
+  FROM m GROUP BY ALL)
+SELECT job_key, chunk_id, max(wave) AS wave,
+       arg_max(CASE WHEN saved THEN 'saved' ELSE 'failed' END, wave) AS status,
+       count(*) AS n_attempts,
+       min(CASE WHEN saved THEN wave END) AS first_saved_wave,
+       arg_max(min_error, wave) FILTER (WHERE failed) AS last_error
+FROM per_wave GROUP BY ALL
+"""
+
+WAVE_THROUGHPUT_SQL = """
+WITH c AS (
+  SELECT job_key, wave, chunk_id, max(n_rows) AS n_rows, min(written_at) AS f, max(written_at) AS l
+  FROM chunk_log WHERE status = 'saved' GROUP BY ALL)
+SELECT job_key, wave, count(*) AS saved_chunks, sum(n_rows) AS saved_rows, min(f) AS first_written, max(l) AS last_written,
+       (epoch_us(max(l)) - epoch_us(min(f))) / 60000000.0 AS minutes
+FROM c GROUP BY ALL
+"""
+
+FAILED_CHUNK_ERRORS_SQL = DONE_CHUNKS_CTE + """
+, failed AS (
+  SELECT DISTINCT job_key, chunk_id, wave, lower(trim(error, {ws})) AS error_key FROM chunk_log WHERE status = 'failed')
+SELECT f.job_key, f.error_key, count(DISTINCT (f.chunk_id, f.wave)) AS n_attempts, count(DISTINCT f.chunk_id) AS n_chunks,
+       count(DISTINCT CASE WHEN d.chunk_id IS NULL THEN f.chunk_id END) AS n_unresolved
+FROM failed f LEFT JOIN done d USING (job_key, chunk_id) GROUP BY ALL
+""".replace("{ws}", T.WHITESPACE_SQL)
+
+STUCK_CHUNKS_SQL = DONE_CHUNKS_CTE + """
+, per_wave AS (
+  SELECT job_key, chunk_id, wave, min(error) AS error FROM chunk_log WHERE status = 'failed' GROUP BY ALL)
+SELECT p.job_key, p.chunk_id, count(*) AS n_failed_waves, max(p.wave) AS last_failed_wave, arg_max(p.error, p.wave) AS last_error
+FROM per_wave p WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.job_key = p.job_key AND d.chunk_id = p.chunk_id)
+GROUP BY ALL
+"""
+
+RERUN_DISAGREEMENT_SQL = DONE_CHUNKS_CTE + """
+, multi AS (SELECT job_key, chunk_id, count(*) AS n_waves FROM complete_waves GROUP BY ALL HAVING count(*) >= 2),
+cw AS (
+  SELECT s.* FROM saved_cells s JOIN complete_waves w USING (job_key, chunk_id, wave) JOIN jobs j USING (job_key)
+  WHERE list_contains(j.columns, s.column_name))
+SELECT c.job_key, c.row_pos, c.column_name, c.chunk_id, any_value(m.n_waves) AS n_waves,
+       count(DISTINCT coalesce('v' || c.value, 'null')) AS n_values,
+       count(DISTINCT coalesce('v' || c.value, 'null')) = 1 AS same
+FROM cw c JOIN multi m USING (job_key, chunk_id) GROUP BY c.job_key, c.row_pos, c.column_name, c.chunk_id
+"""
+
+STALE_STORE_CHUNKS_SQL = """
+WITH j AS (SELECT job_key, dataset, config, split, columns, chunk_size, true AS known FROM job_specs)
+SELECT s.job_key, s.wave, s.chunk_id, s.row_pos, s.column_name,
+  CASE WHEN j.known IS NULL THEN 'unknown_job'
+       WHEN NOT coalesce(list_contains(j.columns, s.column_name), false) THEN 'column_not_in_job'
+       WHEN j.chunk_size < 1 OR s.chunk_id <> s.row_pos // j.chunk_size THEN 'wrong_chunk'
+       WHEN NOT EXISTS (SELECT 1 FROM source_rows r WHERE r.dataset = j.dataset AND r.config = j.config
+                        AND r.split = j.split AND r.row_pos = s.row_pos) THEN 'row_not_in_split'
+  END AS problem
+FROM saved_cells s LEFT JOIN j USING (job_key)
+WHERE problem IS NOT NULL
+"""
