@@ -556,7 +556,7 @@ def stream_clean_raw_log(spark, root, work=None) -> DataFrame:
     """Clean the raw log read as a stream; returns the sink's final content."""
     t = _tables(spark, root)
     base = work or scratch_path(spark, "stream-clean")
-    stream = SJ.table_stream(spark, root, "raw_generations", t.raw_generations.schema)
+    stream = SJ.named_table_stream(spark, root, "raw_generations", t.raw_generations.schema)
     SJ.run_clean_log(stream, t, _cols(t), f"{base}/sink", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/sink")
 
@@ -564,7 +564,7 @@ def stream_clean_raw_log(spark, root, work=None) -> DataFrame:
 def stream_chunk_status(spark, root, work=None) -> DataFrame:
     t = _tables(spark, root)
     base = work or scratch_path(spark, "stream-status")
-    stream = SJ.table_stream(spark, root, "chunk_log", t.chunk_log.schema)
+    stream = SJ.named_table_stream(spark, root, "chunk_log", t.chunk_log.schema)
     SJ.run_chunk_status(stream, f"{base}/sink", f"{base}/checkpoint")
     return SJ.current_status(spark, f"{base}/sink")
 
@@ -573,7 +573,7 @@ def stream_translate_appends(spark, root, job_key=EXAMPLE_JOB, backend: Backend
     t = _tables(spark, root)
     job = _job(t, job_key)
     base = work or scratch_path(spark, "stream-translate")
-    stream = SJ.table_stream(spark, root, "source_rows", t.source_rows.schema)
+    stream = SJ.named_table_stream(spark, root, "source_rows", t.source_rows.schema)
     SJ.run_translate_appends(stream, t, job, backend or DryRunBackend(), f"{base}/sink", f"{base}/checkpoint")
     cols = [*t.source_rows.columns, "chunk_id", *job.output_names()]
     return SJ.translated_appends(spark, f"{base}/sink", cols).orderBy("row_pos")
@@ -583,7 +583,7 @@ def stream_upsert_published(spark, root, job_key=EXAMPLE_JOB, work=None) -> Data
     t = _tables(spark, root)
     job = _job(t, job_key)
     base = work or scratch_path(spark, "stream-publish")
-    manifest = SJ.table_stream(spark, root, "chunk_log", t.chunk_log.schema)
-    cells = SJ.table_stream(spark, root, "saved_cells", t.saved_cells.schema)
+    manifest = SJ.named_table_stream(spark, root, "chunk_log", t.chunk_log.schema)
+    cells = SJ.named_table_stream(spark, root, "saved_cells", t.saved_cells.schema)
     SJ.run_upsert_published(manifest, cells, t, job, f"{base}/landing", f"{base}/published", f"{base}/checkpoint")
     return SJ.published_table(spark, f"{base}/published").orderBy("row_pos")

@@ -140,7 +140,7 @@ def validation(tables: JobTables, job: JobSpec | None = None) -> DataFrame:
     src = tables.source_rows
     jobs = tables.job_specs
     if job is not None:
-        jobs = jobs.where(F.col("job_key") == job.job_key)
+        jobs = job_row(tables.spark, job)
         src = split_rows(src, job)
     fields = src.schema.fields
     all_cols = [f.name for f in fields]
@@ -172,6 +172,15 @@ def validation(tables: JobTables, job: JobSpec | None = None) -> DataFrame:
     )
 
 
+def job_row(spark, job: JobSpec) -> DataFrame:
+    """A one-row table of the description fields that validation reads."""
+    return spark.createDataFrame(
+        [(job.job_key, job.dataset, job.config, job.split, list(job.columns), job.trg_language, job.chunk_size, job.start_chunk, job.template_id)],
+        "job_key string, dataset string, config string, split string, columns array<string>, trg_language string, "
+        "chunk_size long, start_chunk long, template_id string",
+    )
+
+
 def validate_job_specs(tables: JobTables) -> DataFrame:
     return validation(tables).select("job_key", "valid", "reason")
 

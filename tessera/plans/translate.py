@@ -244,14 +244,6 @@ def run_jobs(
     state = StoreState(specs, store.manifest(), store.cells())
     done = state.done_chunks()
     cells = job_cells(jobs, source_rows, done)
-    # Waves are decided before inference: a crash leaves a wave unused.
-    waves = [tuple(r) for r in next_waves(jobs, store).collect()]
-    wave_df = spark.createDataFrame(waves, "job_key string, wave long")
-    empty_calls = spark.createDataFrame([], "job_key string, cells_generated long")
-    empty_chunks = spark.createDataFrame([], "job_key string, chunk_id long, wave long, n_rows long, status string, error string")
-    if cells.isEmpty():
-        return RunOutcome(None, wave_df, empty_chunks, empty_calls)
-
     cells = cells.repartition(_inference_partitions(cells), "job_key", "chunk_id")
     generated = inference.generate(
         cells,
@@ -265,7 +257,9 @@ def run_jobs(
     prompt = T.render_segments(F.col("segments"), F.col("cell"))
     needle = F.when(F.col("compat"), F.col("cell")).otherwise(prompt)
     error = F.coalesce(F.col("_pre_error"), F.col("_gen_error"))
-    staged = generated.join(F.broadcast(wave_df), "job_key").select(
+    # Each job's wave is fixed by this plan, before inference, and stored with
+    # every staged cell: a crash leaves that wave number unused.
+    staged = generated.join(F.broadcast(next_waves(jobs, store)), "job_key").select(
         "job_key",
         "wave",
         "chunk_id",
@@ -277,9 +271,16 @@ def run_jobs(
         "_called",
     )
     staging_path = f"{store.root}/staging/run-{uuid.uuid4().hex}"
-    # The single action that runs inference.
+    # The single action that runs inference.  With nothing pending no task
+    # sends a prompt, so no backend is loaded.
     staged.write.parquet(staging_path)
     staged = spark.read.parquet(staging_path)
+    waves = [tuple(r) for r in staged.select("job_key", "wave").distinct().collect()]
+    wave_df = spark.createDataFrame(waves, "job_key string, wave long")
+    if not waves:
+        empty_calls = spark.createDataFrame([], "job_key string, cells_generated long")
+        empty_chunks = spark.createDataFrame([], "job_key string, chunk_id long, wave long, n_rows long, status string, error string")
+        return RunOutcome(None, wave_df, empty_chunks, empty_calls)
 
     per_chunk = staged.groupBy("job_key", "wave", "chunk_id").agg(
         F.count_distinct("row_pos").alias("n_rows"),

@@ -41,9 +41,16 @@ from tessera.session import ship_package
 from tessera.sources.tables import JobTables
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A table's Parquet files in `folder` as a stream (files named `<name>*.parquet`
-    directly in the folder, or any Parquet file under `folder/<name>/`)."""
+def table_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """The Parquet files of one table under `path` (a folder) as a stream."""
+    r = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files:
+        r = r.option("maxFilesPerTrigger", max_files)
+    return r.parquet(path)
+
+
+def named_table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
+    """A table kept as `<name>*.parquet` files directly in `folder`, as a stream."""
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
