@@ -136,7 +136,7 @@ def restore_order(spark, root, job_key=EXAMPLE_JOB) -> DataFrame:
     t = _tables(spark, root)
     job = _job(t, job_key)
     state = _state(t, job_key)
-    wide = S.widen_cells(state.current_cells(), list(job.columns), job.trg_language, keys=("row_pos",))
+    wide = S.widen_cells(state.current_cells(), list(job.columns), job.trg_language).drop("job_key", "chunk_id")
     numbered = chunks.number_rows(wide, ["row_pos"], name="seq")
     outs = [F.col(f"`{n}`") for n in job.output_names()]
     return numbered.select("seq", "row_pos", J.chunk_of("row_pos", job.chunk_size).alias("chunk_id"), *outs).orderBy("row_pos")

@@ -194,9 +194,22 @@ class StoreState:
         return self.complete_waves().groupBy("job_key", "chunk_id").agg(F.max("wave").alias("wave"))
 
     def current_cells(self) -> DataFrame:
-        """Cells of the current wave of each done chunk, listed columns only."""
+        """Cells of the current wave of each done chunk, listed columns only.
+
+        Joined on (job, chunk) with the wave as a condition, so the result is
+        hash-partitioned by (job, chunk): grouping its cells per row (see
+        `widen_cells`) then needs no second shuffle of the cell text.
+        """
         listed = self.cells.join(self.jobs, "job_key").where(F.array_contains("columns", F.col("column_name")))
-        return listed.join(self.done_chunks(), WAVE_KEY, "left_semi").select(*CELL_COLUMNS)
+        done = self.done_chunks().withColumnRenamed("wave", "_current")
+        # Written as a difference, the wave test stays a join condition instead
+        # of becoming a third join key, which would partition by wave too.
+        on = (
+            (listed["job_key"] == done["job_key"])
+            & (listed["chunk_id"] == done["chunk_id"])
+            & ((listed["wave"] - done["_current"]) == 0)
+        )
+        return listed.join(done, on).select(*[listed[c] for c in CELL_COLUMNS])
 
     def complete_wave_cells(self) -> DataFrame:
         """Cells of every complete wave, listed columns only (earlier waves too)."""
@@ -204,11 +217,12 @@ class StoreState:
         return listed.join(self.complete_waves(), WAVE_KEY, "left_semi").select(*CELL_COLUMNS)
 
 
-def widen_cells(cells: DataFrame, columns: list[str], trg_language: str, keys=("row_pos",), extra=()) -> DataFrame:
-    """Pivot long cells (row_pos, column_name, value) into one column per job column.
+def widen_cells(cells: DataFrame, columns: list[str], trg_language: str, keys=("job_key", "chunk_id", "row_pos"), extra=()) -> DataFrame:
+    """Pivot long cells (row, column_name, value) into one column per job column.
 
     A cell is unique per (row, column) within one wave, so `first` simply
-    picks it; the aggregate is partial before its shuffle.
+    picks it.  Grouping on (job, chunk, row) reuses the (job, chunk)
+    partitioning of `StoreState.current_cells`.
     """
     aggs = [
         F.first(F.when(F.col("column_name") == c, F.col("value")), ignorenulls=True).alias(T.output_name(c, trg_language))

@@ -335,7 +335,7 @@ def merged_result(source_rows: DataFrame, job: JobSpec, state: StoreState, order
     """The job's split rows of done chunks with their current-wave outputs."""
     rows = split_rows(source_rows, job)
     extra = ("wave",) if with_wave else ()
-    wide = widen_cells(state.current_cells(), list(job.columns), job.trg_language, keys=("row_pos",), extra=extra)
+    wide = widen_cells(state.current_cells(), list(job.columns), job.trg_language, extra=extra).drop("job_key", "chunk_id")
     out = rows.join(wide, "row_pos")
     cols = [F.col(f"`{c}`") for c in rows.columns]
     if with_chunk:
