@@ -14,9 +14,9 @@ has a complete wave; its highest complete wave is its *current* wave.  Failed
 attempts, damaged waves (missing rows or columns) and waves with no manifest
 row never make a chunk done, and repeated manifest rows count once.
 
-All of it is aggregation over the cells, keyed on (job, wave, chunk): one
-shuffle of the key columns, with no value text, feeds every per-position and
-per-wave count.
+All of it is aggregation over the key columns of the cells (no value text):
+copies collapse map-side first, then one shuffle on (job, wave, chunk) feeds
+every per-position and per-wave count.
 """
 
 from __future__ import annotations
@@ -154,12 +154,20 @@ class StoreState:
         """Per stored (job, wave, chunk): positions, cells and whether every
         position holds one cell for each listed column."""
         c = self.cells_of_jobs().select("job_key", "wave", "chunk_id", "row_pos", "column_name", "in_job", "n_columns")
-        # One shuffle on the wave key; both aggregations below reuse it.
-        c = c.repartition("job_key", "wave", "chunk_id")
-        per_row = c.groupBy("job_key", "wave", "chunk_id", "row_pos").agg(
-            F.count("*").alias("n_cells"),
-            F.count_distinct(F.when(F.col("in_job"), F.col("column_name"))).alias("job_cells"),
-            F.first("n_columns").alias("n_columns"),
+        # Copies of a cell collapse in the map-side part of this aggregate, so
+        # a hot group of repeated rows never reaches one task whole.
+        distinct_cells = c.groupBy("job_key", "wave", "chunk_id", "row_pos", "column_name").agg(
+            F.count("*").alias("copies"), F.first("in_job").alias("in_job"), F.first("n_columns").alias("n_columns")
+        )
+        # Then one shuffle on the wave key feeds both aggregations below.
+        per_row = (
+            distinct_cells.repartition("job_key", "wave", "chunk_id")
+            .groupBy("job_key", "wave", "chunk_id", "row_pos")
+            .agg(
+                F.sum("copies").alias("n_cells"),
+                F.count(F.when(F.col("in_job"), True)).alias("job_cells"),
+                F.first("n_columns").alias("n_columns"),
+            )
         )
         return per_row.groupBy("job_key", "wave", "chunk_id").agg(
             F.count("*").alias("found_rows"),
