@@ -8,6 +8,7 @@ functions (`instr`, `substring`, `length`) use.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -189,3 +190,35 @@ def clean_sql(raw: str, needle: str) -> str:
     """SQL for the echo cut followed by quote removal and whitespace trim."""
     cut = f"CASE WHEN coalesce(instr({raw}, {needle}), 0) > 0 THEN substr({raw}, instr({raw}, {needle}) + length({needle})) ELSE {raw} END"
     return f"trim(replace({cut}, '\"\"\"', ''), {WHITESPACE_SQL})"
+
+
+def render_with(template, text, src, trg) -> Column:
+    """A prompt from any template.
+
+    * a string with `{text}`, `{src}`, `{trg}` placeholders (JVM-side);
+    * a function of three Columns returning a Column (JVM-side);
+    * a plain Python function of (cell, src, trg) strings, run as a pandas
+      UDF over Arrow batches.
+
+    A null cell always gives a null prompt.
+    """
+    t, s, g = _col(text), _lit(src), _lit(trg)
+    if isinstance(template, (str, Column)):
+        return render_template(_lit(template), t, s, g)
+    try:
+        out = template(t, s, g)
+    except Exception:
+        out = None
+    if isinstance(out, Column):
+        return F.when(t.isNull(), F.lit(None).cast("string")).otherwise(out)
+    return python_template(template)(t, s, g)
+
+
+def python_template(fn):
+    """Wrap a Python function of (cell, src, trg) as a vectorized prompt renderer."""
+
+    @F.pandas_udf("string")
+    def render(cells: pd.Series, srcs: pd.Series, trgs: pd.Series) -> pd.Series:
+        return pd.Series([None if c is None else fn(c, s, g) for c, s, g in zip(cells, srcs, trgs)], dtype=object)
+
+    return render

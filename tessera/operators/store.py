@@ -79,8 +79,15 @@ class Store:
         return f"{self.root}/manifest"
 
     def _read(self, path: str, schema: StructType) -> DataFrame:
+        """Read a store table; an unreadable file is skipped, so the chunks it
+        held count as damaged and are computed again."""
         try:
-            return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+            return (
+                self.spark.read.schema(schema)
+                .option("basePath", path)
+                .option("ignoreCorruptFiles", "true")
+                .parquet(path)
+            )
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
                 return self.spark.createDataFrame([], schema)

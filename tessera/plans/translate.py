@@ -124,21 +124,29 @@ def _inference_partitions(df: DataFrame) -> int:
 # ---- Wide translation of one job, without a store ------------------------------
 
 
-def translate_columns(rows: DataFrame, job: JobSpec, body: str, backend: Backend, tokenizer: Tokenizer | None = None) -> DataFrame:
+def translate_columns(rows: DataFrame, job: JobSpec, template, backend: Backend, tokenizer: Tokenizer | None = None) -> DataFrame:
     """Append `<column>_<trg_language>` for every job column, plus `error`.
 
+    `template` is a placeholder string, a function of Columns or a plain
+    Python function of (cell, src, trg) (see `functions.text.render_with`).
     One inference stage serves every column; rows keep all their columns.
     `error` names the first column whose cell failed, whose output is null.
     """
-    segments = T.template_segments(F.lit(body), F.lit(job.src_language), F.lit(job.trg_language))
     compat = F.lit(bool(job.compat))
+
+    def prompt_of(c: str) -> Column:
+        return T.render_with(template, F.col(f"`{c}`"), F.lit(job.src_language), F.lit(job.trg_language))
+
+    if not isinstance(template, str):
+        from tessera.session import ship_package
+
+        ship_package(rows.sparkSession)
     df = rows.withColumn("_max_length", F.lit(int(job.max_length))).withColumn("_batch_size", F.lit(int(job.batch_size)))
     specs, drop = [], ["_max_length", "_batch_size"]
     for i, c in enumerate(job.columns):
-        send, pre_error, _ = cell_request(F.col(c), T.render_segments(segments, F.col(c)), compat)
+        send, pre_error, _ = cell_request(F.col(f"`{c}`"), prompt_of(c), compat)
         df = df.withColumn(f"_send_{i}", F.when(pre_error.isNull(), send)).withColumn(f"_pre_{i}", pre_error)
         specs.append(inference.PromptColumn(f"_send_{i}", f"_raw_{i}", f"_err_{i}", f"_called_{i}"))
-        drop.append(f"_send_{i}")
     df = df.repartition(_inference_partitions(df))
     out = inference.generate(df, specs, backend, "_max_length", "_batch_size", tokenizer, drop=tuple(drop))
     first_error = F.lit(None).cast("string")
@@ -147,10 +155,10 @@ def translate_columns(rows: DataFrame, job: JobSpec, body: str, backend: Backend
         first_error = F.when(err.isNotNull(), F.lit(c)).otherwise(first_error)
     outputs = []
     for i, c in enumerate(job.columns):
-        prompt = T.render_segments(segments, F.col(c))
-        _, _, needle = cell_request(F.col(c), prompt, compat)
+        # The prompt was sent; it is the needle of the echo cut.
+        needle = F.when(compat, F.col(f"`{c}`")).otherwise(F.col(f"_send_{i}"))
         err = F.coalesce(F.col(f"_pre_{i}"), F.col(f"_err_{i}"))
-        outputs.append(cell_value(F.col(c), F.col(f"_raw_{i}"), err, needle).alias(T.output_name(c, job.trg_language)))
+        outputs.append(cell_value(F.col(f"`{c}`"), F.col(f"_raw_{i}"), err, needle).alias(T.output_name(c, job.trg_language)))
     return out.select(*[F.col(f"`{c}`") for c in rows.columns], *outputs, first_error.alias("error"))
 
 

@@ -68,10 +68,12 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the session's Python workers.
+    """Make this package importable in a local session's Python workers.
 
-    The package is zipped once per session and added with `addPyFile`, so
-    executors get it from the driver whatever folder they start in.
+    In local mode the package is zipped once per session into the checkpoint
+    folder and added with `addPyFile`, so workers import it whatever folder
+    they start in.  On a cluster, ship it with `spark-submit --py-files` or
+    install it on the executors; nothing is done here.
     """
     import hashlib
     import os
@@ -79,7 +81,7 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     files = []
@@ -92,8 +94,6 @@ def ship_package(spark: SparkSession) -> None:
             digest.update(f.encode() + fh.read())
     root = checkpoint_root(spark)
     folder = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in folder:
-        folder = tempfile.mkdtemp(prefix="tessera-pkg-")
     os.makedirs(folder, exist_ok=True)
     path = os.path.join(folder, f"tessera-{digest.hexdigest()[:16]}.zip")
     if not os.path.exists(path):

@@ -160,3 +160,38 @@ def test_run_all_jobs_and_rounds(spark, work):
     log = translate_until_complete(t, job_a, Store(spark, f"{work}/store3"), DryRunBackend(fail_on=["question 44"]), max_rounds=5)
     got = {r.chunk_id: (r.final_status, r.rounds_tried) for r in log.chunks.collect()}
     assert got == {0: ("done", 1), 1: ("done", 1), 2: ("failed", 2)}
+
+
+def test_corrupt_cell_file_is_skipped_and_redone(spark, work):
+    import glob
+
+    t = make_tables(spark, f"{work}/tables")
+    job = TR.JobSpec.from_row(t.job_specs.first())
+    store = Store(spark, f"{work}/store")
+    TR.run_job(t, job, store, DryRunBackend())
+    files = sorted(glob.glob(f"{work}/store/cells/job_key=job1/wave=0/*.parquet"))
+    lost = {r.chunk_id for r in spark.read.parquet(files[0]).select("chunk_id").distinct().collect()}
+    with open(files[0], "wb") as f:
+        f.write(b"made-up damage for the test")
+    run = TR.run_job(t, job, store, DryRunBackend())
+    assert run.result.count() == 45
+    redone = {r.chunk_id for r in run.outcome.chunks.where("status = 'saved'").collect()}
+    assert redone == lost
+
+
+def test_python_and_column_templates(spark, work):
+    t = make_tables(spark, f"{work}/tables")
+    job = TR.JobSpec.from_row(t.job_specs.first())
+    rows = TR.split_rows(t.source_rows, job)
+
+    def plain(cell, src, trg):
+        return TEMPLATE.replace("{src}", src).replace("{trg}", trg).replace("{text}", cell)
+
+    def columns(cell, src, trg):
+        return T.render_template(F.lit(TEMPLATE), cell, src, trg)
+
+    by_string = TR.translate_columns(rows, job, TEMPLATE, DryRunBackend()).orderBy("row_pos").collect()
+    for template in (plain, columns):
+        got = TR.translate_columns(rows, job, template, DryRunBackend()).orderBy("row_pos").collect()
+        assert got == by_string
+    assert by_string[5]["problem_German"] == expected_output("question 5")
