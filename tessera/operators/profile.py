@@ -187,3 +187,19 @@ SELECT job_key, row_pos, column_name, prompt_chars FROM p WHERE prompt_chars >=
 """.replace("{render}", T.render_sql("body", "cell", "src_language", "trg_language"))
 
 OVER_BUDGET_PROMPTS_SQL = jobs_module.VALID_JOBS_CTE + OVER_BUDGET_PROMPTS_SQL
+
+RISKY_CELLS_SQL = jobs_module.VALID_JOBS_CTE + """
+, cells AS (
+  SELECT v.job_key, r.row_pos, c.column_name, v.body, v.src_language, v.trg_language,
+         CASE c.column_name WHEN 'problem' THEN r.problem WHEN 'solution' THEN r.solution
+                            WHEN 'hint' THEN r.hint WHEN 'origin' THEN r.origin END AS cell
+  FROM valid_jobs v JOIN source_rows r USING (dataset, config, split)
+  CROSS JOIN LATERAL (SELECT unnest(v.columns) AS column_name) c
+  WHERE v.compat),
+p AS (SELECT *, {render} AS prompt, {head} AS head FROM cells)
+SELECT job_key, row_pos, column_name,
+       CASE WHEN cell IS NULL THEN 'null' WHEN cell = '' THEN 'empty' ELSE 'early_cut' END AS reason
+FROM p WHERE cell IS NULL OR cell = '' OR instr(prompt, cell) < length(head) + 1
+""".replace("{render}", T.render_sql("body", "cell", "src_language", "trg_language")).replace(
+    "{head}", T.render_sql("string_split(body, '{text}')[1]", "''", "src_language", "trg_language")
+)

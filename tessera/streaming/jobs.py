@@ -217,9 +217,11 @@ def run_upsert_published(
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}")
         landed = spark.read.parquet(landing)
+        touched = landed.where(F.col("batch_id") == batch_id).select("chunk_id").distinct()
+        # Only the chunks this batch touched are judged again.
+        landed = landed.join(touched, "chunk_id", "left_semi")
         man = landed.where(F.col("kind") == "manifest").select(F.from_json("payload", manifest_schema).alias("r")).select("r.*")
         cel = landed.where(F.col("kind") == "cells").select(F.from_json("payload", cells_schema).alias("r")).select("r.*")
-        touched = landed.where(F.col("batch_id") == batch_id).select("chunk_id").distinct()
         state = StoreState(specs, man, cel, job.job_key)
         updates = TR.merged_result(tables.source_rows, job, state, order=False, with_chunk=True, with_wave=True)
         updates = updates.join(touched, "chunk_id", "left_semi").drop("chunk_id")

@@ -44,6 +44,7 @@ CASES = {
     "prompt_length_histogram": profile.PROMPT_LENGTH_HISTOGRAM_SQL,
     "source_cell_profile": profile.SOURCE_CELL_PROFILE_SQL,
     "over_budget_prompts": profile.OVER_BUDGET_PROMPTS_SQL,
+    "risky_cells": profile.RISKY_CELLS_SQL,
     "validate_job_specs": jobs.VALIDATE_JOB_SPECS_SQL,
     "duplicate_job_specs": jobs.DUPLICATE_JOB_SPECS_SQL,
 }
@@ -83,3 +84,44 @@ def test_matches_reference_sql(spark, folder, duck, name):
     cols = [d[0] for d in rel.description]
     expected = [tuple(r[cols.index(c)] for c in df.columns) for r in rel.fetchall()]
     assert rows(df.collect()) == rows(expected)
+
+
+QUANTILE_SQL = """
+WITH cells AS (
+  SELECT dataset, config, split, 'problem' AS column_name, length(problem) AS n FROM source_rows WHERE problem IS NOT NULL
+  UNION ALL SELECT dataset, config, split, 'solution', length(solution) FROM source_rows WHERE solution IS NOT NULL
+  UNION ALL SELECT dataset, config, split, 'hint', length(hint) FROM source_rows WHERE hint IS NOT NULL)
+SELECT dataset, config, split, column_name, list(n ORDER BY n) AS lengths, count(DISTINCT n) AS d FROM cells GROUP BY ALL
+"""
+
+DISTINCT_SQL = """
+WITH cells AS (
+  SELECT dataset, config, split, 'problem' AS column_name, problem AS c FROM source_rows
+  UNION ALL SELECT dataset, config, split, 'solution', solution FROM source_rows
+  UNION ALL SELECT dataset, config, split, 'hint', hint FROM source_rows)
+SELECT dataset, config, split, column_name, count(c) AS n, count(DISTINCT c) AS d FROM cells WHERE c IS NOT NULL GROUP BY ALL
+"""
+
+
+def test_quantiles_within_rank_error(spark, folder, duck):
+    exact = {tuple(r[:4]): r[4] for r in duck.execute(QUANTILE_SQL).fetchall()}
+    got = catalog.approx_prompt_length_quantiles(spark, folder).collect()
+    assert {tuple(r[:4]) for r in got} == set(exact)
+    for r in got:
+        lengths = exact[tuple(r[:4])]
+        n = len(lengths)
+        assert r.n_cells == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(lengths) if x == v]
+            assert ranks, (q, v)
+            assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks), (q, v, n)
+
+
+def test_distinct_within_five_percent(spark, folder, duck):
+    exact = {tuple(r[:4]): (r[4], r[5]) for r in duck.execute(DISTINCT_SQL).fetchall()}
+    got = catalog.approx_distinct_cells(spark, folder).collect()
+    assert {tuple(r[:4]) for r in got} == set(exact)
+    for r in got:
+        n, d = exact[tuple(r[:4])]
+        assert r.n_cells == n
+        assert abs(r.n_distinct - d) <= 0.05 * d
