@@ -78,3 +78,25 @@ def test_translate_appends_once(spark, sf01, work):
     got = SJ.translated_appends(spark, f"{work}/sink", cols)
     fresh = catalog.translate_split(spark, sf01, store_root=f"{work}/store")
     assert rows(got) == rows(fresh)
+
+
+def test_upsert_published_stream_in_pieces(spark, sf01, work):
+    t = JobTables(spark, sf01)
+    job = catalog._job(t, catalog.EXAMPLE_JOB)
+    man_dir, cell_dir = f"{work}/manifest", f"{work}/cells"
+    # Cells of later waves arrive before their manifest rows and the reverse.
+    deliver(spark, t.saved_cells.where("wave >= 20"), cell_dir, 2, seed=1)
+    deliver(spark, t.chunk_log.where("wave < 20"), man_dir, 2, seed=2)
+
+    def run():
+        m = SJ.table_stream(spark, man_dir, t.chunk_log.schema, max_files=1)
+        c = SJ.table_stream(spark, cell_dir, t.saved_cells.schema, max_files=1)
+        SJ.run_upsert_published(m, c, t, job, f"{work}/landing", f"{work}/published", f"{work}/ckpt")
+
+    run()
+    deliver(spark, t.saved_cells.where("wave < 20"), cell_dir, 2, seed=3)
+    deliver(spark, t.chunk_log, man_dir, 2, seed=4)
+    run()
+    got = SJ.published_table(spark, f"{work}/published")
+    expected = catalog.upsert_published(spark, sf01, cutoff_wave=0)
+    assert rows(got.select(*expected.columns)) == rows(expected)
