@@ -19,9 +19,6 @@ from pyspark.sql.types import StringType
 from tessera.functions import text as T
 from tessera.sources.tables import JobTables
 
-# A job-level table is broadcast only while it stays below this many rows.
-SMALL_TABLE_ROWS = 100_000
-
 # Validation rules in the order they are checked; a job gets the first it fails.
 VALIDATION_RULES = (
     "unknown_split",
@@ -87,17 +84,6 @@ class JobSpec:
         return JobSpec(**{**self.__dict__, "start_chunk": int(start_chunk)})
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the table is small.
-
-    Job-level tables (jobs, templates, a job's column list) are bounded by the
-    number of jobs, not by the data; this check keeps the hint honest if that
-    ever stops being true, leaving the join strategy to the planner.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def load_job(tables: JobTables, job_key: str) -> JobSpec:
     rows = tables.job_specs.where(F.col("job_key") == job_key).collect()
     if not rows:

@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Inference is not repeatable and costly: never race two copies of a task.
     "spark.speculation": "false",
+    # Stream de-duplication keeps one state entry per id; RocksDB keeps it on
+    # local disk of the executors instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
