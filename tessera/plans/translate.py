@@ -218,12 +218,16 @@ class RunOutcome:
     calls: DataFrame  # job_key, cells_generated
 
 
-def next_waves(jobs: DataFrame, store: Store) -> DataFrame:
+def next_waves(jobs: DataFrame, store: Store, job_key: str | None = None) -> DataFrame:
     """Per job, 1 + the highest wave it has used in the manifest or the cells."""
     keys = jobs.select("job_key")
+    manifest, cells = store.manifest(), store.cells()
+    if job_key is not None:
+        manifest = manifest.where(F.col("job_key") == job_key)
+        cells = cells.where(F.col("job_key") == job_key)
     used = (
-        store.manifest().select("job_key", "wave")
-        .unionByName(store.cells().select("job_key", "wave"))
+        manifest.select("job_key", "wave")
+        .unionByName(cells.select("job_key", "wave"))
         .join(keys, "job_key", "left_semi")
         .groupBy("job_key")
         .agg(F.max("wave").alias("_max_wave"))
@@ -241,15 +245,17 @@ def run_jobs(
     backend: Backend,
     tokenizer: Tokenizer | None = None,
     job_specs: DataFrame | None = None,
+    job_key: str | None = None,
 ) -> RunOutcome:
     """Compute every pending chunk of every job once and save it as a new wave.
 
     `jobs` must hold valid jobs only (see `jobs.validation`), in the
     JOB_COLUMNS layout.  `job_specs` (default: `jobs`) tells which columns
-    each job lists when the store's completeness is judged.
+    each job lists when the store's completeness is judged.  Given a
+    `job_key`, every store scan is limited to that job's files and rows.
     """
     specs = job_specs if job_specs is not None else jobs.select("job_key", "columns")
-    state = StoreState(specs, store.manifest(), store.cells())
+    state = StoreState(specs, store.manifest(), store.cells(), job_key)
     done = state.done_chunks()
     cells = job_cells(jobs, source_rows, done)
     cells = cells.repartition(_inference_partitions(cells), "job_key", "chunk_id")
@@ -267,7 +273,7 @@ def run_jobs(
     error = F.coalesce(F.col("_pre_error"), F.col("_gen_error"))
     # Each job's wave is fixed by this plan, before inference, and stored with
     # every staged cell: a crash leaves that wave number unused.
-    staged = generated.join(F.broadcast(next_waves(jobs, store)), "job_key").select(
+    staged = generated.join(F.broadcast(next_waves(jobs, store, job_key)), "job_key").select(
         "job_key",
         "wave",
         "chunk_id",
@@ -311,6 +317,19 @@ def run_jobs(
     return RunOutcome(staging_path, wave_df, chunk_rows, calls)
 
 
+def _only_waves(cells: DataFrame, waves: DataFrame) -> DataFrame:
+    """Cells limited to the listed (job, wave) pairs by literal filters, which
+    prune the store's job and wave folders before the join checks them."""
+    pairs = [tuple(r) for r in waves.collect()]
+    if not pairs:
+        return cells.where(F.lit(False))
+    cond = None
+    for k, w in pairs:
+        c = (F.col("job_key") == k) & (F.col("wave") == w)
+        cond = c if cond is None else (cond | c)
+    return cells.where(cond)
+
+
 def save_wave(store: Store, cells: DataFrame, waves: DataFrame, failed: DataFrame | None = None) -> DataFrame:
     """Write finished chunks' cells, then their manifest rows; return the rows appended.
 
@@ -322,7 +341,7 @@ def save_wave(store: Store, cells: DataFrame, waves: DataFrame, failed: DataFram
     spark = cells.sparkSession
     store.write_cells(cells)
     written = (
-        store.cells()
+        _only_waves(store.cells(), waves)
         .join(F.broadcast(waves.select("job_key", "wave")), ["job_key", "wave"], "left_semi")
         .groupBy("job_key", "chunk_id", "wave")
         .agg(F.count_distinct("row_pos").alias("n_rows"))
@@ -416,6 +435,7 @@ def run_job(
         outcome = run_jobs(
             spark, jobs, split_rows(source, job), store, backend, tokenizer,
             job_specs=tables.job_specs.where(F.col("job_key") == job.job_key),
+            job_key=job.job_key,
         )
     state = job_state(tables, store, job)
     return JobRun(job, merged_result(source, job, state), chunk_report(source, job, state), outcome)
