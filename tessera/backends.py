@@ -5,7 +5,7 @@ it, call `load()` once per Python worker (the loaded model is cached by the
 backend's `cache_key`), and call `generate(prompts, max_length)` on batches.
 Weights never travel inside a task closure.
 
-Contract of `generate`: one raw text per prompt, in order.  Raw text is the
+What `generate` returns: one raw text per prompt, in order.  Raw text is the
 exact prompt followed by the completion, which is what the clean-up step
 expects (it cuts after the echoed prompt).  A backend that raises on a batch
 is retried one prompt at a time, and prompts that still fail become cell

@@ -345,7 +345,7 @@ def source_cell_profile(spark, root) -> DataFrame:
 
 
 def render_prompt(spark, root, job_key=EXAMPLE_JOB) -> DataFrame:
-    """The original tool's fixed instruction prompt for every cell of the job."""
+    """The legacy fixed instruction prompt for every cell of the job."""
     t = _tables(spark, root)
     job = _job(t, job_key)
     return _prompts(t, job, body=T.FIXED_TEMPLATE).select("row_pos", "column_name", "prompt")
@@ -415,7 +415,7 @@ def translate_columns(spark, root, job_key=EXAMPLE_JOB, backend: Backend | None
 
 
 def translate_columns_compat(spark, root, job_key=EXAMPLE_COMPAT_JOB, backend: Backend | None = None) -> DataFrame:
-    """The same with the original tool's cell rules; the job itself must be a compatibility-mode job."""
+    """The same with the legacy cell rules (compatibility mode)."""
     t = _tables(spark, root)
     job = _job(t, job_key)
     if not job.compat:

@@ -25,7 +25,7 @@ WHITESPACE = (
 
 TRIPLE_QUOTE = '"""'
 
-# The instruction prompt of the original translation tool, split around its
+# The legacy fixed instruction prompt, split around its
 # three insertion points: source language, target language and the cell.
 FIXED_PROMPT_HEAD = (
     "Below is an instruction that describes a task, paired with an input that "
@@ -94,7 +94,7 @@ def render_template(body, text, src, trg) -> Column:
 
 
 def fixed_prompt(text, src, trg) -> Column:
-    """The original tool's instruction prompt for one cell, as a Column."""
+    """The legacy fixed instruction prompt for one cell, as a Column."""
     return render_template(F.lit(FIXED_TEMPLATE), text, src, trg)
 
 
@@ -172,7 +172,7 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-# SQL (DuckDB dialect) for the same rules, used by reference queries.
+# SQL (DuckDB dialect) for the same rules, used by equivalent SQL statements of queries.
 WHITESPACE_SQL = sql_string(WHITESPACE)
 
 

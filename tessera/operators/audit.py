@@ -56,7 +56,7 @@ def length_ratio_by_language(state: StoreState, source_rows: DataFrame, columns:
     return g.withColumn("ratio", F.col("out_chars") / F.col("src_chars"))
 
 
-# ---- Reference SQL (DuckDB, tables as views), after store.DONE_CHUNKS_CTE ----------
+# ---- Equivalent SQL (DuckDB, tables as views), after store.DONE_CHUNKS_CTE ----------
 
 _CELLS_WITH_SOURCE = """
 , cs AS (

@@ -136,7 +136,7 @@ def split_chunk_counts(job_specs: DataFrame, source_rows: DataFrame) -> DataFram
     )
 
 
-# ---- Reference SQL (DuckDB, tables as views), for the example job ------------------
+# ---- Equivalent SQL (DuckDB, tables as views), for the example job ------------------
 
 _EXAMPLE_SPLIT = """
 WITH j AS (SELECT * FROM job_specs WHERE job_key = '{job}'),

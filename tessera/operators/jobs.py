@@ -209,7 +209,7 @@ def duplicate_job_specs(tables: JobTables) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB, tables as views) -------------------------------------
+# ---- Equivalent SQL (DuckDB, tables as views) -------------------------------------
 # Column facts come from the source table's schema; `{columns}` and
 # `{string_columns}` are filled with its column names.
 

@@ -146,7 +146,7 @@ def risky_cells(cells: DataFrame) -> DataFrame:
     return c.withColumn("reason", reason).where(F.col("reason").isNotNull()).select("job_key", "row_pos", "column_name", "reason")
 
 
-# ---- Reference SQL (DuckDB, tables as views) -------------------------------------
+# ---- Equivalent SQL (DuckDB, tables as views) -------------------------------------
 
 _SPLIT_CELLS = """
 WITH cells AS (

@@ -67,7 +67,7 @@ def clean_raw_log(raw: DataFrame, job_specs, templates, source_rows, columns: li
 
 
 def clean_raw_log_compat(raw: DataFrame, job_specs, templates, source_rows, columns: list[str]) -> DataFrame:
-    """Each delivered call once, cut after the source cell, as the original tool did."""
+    """Each delivered call once, cut after the source cell, as the legacy rules do."""
     log = distinct_generations(raw.where(F.col("raw_text").isNotNull()))
     j = with_source_cells(log, job_specs, templates, source_rows, columns)
     ok = T.needs_model(F.col("cell"))
@@ -157,7 +157,7 @@ def truncated_generations(raw: DataFrame, job_specs: DataFrame) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB, tables as views) -------------------------------------
+# ---- Equivalent SQL (DuckDB, tables as views) -------------------------------------
 
 _LOG_WITH_PROMPT = """
 WITH log AS (SELECT DISTINCT * FROM raw_generations WHERE raw_text IS NOT NULL),

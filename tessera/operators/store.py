@@ -413,7 +413,7 @@ def stale_store_chunks(job_specs: DataFrame, source_rows: DataFrame, cells: Data
     )
 
 
-# ---- Reference SQL (DuckDB, tables as views) -------------------------------------
+# ---- Equivalent SQL (DuckDB, tables as views) -------------------------------------
 
 # Complete waves and done chunks of every known job, as common table expressions.
 DONE_CHUNKS_CTE = """

@@ -92,7 +92,7 @@ def cell_request(cell: Column, prompt: Column, compat: Column) -> tuple[Column,
 
     Null and empty cells are never sent.  By default they pass through as
     null and empty outputs; in compatibility mode they fail, as they did in
-    the original tool.  Compatibility mode also cuts at the cell instead of
+    the legacy rules.  Compatibility mode also cuts at the cell instead of
     at the whole prompt.
     """
     sendable = T.needs_model(cell)

@@ -1,11 +1,11 @@
 """Reader for datasets saved as Arrow IPC stream shards (`*.arrow` files).
 
-This is the on-disk format the dataset library of the original tool writes
-for saved datasets and chunks.  The reader is a Python data source: the
+This is the legacy on-disk format of saved datasets and chunks (written by
+a common Python dataset library).  The reader is a Python data source: the
 driver lists the shards (one input partition each) and the executors stream
 record batches straight out of each file, so no shard passes through the
 driver.  Unreadable shards can be skipped with `ignoreCorruptFiles`, which
-mirrors the original merge that warned and went on.
+mirrors the legacy merge that warned and went on.
 """
 
 from __future__ import annotations

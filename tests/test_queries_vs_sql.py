@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as DuckDB on the sample tables."""
+"""Each query with equivalent SQL gives the same rows in Spark and in DuckDB on the sample tables."""
 
 import math
 
@@ -78,7 +78,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, duck, name):
+def test_matches_equivalent_sql(spark, folder, duck, name):
     df = getattr(catalog, name)(spark, folder)
     rel = duck.execute(CASES[name])
     cols = [d[0] for d in rel.description]
