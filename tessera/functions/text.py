@@ -222,3 +222,22 @@ def python_template(fn):
         return pd.Series([None if c is None else fn(c, s, g) for c, s, g in zip(cells, srcs, trgs)], dtype=object)
 
     return render
+
+
+# Prompts of the example job's cells, by its template and by the legacy fixed
+# template, as SQL over the job tables.
+_EXAMPLE_CELLS = """
+WITH j AS (SELECT s.*, t.body FROM job_specs s LEFT JOIN prompt_templates t USING (template_id) WHERE s.job_key = '77dd1a55882ecaeb'),
+cells AS (
+  SELECT r.row_pos, 'problem' AS column_name, r.problem AS cell, j.body, j.src_language, j.trg_language FROM source_rows r JOIN j USING (dataset, config, split)
+  UNION ALL
+  SELECT r.row_pos, 'solution', r.solution, j.body, j.src_language, j.trg_language FROM source_rows r JOIN j USING (dataset, config, split))
+"""
+
+RENDER_WITH_TEMPLATE_SQL = _EXAMPLE_CELLS + "SELECT row_pos, column_name, {p} AS prompt FROM cells".replace(
+    "{p}", render_sql("body", "cell", "src_language", "trg_language")
+)
+
+RENDER_PROMPT_SQL = _EXAMPLE_CELLS + "SELECT row_pos, column_name, {p} AS prompt FROM cells".replace(
+    "{p}", render_sql(sql_string(FIXED_TEMPLATE), "cell", "src_language", "trg_language")
+)

@@ -530,3 +530,31 @@ SELECT s.job_key, s.wave, s.chunk_id, s.row_pos, s.column_name,
 FROM saved_cells s LEFT JOIN j USING (job_key)
 WHERE problem IS NOT NULL
 """
+
+RESTORE_ORDER_SQL = DONE_CHUNKS_CTE + """
+, w AS (
+  SELECT row_pos, chunk_id,
+         max(CASE WHEN column_name = 'problem' THEN value END) AS problem_Vietnamese,
+         max(CASE WHEN column_name = 'solution' THEN value END) AS solution_Vietnamese
+  FROM current_cells WHERE job_key = '77dd1a55882ecaeb' GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY row_pos) - 1 AS seq, row_pos, row_pos // 20 AS chunk_id, problem_Vietnamese, solution_Vietnamese
+FROM w
+"""
+
+MERGE_STORES_SQL = DONE_CHUNKS_CTE + """
+, w AS (
+  SELECT c.job_key, c.row_pos, js.trg_language,
+         max(CASE WHEN column_name = 'problem' THEN value END) AS p,
+         max(CASE WHEN column_name = 'solution' THEN value END) AS s
+  FROM current_cells c JOIN job_specs js USING (job_key)
+  WHERE c.job_key IN ('77dd1a55882ecaeb', '46032b5d2c71027d') GROUP BY ALL),
+x AS (
+  SELECT w.* FROM w JOIN job_specs js USING (job_key)
+  WHERE EXISTS (SELECT 1 FROM source_rows r WHERE r.dataset = js.dataset AND r.config = js.config AND r.split = js.split AND r.row_pos = w.row_pos))
+SELECT job_key, row_pos, row_pos // 20 AS chunk_id,
+       CASE WHEN trg_language = 'Vietnamese' THEN p END AS problem_Vietnamese,
+       CASE WHEN trg_language = 'Vietnamese' THEN s END AS solution_Vietnamese,
+       CASE WHEN trg_language = 'German' THEN p END AS problem_German,
+       CASE WHEN trg_language = 'German' THEN s END AS solution_German
+FROM x
+"""

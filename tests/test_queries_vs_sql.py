@@ -6,7 +6,9 @@ import duckdb
 import pytest
 
 from tessera import catalog
+from tessera.functions import text
 from tessera.operators import audit, chunks, jobs, profile, progress, rawlog, store
+from tessera.sources import datasets
 
 TABLES = ["job_specs", "prompt_templates", "source_rows", "chunk_log", "saved_cells", "raw_generations"]
 
@@ -45,6 +47,14 @@ CASES = {
     "source_cell_profile": profile.SOURCE_CELL_PROFILE_SQL,
     "over_budget_prompts": profile.OVER_BUDGET_PROMPTS_SQL,
     "risky_cells": profile.RISKY_CELLS_SQL,
+    "skip_completed": progress.SKIP_COMPLETED_SQL,
+    "run_report": progress.RUN_REPORT_SQL,
+    "model_call_estimate": progress.MODEL_CALL_ESTIMATE_SQL,
+    "restore_order": store.RESTORE_ORDER_SQL,
+    "merge_stores": store.MERGE_STORES_SQL,
+    "render_with_template": text.RENDER_WITH_TEMPLATE_SQL,
+    "render_prompt": text.RENDER_PROMPT_SQL,
+    "select_split": datasets.SELECT_SPLIT_SQL,
     "validate_job_specs": jobs.VALIDATE_JOB_SPECS_SQL,
     "duplicate_job_specs": jobs.DUPLICATE_JOB_SPECS_SQL,
 }
