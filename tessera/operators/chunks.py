@@ -4,9 +4,9 @@ A split's rows are cut into consecutive runs of `chunk_size` positions.  The
 chunk of position p is `p div chunk_size`.  When positions must be computed
 from an ordering (rather than read from a stored `row_pos`), `number_rows`
 assigns dense 0-based positions without a global window: it range-partitions
-on the ordering, numbers rows inside each sorted partition, and adds each
-partition's offset from a table of per-partition counts (one row per
-partition, broadcast by construction).
+on the ordering, checkpoints the sorted partitions, numbers rows inside each
+and adds each partition's offset from a table of per-partition counts (one
+row per partition, broadcast by construction).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text as T
 from tessera.operators.jobs import JobError, JobSpec, chunk_of, split_rows
-from tessera.session import shuffle_partitions
+from tessera.session import checkpoint_root, shuffle_partitions
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -24,18 +24,20 @@ _LOW_BITS = (1 << 33) - 1
 def number_rows(df: DataFrame, order_by: list[str], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add a dense 0-based position following `order_by` (which must be a total order).
 
-    One range shuffle; the same shuffle output feeds both the per-partition
-    counts and the numbered rows, so numbering is consistent even though it
-    is derived in two branches of the plan.
+    One range shuffle.  Its sorted partitions are checkpointed to the shared
+    checkpoint folder, so the per-partition counts and the numbered rows are
+    read from the same fixed data: a range partitioner that sampled again
+    could draw other bounds.
     """
-    n = partitions or shuffle_partitions(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or shuffle_partitions(spark)
     keys = [F.col(c).asc_nulls_first() for c in order_by]
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # Within a partition the generated id counts rows in sorted order; the
+    # partition index sits in the upper bits.
     ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        # Within a partition the generated id counts rows in sorted order; the
-        # partition index sits in the upper bits.
-        .withColumn("_rid", F.monotonically_increasing_id())
+        ranged.withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_rid", 33))
         .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)))
     )

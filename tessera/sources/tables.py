@@ -37,6 +37,16 @@ class JobTables:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "JobTables":
+        """Job tables given as DataFrames (any of TABLE_NAMES); the rest stay unread."""
+        unknown = set(frames) - set(TABLE_NAMES)
+        if unknown:
+            raise ValueError(f"unknown tables {sorted(unknown)}")
+        t = cls(spark, "")
+        t.__dict__.update(frames)
+        return t
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 

@@ -69,3 +69,18 @@ def test_select_rows_half_open(spark):
     got = [r.row_pos for r in C.select_rows(rows(spark, 45), job(), 20, 25).orderBy("row_pos").collect()]
     assert got == [20, 21, 22, 23, 24]
     assert C.select_rows(rows(spark, 45), job(), 30, 30).count() == 0
+
+
+def test_number_rows_dense_past_the_sample_size(spark, data_root):
+    """Large enough that range bounds come from a sample, not from every row."""
+    from pyspark.sql import functions as F
+
+    li = spark.read.parquet(f"{data_root}/sf0.1/lineitem.parquet").select("l_orderkey", "l_linenumber")
+    got = C.number_rows(li, ["l_orderkey", "l_linenumber"], partitions=16)
+    stats = got.agg(F.count("*"), F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    n = li.count()
+    assert tuple(stats) == (n, n, 0, n - 1)
+    keyed = got.select("position", F.struct("l_orderkey", "l_linenumber").alias("k"))
+    w = keyed.alias("a").join(keyed.alias("b"), F.col("b.position") == F.col("a.position") + 1)
+    # The synthetic keys may repeat, so only a strict decrease is wrong.
+    assert w.where(F.col("a.k") > F.col("b.k")).count() == 0
