@@ -133,7 +133,15 @@ def validation(tables: JobTables, job: JobSpec | None = None) -> DataFrame:
     string_cols = [f.name for f in fields if isinstance(f.dataType, StringType)]
     lower_cols = F.array(*[F.lit(c.lower()) for c in all_cols])
 
-    splits = src.select("dataset", "config", "split").distinct().withColumn("_split_found", F.lit(True))
+    if job is None:
+        splits = src.select("dataset", "config", "split").distinct()
+    else:
+        # One job: whether its split has a row at all, without scanning it whole.
+        found = not src.select("row_pos").isEmpty()
+        splits = tables.spark.createDataFrame(
+            [(job.dataset, job.config, job.split)] if found else [], "dataset string, config string, split string"
+        )
+    splits = splits.withColumn("_split_found", F.lit(True))
     templates = tables.prompt_templates.select("template_id").distinct().withColumn("_template_found", F.lit(True))
 
     # Both lookups are tiny after aggregation; adaptive execution picks a
