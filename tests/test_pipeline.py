@@ -142,6 +142,10 @@ def test_wrong_jobs_are_rejected_before_data_work(spark, work):
     job = TR.JobSpec.from_row(t.job_specs.first())
     with pytest.raises(JobError):
         TR.run_job(t, job.__class__(**{**job.__dict__, "columns": ("problem", "nope")}), Store(spark, f"{work}/s"), DryRunBackend())
+    with pytest.raises(JobError):
+        TR.run_job(t, job.__class__(**{**job.__dict__, "split": "Train"}), Store(spark, f"{work}/s"), DryRunBackend())
+    with pytest.raises(JobError):
+        TR.run_job(t, job.__class__(**{**job.__dict__, "chunk_size": 0}), Store(spark, f"{work}/s"), DryRunBackend())
 
 
 def test_run_all_jobs_and_rounds(spark, work):
