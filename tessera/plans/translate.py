@@ -203,8 +203,16 @@ def job_cells(jobs: DataFrame, source_rows: DataFrame, done: DataFrame) -> DataF
         pre_error.alias("_pre_error"),
         F.col("max_length").alias("_max_length"),
         F.col("batch_size").alias("_batch_size"),
+    )
+
+
+def _job_rules(jobs: DataFrame) -> DataFrame:
+    """Per job: its template segments and mode, joined back after inference so
+    they do not travel through the Python stage with every cell."""
+    return jobs.select(
+        "job_key",
         "compat",
-        "segments",
+        T.template_segments(F.col("body"), F.col("src_language"), F.col("trg_language")).alias("segments"),
     )
 
 
@@ -272,8 +280,12 @@ def run_jobs(
     needle = F.when(F.col("compat"), F.col("cell")).otherwise(prompt)
     error = F.coalesce(F.col("_pre_error"), F.col("_gen_error"))
     # Each job's wave is fixed by this plan, before inference, and stored with
-    # every staged cell: a crash leaves that wave number unused.
-    staged = generated.join(F.broadcast(next_waves(jobs, store, job_key)), "job_key").select(
+    # every staged cell: a crash leaves that wave number unused.  Job-level
+    # tables hold one row per job.
+    staged = (
+        generated.join(F.broadcast(next_waves(jobs, store, job_key)), "job_key")
+        .join(F.broadcast(_job_rules(jobs)), "job_key")
+    ).select(
         "job_key",
         "wave",
         "chunk_id",
