@@ -205,3 +205,8 @@ class _CausalLM(LoadedModel):
             return self.tokenizer.batch_decode(out, skip_special_tokens=True, clean_up_tokenization_spaces=False)
         texts = self.tokenizer.batch_decode(new, skip_special_tokens=True, clean_up_tokenization_spaces=False)
         return [p + t for p, t in zip(prompts, texts)]
+
+
+def dry_run_answer_sql(prompt: str) -> str:
+    """SQL (DuckDB) for the dry-run backend's answer to a prompt expression."""
+    return f"({prompt} || chr(10) || '\"\"\"' || translate({prompt}, 'aeiou', 'eioua') || '\"\"\"' || chr(10))"

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.backends import Backend, CausalLMBackend, DryRunBackend
+from tessera.backends import Backend, CausalLMBackend, DryRunBackend, dry_run_answer_sql
 from tessera.functions import text as T
 from tessera.operators import audit, chunks, inference, jobs as J, profile, progress, rawlog, store as S
 from tessera.operators.tokens import CodePointTokenizer, Tokenizer, decode_column, token_budget as _token_budget, tokenize_column
@@ -587,3 +587,116 @@ def stream_upsert_published(spark, root, job_key=EXAMPLE_JOB, work=None) -> Data
     cells = SJ.named_table_stream(spark, root, "saved_cells", t.saved_cells.schema)
     SJ.run_upsert_published(manifest, cells, t, job, f"{base}/landing", f"{base}/published", f"{base}/checkpoint")
     return SJ.published_table(spark, f"{base}/published").orderBy("row_pos")
+
+
+# ---- Equivalent SQL (DuckDB, tables as views), default arguments, dry-run backend ----
+
+
+def _example_prompts_sql(job: str) -> str:
+    """Rows of a job's split with the job and, per text column, its prompt."""
+    def prompt(c):
+        return T.render_sql("j.body", f"r.{c}", "j.src_language", "j.trg_language")
+
+    return f"""
+WITH j AS (SELECT s.*, t.body FROM job_specs s LEFT JOIN prompt_templates t USING (template_id) WHERE s.job_key = '{job}'),
+p AS (
+  SELECT r.*, r.row_pos // j.chunk_size AS chunk_id, j.start_chunk,
+         {prompt('problem')} AS _pp, {prompt('solution')} AS _ps
+  FROM source_rows r JOIN j USING (dataset, config, split))
+"""
+
+
+def _value_sql(cell: str, prompt: str, compat: bool = False) -> str:
+    raw = dry_run_answer_sql(prompt)
+    if compat:
+        return f"CASE WHEN {cell} IS NULL OR {cell} = '' THEN NULL ELSE {T.clean_sql(raw, cell)} END"
+    return f"CASE WHEN {cell} IS NULL THEN NULL WHEN {cell} = '' THEN '' ELSE {T.clean_sql(raw, prompt)} END"
+
+
+_SOURCE_COLUMNS = "dataset, config, split, row_pos, problem, solution, hint, difficulty, origin, tags, meta, added_at"
+
+TRANSLATE_COLUMNS_SQL = _example_prompts_sql(EXAMPLE_JOB) + f"""
+SELECT {_SOURCE_COLUMNS},
+       {_value_sql('problem', '_pp')} AS problem_Vietnamese, {_value_sql('solution', '_ps')} AS solution_Vietnamese,
+       CAST(NULL AS VARCHAR) AS error
+FROM p
+"""
+
+TRANSLATE_COLUMNS_COMPAT_SQL = _example_prompts_sql(EXAMPLE_COMPAT_JOB) + f"""
+SELECT {_SOURCE_COLUMNS},
+       {_value_sql('problem', '_pp', True)} AS problem_vietnamese, {_value_sql('solution', '_ps', True)} AS solution_vietnamese,
+       CASE WHEN problem IS NULL OR problem = '' THEN 'problem' WHEN solution IS NULL OR solution = '' THEN 'solution' END AS error
+FROM p
+"""
+
+TRANSLATE_SPLIT_SQL = _example_prompts_sql(EXAMPLE_JOB) + f"""
+SELECT {_SOURCE_COLUMNS}, chunk_id,
+       {_value_sql('problem', '_pp')} AS problem_Vietnamese, {_value_sql('solution', '_ps')} AS solution_Vietnamese
+FROM p WHERE chunk_id >= start_chunk
+"""
+
+
+def _store_merge_sql(job: str, start: int | None, computed: bool, with_wave: bool = False, with_chunk: bool = True) -> str:
+    """Rows of done chunks with saved values, plus (when `computed`) the rows of
+    chunks at or after `start` that are not done, with dry-run values."""
+    start_sql = "start_chunk" if start is None else str(int(start))
+    keep_computed = f"OR (d.chunk_id IS NULL AND p.chunk_id >= {start_sql})" if computed else ""
+    chunk = "p.chunk_id, " if with_chunk else ""
+    wave = ", d.wave" if with_wave else ""
+    return (
+        S.DONE_CHUNKS_CTE
+        + ","
+        + _example_prompts_sql(job).replace("WITH ", "", 1)
+        + f"""
+, kept AS (
+  SELECT row_pos, max(CASE WHEN column_name = 'problem' THEN value END) AS sp,
+         max(CASE WHEN column_name = 'solution' THEN value END) AS ss
+  FROM current_cells WHERE job_key = '{job}' GROUP BY ALL),
+d AS (SELECT chunk_id, wave FROM done WHERE job_key = '{job}')
+SELECT {", ".join("p." + c.strip() for c in _SOURCE_COLUMNS.split(","))}, {chunk}
+       CASE WHEN d.chunk_id IS NOT NULL THEN s.sp ELSE {_value_sql('p.problem', 'p._pp')} END AS problem_Vietnamese,
+       CASE WHEN d.chunk_id IS NOT NULL THEN s.ss ELSE {_value_sql('p.solution', 'p._ps')} END AS solution_Vietnamese{wave}
+FROM p LEFT JOIN d ON d.chunk_id = p.chunk_id LEFT JOIN kept s ON s.row_pos = p.row_pos
+WHERE d.chunk_id IS NOT NULL {keep_computed}
+"""
+    )
+
+
+RESUME_TRANSLATION_SQL = _store_merge_sql(EXAMPLE_JOB, None, True)
+TRANSLATE_FROM_CHUNK_SQL = _store_merge_sql(EXAMPLE_JOB, 2, True)
+MERGE_ONLY_RUN_SQL = _store_merge_sql(EXAMPLE_JOB, None, False)
+UPSERT_PUBLISHED_SQL = _store_merge_sql(EXAMPLE_JOB, None, False, with_wave=True, with_chunk=False)
+
+GENERATE_CELLS_SQL = _example_prompts_sql(EXAMPLE_JOB) + f"""
+, c AS (
+  SELECT row_pos, 'problem' AS column_name, problem AS cell, _pp AS prompt FROM p
+  UNION ALL SELECT row_pos, 'solution', solution, _ps FROM p)
+SELECT row_pos, column_name,
+       CASE WHEN length(prompt) < (SELECT max_length FROM j) THEN {dry_run_answer_sql('prompt')} END AS raw_text,
+       CASE WHEN length(prompt) >= (SELECT max_length FROM j)
+            THEN 'prompt has ' || length(prompt) || ' tokens; the limit of ' || (SELECT max_length FROM j) || ' leaves no room to generate'
+       END AS error
+FROM c WHERE cell IS NOT NULL AND cell <> ''
+"""
+
+_EXAMPLE_PROMPT_CELLS = _example_prompts_sql(EXAMPLE_JOB) + """
+, c AS (
+  SELECT row_pos, 'problem' AS column_name, problem AS cell, _pp AS prompt FROM p
+  UNION ALL SELECT row_pos, 'solution', solution, _ps FROM p)
+"""
+
+TOKENIZE_CELLS_SQL = _EXAMPLE_PROMPT_CELLS + """
+SELECT row_pos, column_name, list_transform(string_split(prompt, ''), lambda ch: unicode(ch)) AS ids, length(prompt) AS n_tokens
+FROM c WHERE cell IS NOT NULL AND cell <> ''
+"""
+
+TOKEN_BUDGET_SQL = _EXAMPLE_PROMPT_CELLS + """
+SELECT row_pos, column_name, length(prompt) AS prompt_tokens,
+       greatest((SELECT max_length FROM j) - length(prompt), 0) AS budget,
+       length(prompt) >= (SELECT max_length FROM j) AS over_budget
+FROM c WHERE cell IS NOT NULL AND cell <> ''
+"""
+
+DECODE_TOKENS_SQL = _EXAMPLE_PROMPT_CELLS + """
+SELECT row_pos, column_name, prompt AS text FROM c WHERE cell IS NOT NULL AND cell <> ''
+"""

@@ -55,6 +55,17 @@ CASES = {
     "render_with_template": text.RENDER_WITH_TEMPLATE_SQL,
     "render_prompt": text.RENDER_PROMPT_SQL,
     "select_split": datasets.SELECT_SPLIT_SQL,
+    "translate_columns": catalog.TRANSLATE_COLUMNS_SQL,
+    "translate_columns_compat": catalog.TRANSLATE_COLUMNS_COMPAT_SQL,
+    "translate_split": catalog.TRANSLATE_SPLIT_SQL,
+    "resume_translation": catalog.RESUME_TRANSLATION_SQL,
+    "translate_from_chunk": catalog.TRANSLATE_FROM_CHUNK_SQL,
+    "merge_only_run": catalog.MERGE_ONLY_RUN_SQL,
+    "upsert_published": catalog.UPSERT_PUBLISHED_SQL,
+    "generate_cells": catalog.GENERATE_CELLS_SQL,
+    "tokenize_cells": catalog.TOKENIZE_CELLS_SQL,
+    "token_budget": catalog.TOKEN_BUDGET_SQL,
+    "decode_tokens": catalog.DECODE_TOKENS_SQL,
     "validate_job_specs": jobs.VALIDATE_JOB_SPECS_SQL,
     "duplicate_job_specs": jobs.DUPLICATE_JOB_SPECS_SQL,
 }
