@@ -115,7 +115,10 @@ class Store:
         )
 
     def append_manifest(self, rows: DataFrame) -> None:
-        rows.select(*MANIFEST_COLUMNS).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        """Append manifest rows.  No coalesce: that would pull the aggregation
+        feeding the rows into one task; adaptive execution already merges
+        small post-shuffle partitions, so a small append stays one file."""
+        rows.select(*MANIFEST_COLUMNS).write.mode("append").parquet(self.manifest_path)
 
     def next_wave(self, job_key: str) -> int:
         """1 + the highest wave the job has used anywhere in the store."""
