@@ -266,7 +266,10 @@ def run_jobs(
     state = StoreState(specs, store.manifest(), store.cells(), job_key)
     done = state.done_chunks()
     cells = job_cells(jobs, source_rows, done)
-    cells = cells.repartition(_inference_partitions(cells), "job_key", "chunk_id")
+    # Spread by cell, not by chunk: one job with a huge chunk (or most rows in
+    # one chunk) must not put the model calls of that chunk in one task.
+    # Per-chunk outcomes are aggregated later from the staging table.
+    cells = cells.repartition(_inference_partitions(cells), "job_key", "chunk_id", "row_pos", "column_name")
     generated = inference.generate(
         cells,
         [inference.PromptColumn("_send", "_raw", "_gen_error", "_called")],

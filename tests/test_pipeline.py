@@ -199,3 +199,20 @@ def test_python_and_column_templates(spark, work):
         got = TR.translate_columns(rows, job, template, DryRunBackend()).orderBy("row_pos").collect()
         assert got == by_string
     assert by_string[5]["problem_German"] == expected_output("question 5")
+
+
+def test_one_large_chunk_is_generated_by_many_tasks(spark, work):
+    import datetime as dt
+
+    # One chunk holds every row of the split.
+    jobs = [("big", "qa", "default", "train", ["problem", "solution"], "English", "German", 1000, 0, 8000, 4, "m", None, False, "t1", None, dt.datetime(2026, 3, 1))]
+    t = make_tables(spark, f"{work}/tables", jobs=jobs)
+    job = TR.JobSpec.from_row(t.job_specs.first())
+    run = TR.run_job(t, job, Store(spark, f"{work}/store"), DryRunBackend())
+    assert run.result.count() == 45
+    assert {r.chunk_id: r.status for r in run.report.collect()} == {0: "done"}
+    # The staging table is written by the inference tasks themselves, one
+    # file per task, so the chunk's cells spread over several files.
+    staged = spark.read.parquet(run.outcome.staging_path)
+    assert staged.count() == 90
+    assert staged.select(F.input_file_name()).distinct().count() > 1
