@@ -15,8 +15,9 @@ attempts, damaged waves (missing rows or columns) and waves with no manifest
 row never make a chunk done, and repeated manifest rows count once.
 
 All of it is aggregation over the key columns of the cells (no value text):
-copies collapse map-side first, then one shuffle on (job, wave, chunk) feeds
-every per-position and per-wave count.
+copies collapse map-side first, per-position counts shuffle by position, and
+per-wave counts are combined map-side before the last, small shuffle, so a
+chunk that holds most of the store's rows never lands in one task.
 """
 
 from __future__ import annotations
@@ -169,15 +170,13 @@ class StoreState:
         distinct_cells = c.groupBy("job_key", "wave", "chunk_id", "row_pos", "column_name").agg(
             F.count("*").alias("copies"), F.first("in_job").alias("in_job"), F.first("n_columns").alias("n_columns")
         )
-        # Then one shuffle on the wave key feeds both aggregations below.
-        per_row = (
-            distinct_cells.repartition("job_key", "wave", "chunk_id")
-            .groupBy("job_key", "wave", "chunk_id", "row_pos")
-            .agg(
-                F.sum("copies").alias("n_cells"),
-                F.count(F.when(F.col("in_job"), True)).alias("job_cells"),
-                F.first("n_columns").alias("n_columns"),
-            )
+        # Per position, then per wave.  The per-wave aggregate is partial on
+        # the map side, so its shuffle moves one row per chunk and task, and a
+        # chunk with most of the rows still spreads over many tasks.
+        per_row = distinct_cells.groupBy("job_key", "wave", "chunk_id", "row_pos").agg(
+            F.sum("copies").alias("n_cells"),
+            F.count(F.when(F.col("in_job"), True)).alias("job_cells"),
+            F.first("n_columns").alias("n_columns"),
         )
         return per_row.groupBy("job_key", "wave", "chunk_id").agg(
             F.count("*").alias("found_rows"),
@@ -214,9 +213,10 @@ class StoreState:
     def current_cells(self) -> DataFrame:
         """Cells of the current wave of each done chunk, listed columns only.
 
-        Joined on (job, chunk) with the wave as a condition, so the result is
-        hash-partitioned by (job, chunk): grouping its cells per row (see
-        `widen_cells`) then needs no second shuffle of the cell text.
+        Joined on (job, chunk) with the wave as a join condition rather than
+        a third key.  The done side holds one row per chunk, so adaptive
+        execution broadcasts it when it is small and splits a chunk that
+        holds most of the cells when it is not.
         """
         listed = self.cells.join(self.jobs, "job_key").where(F.array_contains("columns", F.col("column_name")))
         done = self.done_chunks().withColumnRenamed("wave", "_current")
@@ -239,8 +239,9 @@ def widen_cells(cells: DataFrame, columns: list[str], trg_language: str, keys=("
     """Pivot long cells (row, column_name, value) into one column per job column.
 
     A cell is unique per (row, column) within one wave, so `first` simply
-    picks it.  Grouping on (job, chunk, row) reuses the (job, chunk)
-    partitioning of `StoreState.current_cells`.
+    picks it; copies collapse in the map-side part of the aggregate.  With
+    the session's `requireAllClusterKeysForDistribution`, the shuffle is on
+    (job, chunk, row), so one large chunk spreads over many tasks.
     """
     aggs = [
         F.first(F.when(F.col("column_name") == c, F.col("value")), ignorenulls=True).alias(T.output_name(c, trg_language))

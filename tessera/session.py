@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # An aggregate shuffles on all of its keys (after a map-side partial
+    # aggregate) instead of reusing a coarser partitioning, such as by chunk:
+    # a chunk padded with copies of its cells must not reach one task whole.
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Inference is not repeatable and costly: never race two copies of a task.

@@ -1,7 +1,7 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
 from tessera import catalog
-from tessera.operators.store import StoreState
+from tessera.operators.store import StoreState, widen_cells
 from tessera.sources.tables import JobTables
 
 
@@ -21,12 +21,18 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_store_state_reads_key_columns_and_shuffles_twice(spark, sf01):
+def test_store_state_reads_key_columns_and_combines_before_every_shuffle(spark, sf01):
     t = JobTables(spark, sf01)
     p = plan(StoreState(t.job_specs, t.chunk_log, t.saved_cells).wave_contents())
     scans = [line for line in p.splitlines() if "saved_cells" in line and "FileScan" in line]
     assert scans and all("value" not in line.split("ReadSchema")[-1] for line in scans)
-    assert p.count("Exchange hashpartitioning") == 2
+    lines = [line.strip(" +-:") for line in p.splitlines()]
+    exchanges = [i for i, line in enumerate(lines) if line.startswith("Exchange hashpartitioning")]
+    assert len(exchanges) == 3
+    # Each shuffle is fed by a map-side partial aggregate, so neither copies
+    # of a cell nor the positions of one large chunk reach a single task.
+    for i in exchanges:
+        assert lines[i + 1].startswith("HashAggregate") and "partial_" in lines[i + 1]
 
 
 def test_one_job_filters_reach_the_scans(spark, sf01):
@@ -47,3 +53,15 @@ def test_translation_has_one_python_stage(spark, sf01):
     p = plan(catalog.translate_columns(spark, sf01))
     assert p.count("MapInArrow") == 1
     assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p
+
+
+def test_pivot_of_current_cells_shuffles_by_row_after_combining(spark, sf01):
+    t = JobTables(spark, sf01)
+    state = StoreState(t.job_specs, t.chunk_log, t.saved_cells)
+    p = plan(widen_cells(state.current_cells(), ["problem", "solution"], "German"))
+    lines = [line.strip(" +-:") for line in p.splitlines()]
+    top = next(i for i, line in enumerate(lines) if line.startswith("Exchange"))
+    # The topmost shuffle is by row, not by chunk, and copies of a cell are
+    # already combined on the map side.
+    assert lines[top].startswith("Exchange hashpartitioning(job_key") and "row_pos" in lines[top]
+    assert "Aggregate(key" in lines[top + 1] and "partial_first" in lines[top + 1]
