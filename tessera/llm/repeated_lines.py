@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import shuffle_partitions
+from tessera.session import materialize, shuffle_partitions
 
 MIN_KEY_CHARS = 10
 _WHITE_SPACE = " \t\n\x0b\f\r"
@@ -47,7 +47,7 @@ def drop_bitmaps(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
         F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("second"), "line").alias("h2"), "doc_id", "content", "pos"
     )
     order = ["h1", "h2", "doc_id", "pos"]
-    ranged = hashes.repartitionByRange(shuffle_partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
+    ranged = materialize(hashes, "line-hashes").repartitionByRange(shuffle_partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
     first = (
         ranged.groupBy("h1", "h2")
         .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.max(F.col("doc_id").isNull()).alias("unnamed"))
