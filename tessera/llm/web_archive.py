@@ -197,7 +197,9 @@ def read_bundles(index: DataFrame, payloads: bool = True) -> DataFrame:
                         records = parse_records(unpack.decompress(file.read(size)))
                         yield _rows([r if payloads else (*r[:-1], None) for r in records], _RECORDS)
 
-    return index.select("bundle").distinct().mapInArrow(read, _RECORDS)
+    bundles = index.select("bundle").distinct()
+    # The list is short but each entry is much work, so it is spread by number, not by size.
+    return bundles.repartition(max(1, bundles.count())).mapInArrow(read, _RECORDS)
 
 
 def read_record(place: dict) -> tuple:
