@@ -184,41 +184,44 @@ def _shared(members: DataFrame) -> DataFrame:
 
 
 def _linked(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All verified links that the graph's components need, and the components.
+    """The verified links that join the graph's components, and the components.
 
     Comparing every pair of a bucket would be quadratic.  Instead each member
-    is compared with its bucket's leader, the smallest.  Where members remain
-    in different components afterwards, the bucket is searched again with
-    twice as many leaders, until no bucket can join two components.
+    is compared with one leader per bucket, at first the smallest text.  Where
+    a bucket still holds several components, its members are compared with
+    another leader, drawn anew for each bucket, until a round finds no link.
+    So each round costs one comparison per member and bucket at most.
     """
-    links, tried, component, leaders = None, None, None, 1
+    links, component, turn = None, None, 0
     while True:
-        slot = F.pmod(F.xxhash64("content", F.lit(leaders)), F.lit(leaders))
-        heads = members.groupBy("bucket", slot.alias("slot")).agg(F.min("content").alias("a"))
+        order = F.xxhash64("content", "bucket", F.lit(turn)) if turn else F.lit(0)
+        placed = members if component is None else _placed(members, component)
+        own = F.col("content") if component is None else F.col("component")
+        placed = placed.select("bucket", "content", own.alias("own"))
+        heads = placed.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "content", "own")).alias("head"))
         pairs = (
-            members.join(heads, "bucket")
-            .where("a <> content")
-            .select(F.least("a", "content").alias("a"), F.greatest("a", "content").alias("b"))
+            placed.join(heads, "bucket")
+            .where("own <> head.own")
+            .select(F.least("content", "head.content").alias("a"), F.greatest("content", "head.content").alias("b"))
             .groupBy("a", "b").agg(F.lit(1).alias("one")).drop("one")
         )
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "candidate-pairs")
         with_texts = pairs.join(texts.select(F.col("content").alias("b"), F.col("text").alias("text_b")), "b").join(
             texts.select(F.col("content").alias("a"), F.col("text").alias("text_a")), "a"
         )
         found = materialize(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a binary, b binary"), "links")
         links = found if links is None else links.unionByName(found)
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        if component is None or not found.isEmpty():
-            component = connected_components(links).withColumnRenamed("node", "content")
-        placed = members.join(component, "content", "left").withColumn("component", F.coalesce("component", "content"))
-        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-        split = split.where((F.col("low") != F.col("high")) & (F.col("n") > leaders)).select("bucket")
-        members = materialize(members.join(split, "bucket", "left_semi"), "open-members")
-        leaders *= 2
-        if members.isEmpty():
+        if component is not None and found.isEmpty():
             return links, component
+        component = connected_components(links).withColumnRenamed("node", "content")
+        placed = _placed(members, component)
+        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        members = materialize(members.join(split.select("bucket"), "bucket", "left_semi"), "open-members")
+        turn += 1
+
+
+def _placed(members: DataFrame, component: DataFrame) -> DataFrame:
+    """Members with their component, which is the text itself where it has no link."""
+    return members.join(component, "content", "left").withColumn("component", F.coalesce("component", "content"))
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
