@@ -30,6 +30,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the similarity threshold shares a band with probability 0.99995.
 BANDS, BAND_ROWS = 25, 5
+#: Leaders that each bucket's members are compared with, one after the other.
+LEADERS = 3
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -189,8 +191,10 @@ def _linked(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]
     Comparing every pair of a bucket would be quadratic.  Instead each member
     is compared with one leader per bucket, at first the smallest text.  Where
     a bucket still holds several components, its members are compared with
-    another leader, drawn anew for each bucket, until a round finds no link.
-    So each round costs one comparison per member and bucket at most.
+    another leader, drawn anew for each bucket, up to `LEADERS` times or until
+    a round finds no link.  Each round costs one comparison per member and
+    bucket at most.  Two linked texts stay apart only if neither of them ever
+    leads one of the buckets they share and no other links connect them.
     """
     links, component, turn = None, None, 0
     while True:
@@ -213,6 +217,8 @@ def _linked(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]
         if component is not None and found.isEmpty():
             return links, component
         component = connected_components(links).withColumnRenamed("node", "content")
+        if turn + 1 == LEADERS:
+            return links, component
         placed = _placed(members, component)
         split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         members = materialize(members.join(split.select("bucket"), "bucket", "left_semi"), "open-members")
