@@ -71,7 +71,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts[label] = counts.get(label, 0) + np.bincount(of, minlength=BUCKETS + 1)[:BUCKETS]
     for label, count in counts.items():
         seen = np.flatnonzero(count)
-        yield pa.RecordBatch.from_arrays([pa.array([label] * len(seen)), pa.array(seen), pa.array(count[seen])], ["lang", "bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array([label] * len(seen), pa.string()), pa.array(seen, pa.int64()), pa.array(count[seen], pa.int64())], ["lang", "bucket", "n"])
 
 
 class LanguageModel:

@@ -174,7 +174,7 @@ def fit_pieces(words: DataFrame, documents: int, vocabulary: str) -> PieceModel:
                 uses = np.repeat(np.asarray(part.column("known")), [len(p) for p in pieces])
                 np.add.at(total, np.fromiter((i for p in pieces for i in p), np.int64, len(uses)), uses)
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["piece", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])], ["piece", "n"])
 
     counts = dict(words.where("known > 0").select("word", "known").mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect())
     special = [processor.is_byte(i) or processor.is_unknown(i) or processor.is_control(i) for i in range(size)]
