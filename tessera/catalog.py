@@ -519,6 +519,11 @@ def publish_translation(spark, root, job_key=EXAMPLE_JOB, allow_partial=False, p
     return P.publish_translation(t.source_rows, job, _state(t, job_key), publish_root or scratch_path(spark, "published"), allow_partial)
 
 
+def publish_finished_chunks(spark, root, job_key=EXAMPLE_JOB, publish_root=None) -> DataFrame:
+    """Publish what a job has finished so far, although chunks are missing."""
+    return publish_translation(spark, root, job_key, True, publish_root)
+
+
 def upsert_published(spark, root, job_key=EXAMPLE_JOB, cutoff_wave=20) -> DataFrame:
     """Publish from waves below the cutoff, then upsert every wave by row_pos."""
     t = _tables(spark, root)

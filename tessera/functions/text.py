@@ -25,15 +25,15 @@ WHITESPACE = (
 
 TRIPLE_QUOTE = '"""'
 
-# The legacy fixed instruction prompt, split around its
-# three insertion points: source language, target language and the cell.
-FIXED_PROMPT_HEAD = (
-    "Below is an instruction that describes a task, paired with an input that "
-    "provides further context. Write a response that appropriately completes "
-    "the request.\n### Instruction:\nTranslate the following sentences from "
-)
-FIXED_PROMPT_BODY = "{src} to {trg}.\n### Input:\n" + '"""' + "{text}" + '"""' + "\n### Response:"
-FIXED_TEMPLATE = FIXED_PROMPT_HEAD + FIXED_PROMPT_BODY
+# The legacy fixed instruction prompt.
+FIXED_TEMPLATE = """\
+Below is an instruction that describes a task, paired with an input that provides further context. \
+Write a response that appropriately completes the request.
+### Instruction:
+Translate the following sentences from {src} to {trg}.
+### Input:
+\"\"\"{text}\"\"\"
+### Response:"""
 
 PLACEHOLDER_TEXT = "{text}"
 PLACEHOLDER_SRC = "{src}"

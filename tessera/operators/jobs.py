@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tessera.functions import text as T
+from tessera.session import broadcast_small, materialize
 from tessera.sources.tables import JobTables
 
 # Validation rules in the order they are checked; a job gets the first it fails.
@@ -180,9 +181,14 @@ def validate_job_specs(tables: JobTables) -> DataFrame:
 
 
 def valid_jobs(tables: JobTables) -> DataFrame:
-    """Job descriptions that pass validation, with their template body."""
+    """Job descriptions that pass validation, with their template body.
+
+    Validated once and written, so that joins with the source rows can
+    broadcast them: a shuffle by split would put each split in one task.
+    """
     v = validation(tables).where("valid").drop("valid", "reason")
-    return v.join(tables.prompt_templates.select("template_id", "body"), "template_id", "left")
+    v = v.join(tables.prompt_templates.select("template_id", "body"), "template_id", "left")
+    return broadcast_small(materialize(v, "valid-jobs"), 10_000)
 
 
 def check_job(tables: JobTables, job: JobSpec) -> None:

@@ -79,14 +79,14 @@ class Store:
     def manifest_path(self) -> str:
         return f"{self.root}/manifest"
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
+    def _read(self, path: str, schema: StructType, skip_corrupt: bool = True) -> DataFrame:
         """Read a store table; an unreadable file is skipped, so the chunks it
         held count as damaged and are computed again."""
         try:
             return (
                 self.spark.read.schema(schema)
                 .option("basePath", path)
-                .option("ignoreCorruptFiles", "true")
+                .option("ignoreCorruptFiles", str(skip_corrupt).lower())
                 .parquet(path)
             )
         except AnalysisException as e:
@@ -100,6 +100,10 @@ class Store:
             own = self.base_cells.select(*CELL_COLUMNS).unionByName(own)
         return own
 
+    def written_cells(self) -> DataFrame:
+        """Cells written under this root; an unreadable file fails the read."""
+        return self._read(self.cells_path, CELL_SCHEMA, skip_corrupt=False).select(*CELL_COLUMNS)
+
     def manifest(self) -> DataFrame:
         own = self._read(self.manifest_path, MANIFEST_SCHEMA).select(*MANIFEST_COLUMNS)
         if self.base_manifest is not None:

@@ -349,16 +349,22 @@ def save_wave(store: Store, cells: DataFrame, waves: DataFrame, failed: DataFram
     """Write finished chunks' cells, then their manifest rows; return the rows appended.
 
     `waves` lists the (job_key, wave) pairs being written.  Row counts in the
-    manifest are taken from the cells as written, read back from storage.
+    manifest are taken from the cells as written, read back from storage; a
+    file that cannot be read, or a difference in the number of cells, fails
+    the run before anything is recorded, so the chunks stay pending.
     Failed chunk attempts (job_key, chunk_id, wave, n_rows, status, error)
     are recorded in the same append.
     """
     spark = cells.sparkSession
     store.write_cells(cells)
+    saved = _only_waves(store.written_cells(), waves).join(
+        F.broadcast(waves.select("job_key", "wave")), ["job_key", "wave"], "left_semi"
+    )
+    expected, found = cells.count(), saved.count()
+    if found != expected:
+        raise RuntimeError(f"{found} of {expected} cells can be read back; nothing is recorded")
     written = (
-        _only_waves(store.cells(), waves)
-        .join(F.broadcast(waves.select("job_key", "wave")), ["job_key", "wave"], "left_semi")
-        .groupBy("job_key", "chunk_id", "wave")
+        saved.groupBy("job_key", "chunk_id", "wave")
         .agg(F.count_distinct("row_pos").alias("n_rows"))
         .select(*WAVE_KEY, "n_rows", F.lit("saved").alias("status"), F.lit(None).cast("string").alias("error"))
     )

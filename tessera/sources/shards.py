@@ -10,6 +10,8 @@ mirrors the legacy merge that warned and went on.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -50,13 +52,19 @@ class _ShardReader(DataSourceReader):
         return [_Shard(s) for s in _list_shards(self.path)]
 
     def read(self, partition):
+        if self.ignore_corrupt and not self._readable(partition.shard):
+            return
+        yield from _open(self.path, partition.shard)
+
+    def _readable(self, shard: str) -> bool:
+        """Read a shard to its end once, so that a broken one is left out whole."""
         try:
-            reader = _open(self.path, partition.shard)
-            for batch in reader:
-                yield batch
-        except Exception:
-            if not self.ignore_corrupt:
-                raise
+            for _ in _open(self.path, shard):
+                pass
+        except (OSError, ValueError) as e:
+            warnings.warn(f"left out the unreadable shard {shard}: {e}", stacklevel=2)
+            return False
+        return True
 
 
 class ArrowShardSource(DataSource):

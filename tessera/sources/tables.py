@@ -68,7 +68,8 @@ class JobTables:
 
     @cached_property
     def saved_cells(self) -> DataFrame:
-        return self.table("saved_cells")
+        """Cells of earlier runs; those in an unreadable file count as missing and are computed again."""
+        return self.spark.read.option("ignoreCorruptFiles", "true").parquet(f"{self.root}/saved_cells.parquet")
 
     @cached_property
     def raw_generations(self) -> DataFrame:

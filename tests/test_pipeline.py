@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.backends import DryRunBackend, dry_run_answer
 from tessera.functions import text as T
-from tessera.operators.jobs import JobError
+from tessera.operators.jobs import JobError, load_job
 from tessera.operators.store import Store
 from tessera.plans import translate as TR
 from tessera.plans.runs import run_all_jobs, translate_until_complete
@@ -216,3 +216,23 @@ def test_one_large_chunk_is_generated_by_many_tasks(spark, work):
     staged = spark.read.parquet(run.outcome.staging_path)
     assert staged.count() == 90
     assert staged.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_a_damaged_file_of_a_new_wave_is_never_recorded(spark, sf01, work, monkeypatch):
+    """The files are damaged by the test between writing and reading back."""
+    import glob
+
+    write = Store.write_cells
+
+    def damaged(self, cells):
+        write(self, cells)
+        path = sorted(glob.glob(f"{work}/store/cells/**/*.parquet", recursive=True))[0]
+        with open(path, "r+b") as f:
+            f.truncate(20)
+
+    monkeypatch.setattr(Store, "write_cells", damaged)
+    t = JobTables(spark, sf01)
+    store = Store(spark, f"{work}/store")
+    with pytest.raises(Exception, match="(?i)parquet|checksum|read back"):
+        TR.run_job(t, load_job(t, "77dd1a55882ecaeb"), store, DryRunBackend())
+    assert store.manifest().count() == 0

@@ -65,3 +65,14 @@ def test_pivot_of_current_cells_shuffles_by_row_after_combining(spark, sf01):
     # already combined on the map side.
     assert lines[top].startswith("Exchange hashpartitioning(job_key") and "row_pos" in lines[top]
     assert "Aggregate(key" in lines[top + 1] and "partial_first" in lines[top + 1]
+
+
+def test_source_rows_are_not_shuffled_by_split(spark, sf01):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        for name in ("pending_cells", "job_progress"):
+            p = plan(getattr(catalog, name)(spark, sf01))
+            assert "hashpartitioning(dataset" not in p, name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
