@@ -16,8 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes that is logarithmic in practice.  Each pass reduces neighbourhoods
     to their minimum before it shuffles, so a hub is never gathered.
     """
-    edges = materialize(links.where("a <> b").select("a", "b").distinct(), "edges")
-    before = None
+    edges = links.where("a <> b").select("a", "b")
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # Every larger neighbour of a node is linked to the node's smallest neighbour.
@@ -28,9 +27,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         edges = materialize(small.where("a <> b").distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        # Done when every node has one link, to a node that has none of its own.
+        ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("out")), F.struct(F.col("b").alias("node"), F.lit(0).alias("out")))).alias("end"))
+        degrees = ends.groupBy("end.node").agg(F.sum("end.out").alias("out"), F.min("end.out").alias("least"))
+        if degrees.where("out > 1 or out = 1 and least = 0").isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
-        before = now

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -30,8 +30,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the similarity threshold shares a band with probability 0.99995.
 BANDS, BAND_ROWS = 25, 5
-#: Leaders that each bucket's members are compared with, one after the other.
-LEADERS = 3
+#: Buckets of up to so many texts have all their pairs compared, larger ones go by leaders.
+SMALL_BUCKET = 8
+#: Leaders that each large bucket's members are compared with, one after the other.
+LEADERS = 4
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -180,49 +182,57 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
 
 
 def _shared(members: DataFrame) -> DataFrame:
-    """Members of the buckets that hold at least two texts."""
+    """Members of the buckets that hold at least two texts, with that number as `n`."""
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    return members.join(buckets.select("bucket"), "bucket", "left_semi")
+    return members.join(buckets, "bucket").select("bucket", "content", "n")
 
 
 def _linked(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The verified links that join the graph's components, and the components.
 
-    Comparing every pair of a bucket would be quadratic.  Instead each member
-    is compared with one leader per bucket, at first the smallest text.  Where
-    a bucket still holds several components, its members are compared with
-    another leader, drawn anew for each bucket, up to `LEADERS` times or until
-    a round finds no link.  Each round costs one comparison per member and
-    bucket at most.  Two linked texts stay apart only if neither of them ever
-    leads one of the buckets they share and no other links connect them.
+    All pairs of a small bucket are compared.  In a large one that would be
+    quadratic, so each member is compared with one leader, at first the
+    smallest text.  Where a large bucket still holds several components, its
+    members are compared with another leader, drawn anew for each bucket, up to
+    `LEADERS` times or until a round finds no link.  Each round costs one
+    comparison per member and bucket at most.  Two linked texts stay apart only
+    if they share large buckets alone, neither of them ever leads one of these,
+    and no other links connect them.
     """
-    links, component, turn = None, None, 0
-    while True:
-        order = F.xxhash64("content", "bucket", F.lit(turn)) if turn else F.lit(0)
-        placed = members if component is None else _placed(members, component)
-        own = F.col("content") if component is None else F.col("component")
-        placed = placed.select("bucket", "content", own.alias("own"))
-        heads = placed.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "content", "own")).alias("head"))
-        pairs = (
-            placed.join(heads, "bucket")
-            .where("own <> head.own")
-            .select(F.least("content", "head.content").alias("a"), F.greatest("content", "head.content").alias("b"))
-            .groupBy("a", "b").agg(F.lit(1).alias("one")).drop("one")
-        )
-        with_texts = pairs.join(texts.select(F.col("content").alias("b"), F.col("text").alias("text_b")), "b").join(
-            texts.select(F.col("content").alias("a"), F.col("text").alias("text_a")), "a"
-        )
-        found = materialize(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a binary, b binary"), "links")
-        links = found if links is None else links.unionByName(found)
-        if component is not None and found.isEmpty():
-            return links, component
-        component = connected_components(links).withColumnRenamed("node", "content")
-        if turn + 1 == LEADERS:
-            return links, component
+    small = members.where(F.col("n") <= SMALL_BUCKET).select("bucket", "content")
+    pairs = small.join(small.withColumnRenamed("content", "other"), "bucket").where("content < other").select(F.col("content").alias("a"), F.col("other").alias("b"))
+    members = members.where(F.col("n") > SMALL_BUCKET).select("bucket", "content")
+    links = _verified(pairs.unionByName(_with_leaders(members.withColumn("own", F.col("content")), F.lit(0))), texts)
+    component = connected_components(links).withColumnRenamed("node", "content")
+    for turn in range(1, LEADERS):
         placed = _placed(members, component)
         split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        members = materialize(members.join(split.select("bucket"), "bucket", "left_semi"), "open-members")
-        turn += 1
+        placed = materialize(placed.join(split.select("bucket"), "bucket", "left_semi"), "open-members")
+        found = _verified(_with_leaders(placed.withColumnRenamed("component", "own"), F.xxhash64("content", "bucket", F.lit(turn))), texts)
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        known = component.select(F.col("content").alias("a"), F.col("component").alias("b"))
+        component = connected_components(known.unionByName(found)).withColumnRenamed("node", "content")
+        members = placed.select("bucket", "content")
+    return links, component
+
+
+def _with_leaders(placed: DataFrame, order: Column) -> DataFrame:
+    """Each member with its bucket's leader, the first in `order`, unless both are in one component (`own`)."""
+    heads = placed.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "content", "own")).alias("head"))
+    return placed.join(heads, "bucket").where("own <> head.own").select(
+        F.least("content", "head.content").alias("a"), F.greatest("content", "head.content").alias("b")
+    )
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts are similar enough, each once."""
+    pairs = pairs.groupBy("a", "b").agg(F.lit(1).alias("one")).drop("one")
+    with_texts = pairs.join(texts.select(F.col("content").alias("b"), F.col("text").alias("text_b")), "b").join(
+        texts.select(F.col("content").alias("a"), F.col("text").alias("text_a")), "a"
+    )
+    return materialize(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a binary, b binary"), "links")
 
 
 def _placed(members: DataFrame, component: DataFrame) -> DataFrame:
