@@ -218,6 +218,10 @@ def merge_stores(spark, root, job_a=EXAMPLE_JOB, job_b=EXAMPLE_OTHER_JOB) -> Dat
         m = TR.merged_result(t.source_rows, job, _state(t, key), order=False)
         parts.append(m.select(F.lit(key).alias("job_key"), "row_pos", "chunk_id", *[F.col(f"`{n}`") for n in job.output_names()]))
     a, b = parts
+    names = {n.lower(): n for n in a.columns}
+    for n in b.columns:
+        if names.get(n.lower(), n) != n:
+            raise J.JobError(f"columns {names[n.lower()]!r} and {n!r} differ only in case; rename one job's target language")
     types_a = {f.name.lower(): f.dataType for f in a.schema.fields}
     for f in b.schema.fields:
         if f.name.lower() in types_a and types_a[f.name.lower()] != f.dataType:
@@ -525,16 +529,20 @@ def publish_finished_chunks(spark, root, job_key=EXAMPLE_JOB, publish_root=None)
 
 
 def upsert_published(spark, root, job_key=EXAMPLE_JOB, cutoff_wave=20) -> DataFrame:
-    """Publish from waves below the cutoff, then upsert every wave by row_pos."""
+    """Publish from waves below the cutoff, then upsert every wave by row_pos.
+
+    Each state of the published table is a version folder; the last is returned.
+    """
     t = _tables(spark, root)
     job = _job(t, job_key)
     early = S.StoreState(t.job_specs, t.chunk_log.where(F.col("wave") < cutoff_wave), t.saved_cells.where(F.col("wave") < cutoff_wave), job_key)
     published = P.publish_translation(t.source_rows, job.__class__(**{**job.__dict__, "publish_to": None}), early, allow_partial=True, with_wave=True)
     path = scratch_path(spark, "published")
-    published.write.parquet(path)
-    current = spark.read.parquet(path)
+    published.write.parquet(f"{path}/version=0")
+    current = SJ.published_table(spark, path)
     updates = TR.merged_result(t.source_rows, job, _state(t, job_key), order=False, with_chunk=False, with_wave=True)
-    return P.upsert_by_key(current, updates).orderBy("row_pos")
+    P.upsert_by_key(current, updates).write.parquet(f"{path}/version=1")
+    return SJ.published_table(spark, path).orderBy("row_pos")
 
 
 def run_all_jobs(spark, root, backend: Backend | None = None, store_root=None) -> DataFrame:

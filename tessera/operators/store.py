@@ -51,6 +51,8 @@ MANIFEST_SCHEMA = StructType(
         StructField("written_at", TimestampNTZType()),
     ]
 )
+# Manifest rows also say which description of the job they belong to.
+OWN_MANIFEST_SCHEMA = StructType([*MANIFEST_SCHEMA.fields, StructField("job_hash", StringType())])
 CELL_COLUMNS = [f.name for f in CELL_SCHEMA.fields]
 MANIFEST_COLUMNS = [f.name for f in MANIFEST_SCHEMA.fields]
 WAVE_KEY = ["job_key", "chunk_id", "wave"]
@@ -104,8 +106,16 @@ class Store:
         """Cells written under this root; an unreadable file fails the read."""
         return self._read(self.cells_path, CELL_SCHEMA, skip_corrupt=False).select(*CELL_COLUMNS)
 
-    def manifest(self) -> DataFrame:
-        own = self._read(self.manifest_path, MANIFEST_SCHEMA).select(*MANIFEST_COLUMNS)
+    def manifest(self, hashes: DataFrame | None = None) -> DataFrame:
+        """All manifest rows, or, given (job_key, job_hash), only those of these descriptions.
+
+        Rows that name no description, such as those of the base table, belong to any.
+        """
+        own = self._read(self.manifest_path, OWN_MANIFEST_SCHEMA)
+        if hashes is not None:
+            own = own.join(hashes.withColumnRenamed("job_hash", "_current"), "job_key", "left")
+            own = own.where("job_hash is null or job_hash = _current")
+        own = own.select(*MANIFEST_COLUMNS)
         if self.base_manifest is not None:
             own = self.base_manifest.select(*MANIFEST_COLUMNS).unionByName(own)
         return own
@@ -123,7 +133,9 @@ class Store:
         """Append manifest rows.  No coalesce: that would pull the aggregation
         feeding the rows into one task; adaptive execution already merges
         small post-shuffle partitions, so a small append stays one file."""
-        rows.select(*MANIFEST_COLUMNS).write.mode("append").parquet(self.manifest_path)
+        if "job_hash" not in rows.columns:
+            rows = rows.withColumn("job_hash", F.lit(None).cast("string"))
+        rows.select(*MANIFEST_COLUMNS, "job_hash").write.mode("append").parquet(self.manifest_path)
 
     def next_wave(self, job_key: str) -> int:
         """1 + the highest wave the job has used anywhere in the store."""

@@ -58,10 +58,14 @@ JOB_FIELDS = StructType(
         StructField("max_length", LongType()),
         StructField("batch_size", LongType()),
         StructField("compat", BooleanType()),
+        StructField("model_id", StringType()),
+        StructField("quantization", StringType()),
         StructField("body", StringType()),
     ]
 )
 JOB_COLUMNS = [f.name for f in JOB_FIELDS.fields]
+# Fields that may change without changing any saved cell.
+_FREE_FIELDS = ("job_key", "start_chunk", "batch_size")
 
 
 def job_frame(spark: SparkSession, job: JobSpec, body: str) -> DataFrame:
@@ -79,11 +83,22 @@ def job_frame(spark: SparkSession, job: JobSpec, body: str) -> DataFrame:
         int(job.max_length),
         int(job.batch_size),
         bool(job.compat),
+        job.model_id,
+        job.quantization,
         body,
     )
     return spark.createDataFrame([row], JOB_FIELDS)
 
 
+def job_hashes(jobs: DataFrame) -> DataFrame:
+    """(job_key, job_hash): a hash of everything in a job's description that its output depends on.
+
+    It is recorded with each wave, so a changed job computes its chunks anew.
+    """
+    fields = F.struct(*[c for c in JOB_COLUMNS if c not in _FREE_FIELDS])
+    return jobs.select("job_key", F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}), 256).alias("job_hash"))
+
+
 # ---- Cell rules -----------------------------------------------------------------
 
 
@@ -124,13 +139,16 @@ def _inference_partitions(df: DataFrame) -> int:
 # ---- Wide translation of one job, without a store ------------------------------
 
 
-def translate_columns(rows: DataFrame, job: JobSpec, template, backend: Backend, tokenizer: Tokenizer | None = None) -> DataFrame:
+def translate_columns(
+    rows: DataFrame, job: JobSpec, template, backend: Backend, tokenizer: Tokenizer | None = None, messages: bool = False
+) -> DataFrame:
     """Append `<column>_<trg_language>` for every job column, plus `error`.
 
     `template` is a placeholder string, a function of Columns or a plain
     Python function of (cell, src, trg) (see `functions.text.render_with`).
     One inference stage serves every column; rows keep all their columns.
-    `error` names the first column whose cell failed, whose output is null.
+    `error` names the first column whose cell failed, whose output is null;
+    with `messages` it holds each failed column with its message instead.
     """
     compat = F.lit(bool(job.compat))
 
@@ -153,6 +171,9 @@ def translate_columns(rows: DataFrame, job: JobSpec, template, backend: Backend,
     for i, c in reversed(list(enumerate(job.columns))):
         err = F.coalesce(F.col(f"_pre_{i}"), F.col(f"_err_{i}"))
         first_error = F.when(err.isNotNull(), F.lit(c)).otherwise(first_error)
+    if messages and job.columns:
+        errors = [F.concat(F.lit(f"{c}: "), F.coalesce(F.col(f"_pre_{i}"), F.col(f"_err_{i}"))) for i, c in enumerate(job.columns)]
+        first_error = F.nullif(F.concat_ws("; ", *errors), F.lit(""))
     outputs = []
     for i, c in enumerate(job.columns):
         # The prompt was sent; it is the needle of the echo cut.
@@ -176,6 +197,20 @@ def _job_settings(jobs: DataFrame) -> DataFrame:
     )
 
 
+def reusable_chunks(jobs: DataFrame, source_rows: DataFrame, state: StoreState) -> DataFrame:
+    """Done chunks (job_key, chunk_id) that hold every row of the split.
+
+    A chunk that was saved before its split grew is left out, so that it is computed again.
+    """
+    saved = state.wave_stats().where("complete").groupBy("job_key", "chunk_id").agg(F.max_by("n_rows", "wave").alias("saved"))
+    rows = source_rows.select("dataset", "config", "split", "row_pos").join(
+        jobs.select("job_key", "dataset", "config", "split", "chunk_size"), ["dataset", "config", "split"]
+    )
+    rows = rows.select("job_key", chunk_of("row_pos", F.col("chunk_size")).alias("chunk_id"), "row_pos").distinct()
+    now = rows.groupBy("job_key", "chunk_id").agg(F.count("*").alias("now"))
+    return saved.join(now, ["job_key", "chunk_id"]).where("saved >= now").select("job_key", "chunk_id")
+
+
 def job_cells(jobs: DataFrame, source_rows: DataFrame, done: DataFrame) -> DataFrame:
     """Pending cells of every job with their prompt request and settings."""
     cols = text_columns(source_rows)
@@ -263,8 +298,9 @@ def run_jobs(
     `job_key`, every store scan is limited to that job's files and rows.
     """
     specs = job_specs if job_specs is not None else jobs.select("job_key", "columns")
-    state = StoreState(specs, store.manifest(), store.cells(), job_key)
-    done = state.done_chunks()
+    hashes = job_hashes(jobs)
+    state = StoreState(specs, store.manifest(hashes), store.cells(), job_key)
+    done = reusable_chunks(jobs, source_rows, state)
     cells = job_cells(jobs, source_rows, done)
     # Spread by cell, not by chunk: one job with a huge chunk (or most rows in
     # one chunk) must not put the model calls of that chunk in one task.
@@ -327,7 +363,7 @@ def run_jobs(
     failed = per_chunk.where(F.col("_first_error").isNotNull()).select(
         "job_key", "chunk_id", "wave", "n_rows", F.lit("failed").alias("status"), F.col("_first_error.msg").alias("error")
     )
-    chunk_rows = save_wave(store, saved, wave_df, failed)
+    chunk_rows = save_wave(store, saved, wave_df, failed, hashes)
     calls = staged.groupBy("job_key").agg(F.sum(F.col("_called").cast("long")).alias("cells_generated"))
     return RunOutcome(staging_path, wave_df, chunk_rows, calls)
 
@@ -345,7 +381,9 @@ def _only_waves(cells: DataFrame, waves: DataFrame) -> DataFrame:
     return cells.where(cond)
 
 
-def save_wave(store: Store, cells: DataFrame, waves: DataFrame, failed: DataFrame | None = None) -> DataFrame:
+def save_wave(
+    store: Store, cells: DataFrame, waves: DataFrame, failed: DataFrame | None = None, hashes: DataFrame | None = None
+) -> DataFrame:
     """Write finished chunks' cells, then their manifest rows; return the rows appended.
 
     `waves` lists the (job_key, wave) pairs being written.  Row counts in the
@@ -353,7 +391,7 @@ def save_wave(store: Store, cells: DataFrame, waves: DataFrame, failed: DataFram
     file that cannot be read, or a difference in the number of cells, fails
     the run before anything is recorded, so the chunks stay pending.
     Failed chunk attempts (job_key, chunk_id, wave, n_rows, status, error)
-    are recorded in the same append.
+    are recorded in the same append, with the job's hash if `hashes` has it.
     """
     spark = cells.sparkSession
     store.write_cells(cells)
@@ -372,7 +410,7 @@ def save_wave(store: Store, cells: DataFrame, waves: DataFrame, failed: DataFram
     path = f"{store.root}/staging/manifest-{uuid.uuid4().hex}"
     rows.withColumn("written_at", F.localtimestamp()).write.parquet(path)
     rows = spark.read.parquet(path)
-    store.append_manifest(rows)
+    store.append_manifest(rows if hashes is None else rows.join(hashes, "job_key", "left"))
     return rows.drop("written_at")
 
 
@@ -380,11 +418,17 @@ def save_wave(store: Store, cells: DataFrame, waves: DataFrame, failed: DataFram
 
 
 def merged_result(source_rows: DataFrame, job: JobSpec, state: StoreState, order: bool = True, with_chunk: bool = True, with_wave: bool = False) -> DataFrame:
-    """The job's split rows of done chunks with their current-wave outputs."""
+    """The job's split rows of done chunks with their current-wave outputs.
+
+    A job that lists no column has nothing to wait for: its rows from the start chunk on are copied.
+    """
     rows = split_rows(source_rows, job)
     extra = ("wave",) if with_wave else ()
     wide = widen_cells(state.current_cells(), list(job.columns), job.trg_language, extra=extra).drop("job_key", "chunk_id")
-    out = rows.join(wide, "row_pos")
+    if job.columns:
+        out = rows.join(wide, "row_pos")
+    else:
+        out = rows.where(chunk_of("row_pos", job.chunk_size) >= job.start_chunk).withColumn("wave", F.lit(None).cast("long"))
     cols = [F.col(f"`{c}`") for c in rows.columns]
     if with_chunk:
         cols.append(chunk_of("row_pos", job.chunk_size).alias("chunk_id"))
@@ -422,8 +466,8 @@ class JobRun:
 
 
 def job_state(tables: JobTables, store: Store, job: JobSpec) -> StoreState:
-    specs = tables.job_specs.where(F.col("job_key") == job.job_key)
-    return StoreState(specs, store.manifest(), store.cells(), job.job_key)
+    described = job_frame(tables.spark, job, template_body(tables, job.template_id))
+    return StoreState(described, store.manifest(job_hashes(described)), store.cells(), job.job_key)
 
 
 def run_job(
@@ -454,9 +498,7 @@ def run_job(
             raise JobError("a backend is needed to compute chunks")
         jobs = job_frame(spark, job, body)
         outcome = run_jobs(
-            spark, jobs, split_rows(source, job), store, backend, tokenizer,
-            job_specs=tables.job_specs.where(F.col("job_key") == job.job_key),
-            job_key=job.job_key,
+            spark, jobs, split_rows(source, job), store, backend, tokenizer, job_key=job.job_key
         )
     state = job_state(tables, store, job)
     return JobRun(job, merged_result(source, job, state), chunk_report(source, job, state), outcome)

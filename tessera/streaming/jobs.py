@@ -12,7 +12,7 @@ ids and waves, not event time, and no row may be dropped for arriving late.
   (job, chunk) with `applyInPandasWithState`; every micro-batch writes the
   keys it changed, and the current table is the latest row per key.
 * `translate_appends_stream`: rows appended to a split are translated by
-  micro-batch; a batch whose output is already committed is skipped, so a
+  micro-batch; a batch whose output is completely written is skipped, so a
   restart never sends a cell to the model twice.
 * `upsert_published_stream`: manifest rows and cells land in tables of their
   own; after each micro-batch the chunks it touched are re-judged against
@@ -50,11 +50,11 @@ def table_stream(spark: SparkSession, path: str, schema, max_files: int | None =
 
 
 def named_table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A table kept as `<name>*.parquet` files directly in `folder`, as a stream."""
+    """A table kept in `folder` as `<name>*.parquet`, files or folders of part files, as a stream."""
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return r.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _run_to_end(query) -> None:
@@ -153,38 +153,36 @@ def current_status(spark: SparkSession, sink: str) -> DataFrame:
 # ---- Translating appended rows --------------------------------------------------------
 
 
-def _committed(spark: SparkSession, commits: str, batch_id: int) -> bool:
-    try:
-        return not spark.read.parquet(commits).where(F.col("batch_id") == batch_id).isEmpty()
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return False
-        raise
+def _written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to `path` has finished, by the marker that it leaves last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
 def run_translate_appends(stream: DataFrame, tables: JobTables, job: J.JobSpec, backend: Backend, sink: str, checkpoint: str) -> None:
-    """Translate each micro-batch of appended split rows once."""
+    """Translate each micro-batch of appended split rows once, keeping the errors of failed cells."""
     J.check_job(tables, job)
     body = J.template_body(tables, job.template_id)
-    commits = f"{sink}/_commits"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _committed(spark, commits, batch_id):
+        path = f"{sink}/data/batch_id={batch_id}"
+        if _written(spark, path):
             return
         rows = J.split_rows(batch, job).where(F.col("row_pos") >= F.lit(job.start_chunk * job.chunk_size))
-        out = TR.translate_columns(rows, job, body, backend).drop("error")
+        out = TR.translate_columns(rows, job, body, backend, messages=True)
         out = out.withColumn("chunk_id", J.chunk_of("row_pos", job.chunk_size))
-        out.write.mode("overwrite").parquet(f"{sink}/data/batch_id={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(commits)
+        out.write.mode("overwrite").parquet(path)
 
     q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run_to_end(q)
 
 
 def translated_appends(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
-    commits = spark.read.parquet(f"{sink}/_commits")
-    return spark.read.parquet(f"{sink}/data").join(commits, "batch_id", "left_semi").select(*columns)
+    """The translated rows so far, without the chunks in which a cell failed."""
+    rows = spark.read.parquet(f"{sink}/data")
+    failed = rows.where("error is not null").select("chunk_id").distinct()
+    return rows.join(failed, "chunk_id", "left_anti").select(*columns)
 
 
 # ---- Upserting a published table as chunks complete ------------------------------------

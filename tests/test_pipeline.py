@@ -236,3 +236,35 @@ def test_a_damaged_file_of_a_new_wave_is_never_recorded(spark, sf01, work, monke
     with pytest.raises(Exception, match="(?i)parquet|checksum|read back"):
         TR.run_job(t, load_job(t, "77dd1a55882ecaeb"), store, DryRunBackend())
     assert store.manifest().count() == 0
+
+
+def test_a_changed_job_is_computed_anew(spark, work):
+    t = make_tables(spark, f"{work}/tables")
+    job = TR.JobSpec.from_row(t.job_specs.first())
+    store = Store(spark, f"{work}/store")
+    TR.run_job(t, job, store, DryRunBackend())
+    french = job.__class__(**{**job.__dict__, "trg_language": "French"})
+    run = TR.run_job(t, french, store, DryRunBackend())
+    assert run.outcome.calls.first().cells_generated == 90
+    assert run.result.where("row_pos = 3").first()["problem_French"] == expected_output("question 3", trg="French")
+    again = TR.run_job(t, french.with_start(1), store, DryRunBackend())
+    assert again.outcome.staging_path is None and again.result.count() == 45
+
+
+def test_a_chunk_that_has_grown_is_computed_again(spark, work):
+    t = make_tables(spark, f"{work}/tables")
+    job = TR.JobSpec.from_row(t.job_specs.first())
+    store = Store(spark, f"{work}/store")
+    TR.run_job(t, job, store, DryRunBackend())
+    grown = make_tables(spark, f"{work}/grown", n=50)
+    run = TR.run_job(grown, job, store, DryRunBackend())
+    assert run.outcome.calls.first().cells_generated == 20
+    assert [r.row_pos for r in run.result.collect()] == list(range(50))
+
+
+def test_a_job_with_no_column_copies_its_split(spark, work):
+    t = make_tables(spark, f"{work}/tables")
+    job = TR.JobSpec.from_row(t.job_specs.first())
+    none = job.__class__(**{**job.__dict__, "columns": (), "start_chunk": 1})
+    run = TR.run_job(t, none, Store(spark, f"{work}/store"), DryRunBackend())
+    assert [r.row_pos for r in run.result.collect()] == list(range(20, 45))

@@ -63,3 +63,16 @@ def test_arrow_stream_shards(spark, work):
         f.write(b"made-up corrupt shard for the test")
     df = read_saved_shards(spark, folder, ignore_corrupt=True)
     assert sorted(r.id for r in df.collect()) == [i * 10 + k for i in range(3) for k in range(4)]
+
+
+def test_any_split_name_survives(spark, work):
+    names = ["a+b", "100%", "x:y", "a b", "%2B", "split=1"]
+    df = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "split string, row_pos long")
+    back = D.snapshot_dataset(df, work, "names")
+    assert {r.row_pos: r.split for r in back.collect()} == dict(enumerate(names))
+
+
+def test_a_narrower_type_than_declared_fails(spark, work):
+    spark.createDataFrame([("train", 1)], "split string, row_pos int").write.partitionBy("split").parquet(f"{work}/x/default")
+    with pytest.raises(D.DatasetError, match="row_pos"):
+        D.read_dataset(spark, work, "x", spark.createDataFrame([], "row_pos long").schema)

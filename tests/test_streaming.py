@@ -100,3 +100,21 @@ def test_upsert_published_stream_in_pieces(spark, sf01, work):
     got = SJ.published_table(spark, f"{work}/published")
     expected = catalog.upsert_published(spark, sf01, cutoff_wave=0)
     assert rows(got.select(*expected.columns)) == rows(expected)
+
+
+def test_a_failing_cell_keeps_its_error_and_drops_its_chunk(spark, sf01, work):
+    from tessera.backends import DryRunBackend
+
+    t = JobTables(spark, sf01)
+    job = catalog._job(t, catalog.EXAMPLE_JOB)
+    # A folder of part files is read like a single file.
+    deliver(spark, t.source_rows, f"{work}/source_rows.parquet", 3)
+    text = t.source_rows.where(f"dataset = '{job.dataset}' and split = '{job.split}' and row_pos = 45").first()["problem"]
+    backend = DryRunBackend(fail_on=[text])
+    stream = SJ.named_table_stream(spark, work, "source_rows", t.source_rows.schema, max_files=1)
+    SJ.run_translate_appends(stream, t, job, backend, f"{work}/sink", f"{work}/ckpt")
+    errors = [r.error for r in spark.read.parquet(f"{work}/sink/data").where("row_pos = 45").collect()]
+    assert errors and all(e.startswith("problem: ") for e in errors)
+    cols = [*t.source_rows.columns, "chunk_id", *job.output_names()]
+    fresh = catalog.translate_split(spark, sf01, backend=backend, store_root=f"{work}/store")
+    assert rows(SJ.translated_appends(spark, f"{work}/sink", cols)) == rows(fresh)
