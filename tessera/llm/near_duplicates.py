@@ -30,10 +30,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the similarity threshold shares a band with probability 0.99995.
 BANDS, BAND_ROWS = 25, 5
-#: Buckets of up to so many texts have all their pairs compared, larger ones go by leaders.
+#: Buckets of up to so many texts have all their pairs compared at once.
 SMALL_BUCKET = 8
-#: Leaders that each large bucket's members are compared with, one after the other.
-LEADERS = 4
+#: Size of the blocks in which the rest of a larger bucket is compared.
+BLOCK_ROWS, BLOCK_BYTES, BLOCK_CELLS = 512, 8 << 20, 4096
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -190,42 +190,126 @@ def _shared(members: DataFrame) -> DataFrame:
 def _linked(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The verified links that join the graph's components, and the components.
 
-    All pairs of a small bucket are compared.  In a large one that would be
-    quadratic, so each member is compared with one leader, at first the
-    smallest text.  Where a large bucket still holds several components, its
-    members are compared with another leader, drawn anew for each bucket, up to
-    `LEADERS` times or until a round finds no link.  Each round costs one
-    comparison per member and bucket at most.  Two linked texts stay apart only
-    if they share large buckets alone, neither of them ever leads one of these,
-    and no other links connect them.
+    All pairs of a small bucket are compared.  In a large one, each member is
+    first compared with the most central text alone, the one that shares the
+    most of its buckets' members; this joins most families of near copies at
+    the cost of one comparison per member.  Members left outside the bucket's
+    main component get a central text of their own.  Those still outside are
+    compared with the whole bucket, in blocks, so no link is left out.
     """
     small = members.where(F.col("n") <= SMALL_BUCKET).select("bucket", "content")
     pairs = small.join(small.withColumnRenamed("content", "other"), "bucket").where("content < other").select(F.col("content").alias("a"), F.col("other").alias("b"))
-    members = members.where(F.col("n") > SMALL_BUCKET).select("bucket", "content")
-    links = _verified(pairs.unionByName(_with_leaders(members.withColumn("own", F.col("content")), F.lit(0))), texts)
+    large = members.where(F.col("n") > SMALL_BUCKET)
+    central = large.groupBy("content").agg(F.sum("n").alias("central"))
+    large = materialize(large.join(central, "content").select("bucket", "content", "central"), "large-buckets")
+    links = _verified(pairs.unionByName(_with_center(large)), texts)
     component = connected_components(links).withColumnRenamed("node", "content")
-    for turn in range(1, LEADERS):
-        placed = _placed(members, component)
-        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        placed = materialize(placed.join(split.select("bucket"), "bucket", "left_semi"), "open-members")
-        found = _verified(_with_leaders(placed.withColumnRenamed("component", "own"), F.xxhash64("content", "bucket", F.lit(turn))), texts)
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        known = component.select(F.col("content").alias("a"), F.col("component").alias("b"))
-        component = connected_components(known.unionByName(found)).withColumnRenamed("node", "content")
-        members = placed.select("bucket", "content")
+    for compare in (lambda split: _verified(_with_center(split.where("outside")), texts), lambda split: _linked_in_blocks(split, texts)):
+        found = compare(materialize(_split_buckets(large, component), "split-buckets"))
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            known = component.select(F.col("content").alias("a"), F.col("component").alias("b"))
+            component = connected_components(known.unionByName(found)).withColumnRenamed("node", "content")
     return links, component
 
 
-def _with_leaders(placed: DataFrame, order: Column) -> DataFrame:
-    """Each member with its bucket's leader, the first in `order`, unless both are in one component (`own`)."""
-    heads = placed.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "content", "own")).alias("head"))
-    return placed.join(heads, "bucket").where("own <> head.own").select(
+def _with_center(members: DataFrame) -> DataFrame:
+    """Each member paired with its bucket's most central text."""
+    heads = members.groupBy("bucket").agg(F.min(F.struct(-F.col("central"), "content")).alias("head"))
+    return members.join(heads, "bucket").where("content <> head.content").select(
         F.least("content", "head.content").alias("a"), F.greatest("content", "head.content").alias("b")
     )
 
 
+def _split_buckets(members: DataFrame, component: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, and whether they are `outside` the largest."""
+    placed = members.join(component, "content", "left").withColumn("component", F.coalesce("component", "content"))
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    return placed.join(main, "bucket").select("bucket", "content", "central", "component", (F.col("component") != F.col("main.component")).alias("outside"))
+
+
+def _linked_in_blocks(split: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the members outside a bucket's main component and all its members.
+
+    Both sides are cut into blocks of bounded rows and bytes, and a task takes
+    one block of each.  It returns as many links as join the block's
+    components, not every pair.
+    """
+    sized = split.join(texts.select("content", F.octet_length("text").alias("bytes")), "content")
+
+    def blocks(which: Column) -> Column:
+        rows, size = F.count(F.when(which, 1)), F.sum(F.when(which, F.col("bytes")).otherwise(0))
+        return F.ceil(F.greatest(rows / BLOCK_ROWS, size / BLOCK_BYTES, F.lit(1))).cast("int")
+
+    counts = sized.groupBy("bucket").agg(blocks(F.col("outside")).alias("n_outside"), blocks(F.lit(True)).alias("n_all"))
+    dealt = split.join(counts, "bucket")
+    own = F.xxhash64("content", "bucket")
+    left = dealt.where("outside").withColumn("i", F.pmod(own, "n_outside").cast("int")).withColumn("j", F.explode(F.expr("sequence(0, n_all - 1)")))
+    right = dealt.withColumn("j", F.pmod(own, "n_all").cast("int")).withColumn("i", F.explode(F.expr("sequence(0, n_outside - 1)")))
+    both = left.withColumn("left", F.lit(True)).unionByName(right.withColumn("left", F.lit(False)))
+    both = both.select("bucket", "i", "j", "left", "content", "component").join(texts, "content")
+    found = both.groupBy("bucket", "i", "j").applyInArrow(_block_links, "a binary, b binary")
+    return materialize(found.distinct(), "block-links")
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """Links that join the components of a block's left rows with those of the others."""
+    block = block.combine_chunks()
+    left = np.asarray(block.column("left"))
+    order = np.concatenate([np.flatnonzero(left), np.flatnonzero(~left)])
+    n = int(left.sum())
+    content = block.column("content").take(order)
+    part = np.unique(np.array(block.column("component").take(order).to_pylist(), object), return_inverse=True)[1]
+    close = similarities(block.column("text").take(order).combine_chunks(), n) >= SIMILARITY
+    a, b = joining_links(close & (part[:n, None] != part[None, n:]))
+    ids = np.array(content.to_pylist(), object)
+    pairs = [(min(x, y), max(x, y)) for x, y in zip(ids[a], ids[n + b], strict=True)]
+    return pa.table({"a": pa.array([x for x, _ in pairs], pa.binary()), "b": pa.array([y for _, y in pairs], pa.binary())})
+
+
+def similarities(text: pa.Array, n: int) -> np.ndarray:
+    """Weighted Jaccard similarity of each of the first `n` texts with each of the others."""
+    data, bounds = utf8(text)
+    cells, rows = weighted(*shingles(*word_hashes(data, bounds)))
+    size = np.bincount(rows, minlength=len(text))
+    _, ids, copies = np.unique(cells, return_inverse=True, return_counts=True)
+    shared = copies[ids] > 1
+    columns = np.cumsum(copies > 1) - 1
+    ids, rows = columns[ids[shared]], rows[shared]
+    order = np.argsort(ids, kind="stable")
+    ids, rows = ids[order], rows[order]
+    both = np.zeros((n, len(text) - n), np.float64)
+    for start in range(0, int(ids[-1]) + 1 if len(ids) else 0, BLOCK_CELLS):
+        low, high = np.searchsorted(ids, [start, start + BLOCK_CELLS])
+        held = np.zeros((len(text), BLOCK_CELLS), np.float32)
+        held[rows[low:high], ids[low:high] - start] = 1
+        both += held[:n] @ held[n:].T
+    return both / np.maximum(size[:n, None] + size[None, n:] - both, 1)
+
+
+def joining_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of a spanning forest of the links in a boolean matrix."""
+    free_rows, free_columns = linked.any(axis=1), linked.any(axis=0)
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    while free_rows.any():
+        queue = [int(np.argmax(free_rows))]
+        free_rows[queue[0]] = False
+        while queue:
+            row = queue.pop()
+            columns = np.flatnonzero(linked[row] & free_columns)
+            if not len(columns):
+                continue
+            free_columns[columns] = False
+            reached = linked[:, columns] & free_rows[:, None]
+            rows = np.flatnonzero(reached.any(axis=1))
+            free_rows[rows] = False
+            a += [np.full(len(columns), row), rows]
+            b += [columns, columns[reached[rows].argmax(axis=1)]]
+            queue += rows.tolist()
+    return np.concatenate(a), np.concatenate(b)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose texts are similar enough, each once."""
     pairs = pairs.groupBy("a", "b").agg(F.lit(1).alias("one")).drop("one")
@@ -235,11 +319,6 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a binary, b binary"), "links")
 
 
-def _placed(members: DataFrame, component: DataFrame) -> DataFrame:
-    """Members with their component, which is the text itself where it has no link."""
-    return members.join(component, "content", "left").withColumn("component", F.coalesce("component", "content"))
-
-
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates: of each class, the one with the smallest doc_id stays.
 

@@ -8,13 +8,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm.benchmark_leaks import benchmark_leaks, passage_distance, without_leaks
 from tessera.llm.components import connected_components
 from tessera.llm.language import add_language, keep_identified, train
 from tessera.llm.language_model import PieceModel, score_documents
-from tessera.llm.near_duplicates import keep_one_per_class, near_duplicate_classes, similarity
+from tessera.llm.near_duplicates import joining_links, keep_one_per_class, near_duplicate_classes, similarities, similarity
 from tessera.llm.personal_data import find_personal_data, strict_spans
 from tessera.llm.repeated_lines import drop_repeated_lines
 from tessera.llm.source_mix import mix_sources
@@ -26,6 +27,20 @@ def words(rng, n):
     return [rng.choice("stone river cloud amber walk quiet seven lamp often green under paper".split()) + str(rng.randrange(40)) for _ in range(n)]
 
 
+def classes_by_all_pairs(rows):
+    parent = {r[0]: r[0] for r in rows}
+
+    def find(x):
+        return x if parent[x] == x else find(parent[x])
+
+    for i, a in enumerate(rows):
+        for b in rows[:i]:
+            if similarity(a[1] or "", b[1] or "") >= 0.8:
+                low, high = sorted((find(a[0]), find(b[0])))
+                parent[high] = low
+    return {d: find(d) for d in parent}
+
+
 def test_near_duplicate_classes_match_all_pairs(docs):
     rng = random.Random(4)
     rows = []
@@ -38,17 +53,51 @@ def test_near_duplicate_classes_match_all_pairs(docs):
             rows.append((group * 10 + copy, " ".join(text), "en", "s"))
     rows += [(700, rows[0][1], "en", "s"), (701, "only three words", "en", "s"), (702, "only three words", "en", "s"), *ODD]
     got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs(rows)).collect()}
-    parent = {r[0]: r[0] for r in rows}
-    find = lambda x: x if parent[x] == x else find(parent[x])
-    for i, a in enumerate(rows):
-        for b in rows[:i]:
-            if similarity(a[1] or "", b[1] or "") >= 0.8:
-                low, high = sorted((find(a[0]), find(b[0])))
-                parent[high] = low
-    assert got == {d: find(d) for d in parent}
+    expected = classes_by_all_pairs(rows)
+    assert got == expected
     kept = keep_one_per_class(docs(rows))
     assert kept.columns[-1] == "rank"
-    assert {r.doc_id for r in kept.collect()} == {find(d) for d in parent}
+    assert {r.doc_id for r in kept.collect()} == set(expected.values())
+
+
+def test_a_family_around_the_threshold_keeps_every_link(docs, monkeypatch):
+    monkeypatch.setattr("tessera.llm.near_duplicates.BLOCK_ROWS", 20)
+    rng = random.Random(7)
+    base = words(rng, 120)
+    rows = []
+    for copy in range(90):
+        text = list(base)
+        for at in rng.sample(range(2, 120, 5), 3):  # linked if two of three edits are the same
+            text[at] = "changed"
+        rows.append((copy, " ".join(text), "en", "s"))
+    expected = classes_by_all_pairs(rows)
+    assert 5 < len(set(expected.values())) < 85
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs(rows)).collect()} == expected
+
+
+def test_similarities_in_a_block_equal_those_of_pairs():
+    rng = random.Random(1)
+    texts = ["", "a b", *(" ".join(rng.choice("abc") for _ in range(n)) for n in (4, 30, 60, 61))]
+    got = similarities(pa.array(texts), 3)
+    assert got == pytest.approx(np.array([[similarity(a, b) for b in texts[3:]] for a in texts[:3]]))
+
+
+def test_joining_links_join_what_all_links_join():
+    rng = np.random.default_rng(2)
+    for share in (0, 0.02, 0.1, 1):
+        linked = rng.random((30, 40)) < share
+        a, b = joining_links(linked)
+        assert linked[a, b].all()
+
+        def groups(rows, columns):
+            part = np.arange(70)
+            for _ in range(70):
+                for x, y in zip(rows, columns + 30, strict=True):
+                    part[[x, y]] = min(part[x], part[y])
+            return part.tolist()
+
+        assert groups(a, b) == groups(*np.nonzero(linked))
+        assert len(a) == sum(i != p for i, p in enumerate(groups(a, b)))
 
 
 def test_similarity_counts_repeated_shingles():
