@@ -18,6 +18,7 @@ from tessera.backends import Backend, CausalLMBackend, DryRunBackend, dry_run_an
 from tessera.functions import text as T
 from tessera.operators import audit, chunks, inference, jobs as J, profile, progress, rawlog, store as S
 from tessera.operators.tokens import CodePointTokenizer, Tokenizer, decode_column, token_budget as _token_budget, tokenize_column
+from tessera.plans import compact as C
 from tessera.plans import publish as P
 from tessera.plans import runs as R
 from tessera.plans import translate as TR
@@ -229,6 +230,19 @@ def merge_stores(spark, root, job_a=EXAMPLE_JOB, job_b=EXAMPLE_OTHER_JOB) -> Dat
     return a.unionByName(b, allowMissingColumns=True)
 
 
+def compact_store(spark, root, new_root: str | None = None) -> DataFrame:
+    """Copy the cells that merged results use to a new store; counts of all cells by job and outcome."""
+    t = _tables(spark, root)
+    old = S.Store(spark, scratch_path(spark, "store"), t.saved_cells, t.chunk_log)
+    return C.compact_store(t.job_specs, old, S.Store(spark, new_root or scratch_path(spark, "compacted-store")))
+
+
+def multilingual_corpus(spark, root) -> DataFrame:
+    """All finished translations of each source cell side by side."""
+    t = _tables(spark, root)
+    return C.multilingual_corpus(_state(t), t.source_rows)
+
+
 def latest_chunk_status(spark, root) -> DataFrame:
     return S.latest_chunk_status(_tables(spark, root).chunk_log)
 

@@ -111,13 +111,18 @@ class Store:
 
         Rows that name no description, such as those of the base table, belong to any.
         """
+        return self.described_manifest(hashes).select(*MANIFEST_COLUMNS)
+
+    def described_manifest(self, hashes: DataFrame | None = None) -> DataFrame:
+        """The rows of `manifest` with the description (`job_hash`) that each belongs to."""
         own = self._read(self.manifest_path, OWN_MANIFEST_SCHEMA)
         if hashes is not None:
             own = own.join(hashes.withColumnRenamed("job_hash", "_current"), "job_key", "left")
             own = own.where("job_hash is null or job_hash = _current")
-        own = own.select(*MANIFEST_COLUMNS)
+        own = own.select(*MANIFEST_COLUMNS, "job_hash")
         if self.base_manifest is not None:
-            own = self.base_manifest.select(*MANIFEST_COLUMNS).unionByName(own)
+            base = self.base_manifest.select(*MANIFEST_COLUMNS, F.lit(None).cast("string").alias("job_hash"))
+            own = base.unionByName(own)
         return own
 
     def write_cells(self, cells: DataFrame) -> None:
@@ -137,11 +142,16 @@ class Store:
             rows = rows.withColumn("job_hash", F.lit(None).cast("string"))
         rows.select(*MANIFEST_COLUMNS, "job_hash").write.mode("append").parquet(self.manifest_path)
 
+    def retired_waves(self) -> DataFrame:
+        """(job_key, wave): the highest wave of each job that was in use before the store was compacted."""
+        return self._read(f"{self.root}/retired_waves", StructType([CELL_SCHEMA["job_key"], CELL_SCHEMA["wave"]]))
+
     def next_wave(self, job_key: str) -> int:
         """1 + the highest wave the job has used anywhere in the store."""
         m = self.manifest().where(F.col("job_key") == job_key).agg(F.max("wave")).first()[0]
         c = self.cells().where(F.col("job_key") == job_key).agg(F.max("wave")).first()[0]
-        used = [w for w in (m, c) if w is not None]
+        r = self.retired_waves().where(F.col("job_key") == job_key).agg(F.max("wave")).first()[0]
+        used = [w for w in (m, c, r) if w is not None]
         return (max(used) + 1) if used else 0
 
 

@@ -8,6 +8,7 @@ import pytest
 from tessera import catalog
 from tessera.functions import text
 from tessera.operators import audit, chunks, jobs, profile, progress, rawlog, store
+from tessera.plans import compact
 from tessera.sources import datasets
 
 TABLES = ["job_specs", "prompt_templates", "source_rows", "chunk_log", "saved_cells", "raw_generations"]
@@ -30,6 +31,8 @@ CASES = {
     "read_chunks": store.READ_CHUNKS_SQL,
     "merge_chunks": store.MERGE_CHUNKS_SQL,
     "damaged_chunks": store.DAMAGED_CHUNKS_SQL,
+    "compact_store": compact.COMPACT_STORE_SQL,
+    "multilingual_corpus": compact.MULTILINGUAL_CORPUS_SQL,
     "orphan_chunk_data": store.ORPHAN_CHUNK_DATA_SQL,
     "latest_chunk_status": store.LATEST_CHUNK_STATUS_SQL,
     "wave_throughput": store.WAVE_THROUGHPUT_SQL,
