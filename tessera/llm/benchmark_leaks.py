@@ -8,8 +8,8 @@ Repeated samples of a few steps are the keys of a locality-sensitive hash, and
 a hit is confirmed by the exact edit distance between the item and the text
 around the window.
 
-Windows start at words picked by their content, so an item and its copy are
-cut at the same words.  Words are runs of letters and digits, in lower case.
+Windows start at every word pair that some item has, and at a few others picked
+by their content, so an edit spoils only the windows around it.  Words are runs of letters and digits, in lower case.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ MAX_EDITS = 0.2
 MIN_WORDS = 8
 #: Walks per window, samples per walk and steps per sample.
 WALKS, SAMPLES, SAMPLED_STEPS = 3, 5, 4
-#: One word pair in so many starts a window.
+#: Besides the items' own word pairs, one pair in so many starts a window.
 ANCHOR_EVERY = 5
 #: Benchmarks are broadcast; a larger one must be searched in parts.
 MAX_ITEMS = 200_000
@@ -48,7 +48,8 @@ class Index(NamedTuple):
     anchors: np.ndarray
     keys: list[np.ndarray]
     filters: list[np.ndarray]
-    places: list[np.ndarray]
+    order: list[np.ndarray]
+    places: np.ndarray
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
@@ -58,7 +59,7 @@ def _pairs(words: np.ndarray) -> np.ndarray:
 
 def _window_starts(words: np.ndarray, forced: np.ndarray) -> np.ndarray:
     pairs = _pairs(words)
-    return np.flatnonzero((pairs % np.uint64(ANCHOR_EVERY) == 0) | forced[pairs >> np.uint64(64 - _FILTER_BITS)])
+    return np.flatnonzero((pairs % np.uint64(ANCHOR_EVERY) == 0) | _maybe_in(forced, pairs))
 
 
 def window_keys(words: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -96,9 +97,8 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
         return None
     # Windows are sized by the shortest item, so that each item holds several.
     size = max(MIN_WORDS, min(map(len, hashed.values())) // 2)
-    forced = np.zeros(1 << _FILTER_BITS, bool)
-    for words in hashed.values():
-        forced[_pairs(words)[0] >> np.uint64(64 - _FILTER_BITS)] = True
+    pairs = np.concatenate([_pairs(words)[:-1] for words in hashed.values()])
+    forced = _leading_bits(pairs, max(_FILTER_BITS, (8 * len(pairs)).bit_length()))
     keys: list[list[np.ndarray]] = [[] for _ in range(WALKS * SAMPLES)]
     places = []
     for item_id, words in hashed.items():
@@ -109,24 +109,30 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
             table.append(key)
     place = np.concatenate(places, axis=1)
     tables = [np.concatenate(table) for table in keys]
-    order = [np.argsort(table, kind="stable") for table in tables]
+    order = [np.argsort(table, kind="stable").astype(np.int32) for table in tables]
     return Index(
         {i: w.tolist() for i, w in hashed.items()},
         size,
         forced,
         [table[o] for table, o in zip(tables, order, strict=True)],
         [_leading_bits(table) for table in tables],
-        [place[:, o] for o in order],
+        order,
+        place,
     )
 
 
-def _leading_bits(keys: np.ndarray) -> np.ndarray:
+def _leading_bits(keys: np.ndarray, bits: int = _FILTER_BITS) -> np.ndarray:
     """A table of the leading bits that occur among the keys."""
-    table = np.zeros(1 << _FILTER_BITS, bool)
-    table[keys >> np.uint64(64 - _FILTER_BITS)] = True
+    table = np.zeros(1 << bits, bool)
+    table[keys >> np.uint64(64 - bits)] = True
     return table
 
 
+def _maybe_in(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the leading bits of each key are in the table."""
+    return table[keys >> np.uint64(65 - len(table).bit_length())]
+
+
 def passage_distance(item: list[int], text: list[int]) -> tuple[int, int]:
     """The least word edit distance between the item and any run of `text`, and that run's end.
 
@@ -155,18 +161,18 @@ def find_passages(index: Index, words: np.ndarray, bounds: np.ndarray) -> dict[t
     starts = _window_starts(words, index.anchors)
     found: dict[tuple[int, int], int] = {}
     tried = set()
-    tables = zip(window_keys(words, starts, index.size), index.keys, index.filters, index.places, strict=True)
-    for key, known, leading, places in tables:
-        hits = np.flatnonzero(leading[key >> np.uint64(64 - _FILTER_BITS)])
+    tables = zip(window_keys(words, starts, index.size), index.keys, index.filters, index.order, strict=True)
+    for key, known, leading, order in tables:
+        hits = np.flatnonzero(_maybe_in(leading, key))
         low = np.searchsorted(known, key[hits], side="left")
         high = np.searchsorted(known, key[hits], side="right")
         for at, lo, hi in zip(starts[hits[low < high]].tolist(), low[low < high].tolist(), high[low < high].tolist(), strict=True):
             row = int(np.searchsorted(bounds, at, side="right")) - 1
-            for item_id, offset in places[:, lo:hi].T.tolist():
+            for item_id, offset in index.places[:, order[lo:hi]].T.tolist():
                 begin = at - offset
-                if found.get((row, item_id)) == 0 or (item_id, begin) in tried:
+                if found.get((row, item_id)) == 0 or (row, item_id, begin) in tried:
                     continue
-                tried.add((item_id, begin))
+                tried.add((row, item_id, begin))
                 item = index.items[item_id]
                 extra = int(len(item) * MAX_EDITS)
                 near = words[max(bounds[row], begin - extra) : min(bounds[row + 1], begin + len(item) + extra)].tolist()

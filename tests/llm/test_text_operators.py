@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tessera.llm.benchmark_leaks import benchmark_leaks, passage_distance, without_leaks
+from tessera.llm.benchmark_leaks import benchmark_leaks, build_index, find_passages, passage_distance, without_leaks
 from tessera.llm.components import connected_components
 from tessera.llm.language import add_language, keep_identified, train
 from tessera.llm.language_model import PieceModel, score_documents
@@ -19,6 +19,7 @@ from tessera.llm.near_duplicates import joining_links, keep_one_per_class, near_
 from tessera.llm.personal_data import find_personal_data, strict_spans
 from tessera.llm.repeated_lines import drop_repeated_lines
 from tessera.llm.source_mix import mix_sources
+from tessera.llm.words import ALPHANUMERIC, utf8, word_hashes
 
 ODD = [(900, None, None, None), (901, "", "en", "a"), (902, " \n\t", "en", "b"), (903, "1 2 3", None, "b")]
 
@@ -145,6 +146,19 @@ def test_leaks_are_found_despite_edits_and_clean_documents_stay(spark, docs):
     assert benchmark_leaks(docs(rows), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items_are_found_wherever_the_edit_is():
+    rng = random.Random(8)
+    items = [(i, " ".join(words(rng, 16))) for i in range(100)]
+    index = build_index(items)
+    for at in range(16):
+        copies = [text.split() for _, text in items]
+        for copy in copies:
+            copy[at] = "other"
+        texts = [" ".join([*words(rng, 20), *copy, *words(rng, 20)]) for copy in copies]
+        found = find_passages(index, *word_hashes(*utf8(pa.array(texts)), ALPHANUMERIC))
+        assert found == {(i, i): 1 for i in range(100)}
+
+
 def test_passage_distance_is_exact():
     rng = random.Random(2)
     for _ in range(300):
