@@ -9,12 +9,17 @@ a hit is confirmed by the exact edit distance between the item and the text
 around the window.
 
 Windows start at every word pair that some item has, and at a few others picked
-by their content, so an edit spoils only the windows around it.  Words are runs of letters and digits, in lower case.
+by their content, so an edit spoils only the windows around it.
+
+An item too short for several windows is cut into one run of words more than
+it may have edits.  Every copy holds one of the runs unchanged, so looking up
+the runs finds them all.  Words are runs of letters and digits, in lower case.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +32,8 @@ from tessera.session import ship_package
 
 #: Share of an item's words that may be inserted, deleted or replaced.
 MAX_EDITS = 0.2
-#: Items of fewer words are too common to be evidence of a leak.
-MIN_WORDS = 8
+#: Least words of a window; items of fewer than two windows are found by their runs.
+WINDOW_WORDS = 8
 #: Walks per window, samples per walk and steps per sample.
 WALKS, SAMPLES, SAMPLED_STEPS = 3, 5, 4
 #: Besides the items' own word pairs, one pair in so many starts a window.
@@ -45,6 +50,7 @@ class Index(NamedTuple):
 
     items: dict[int, list[int]]
     size: int
+    runs: list[int]
     anchors: np.ndarray
     keys: list[np.ndarray]
     filters: list[np.ndarray]
@@ -86,38 +92,59 @@ def window_keys(words: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np
         yield from map(mix, keys)
 
 
+def run_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the `size` words from each position on."""
+    padded = np.append(words, np.zeros(size, np.uint64))
+    key = np.zeros(len(words), np.uint64)
+    for i in range(size):
+        key = key * _STEP + padded[i : i + len(words)]
+    return mix(key)
+
+
 def build_index(items: list[tuple[int, str]]) -> Index | None:
-    """Index the items that have enough words; None if there are none."""
+    """Index the items that have a word; None if there are none."""
     hashed = {}
     for item_id, text in items:
         words = word_hashes(*utf8(pa.array([text], pa.string())), ALPHANUMERIC)[0]
-        if len(words) >= MIN_WORDS:
+        if len(words):
             hashed[item_id] = words
     if not hashed:
         return None
+    windowed = {i: words for i, words in hashed.items() if len(words) >= 2 * WINDOW_WORDS}
     # Windows are sized by the shortest item, so that each item holds several.
-    size = max(MIN_WORDS, min(map(len, hashed.values())) // 2)
-    pairs = np.concatenate([_pairs(words)[:-1] for words in hashed.values()])
+    size = min(map(len, windowed.values()), default=2 * WINDOW_WORDS) // 2
+    pairs = np.concatenate([np.zeros(0, np.uint64), *(_pairs(words)[:-1] for words in windowed.values())])
     forced = _leading_bits(pairs, max(_FILTER_BITS, (8 * len(pairs)).bit_length()))
-    keys: list[list[np.ndarray]] = [[] for _ in range(WALKS * SAMPLES)]
-    places = []
-    for item_id, words in hashed.items():
+    keys: list[list[np.ndarray]] = [[np.zeros(0, np.uint64)] for _ in range(WALKS * SAMPLES)]
+    places = [np.zeros((2, 0), np.int64)]
+    for item_id, words in windowed.items():
         starts = _window_starts(words, forced)
         starts = starts[starts <= len(words) - size]
         places.append(np.stack([np.full(len(starts), item_id, np.int64), starts]))
         for table, key in zip(keys, window_keys(words, starts, size), strict=True):
             table.append(key)
-    place = np.concatenate(places, axis=1)
     tables = [np.concatenate(table) for table in keys]
     order = [np.argsort(table, kind="stable").astype(np.int32) for table in tables]
+    runs: dict[int, list[tuple[int, int, np.uint64]]] = {}
+    for item_id in hashed.keys() - windowed.keys():
+        words = hashed[item_id]
+        parts = int(len(words) * MAX_EDITS) + 1
+        cuts = [len(words) * i // parts for i in range(parts + 1)]
+        for start, end in pairwise(cuts):
+            runs.setdefault(end - start, []).append((item_id, start, run_keys(words[start:end], end - start)[0]))
+    for found in runs.values():
+        tables.append(np.array([key for *_, key in found], np.uint64))
+        order.append((np.argsort(tables[-1], kind="stable") + sum(p.shape[1] for p in places)).astype(np.int32))
+        places.append(np.array([place for *place, _ in found], np.int64).T)
     return Index(
         {i: w.tolist() for i, w in hashed.items()},
         size,
+        list(runs),
         forced,
-        [table[o] for table, o in zip(tables, order, strict=True)],
+        [np.sort(table) for table in tables],
         [_leading_bits(table) for table in tables],
         order,
-        place,
+        np.concatenate(places, axis=1),
     )
 
 
@@ -161,12 +188,13 @@ def find_passages(index: Index, words: np.ndarray, bounds: np.ndarray) -> dict[t
     starts = _window_starts(words, index.anchors)
     found: dict[tuple[int, int], int] = {}
     tried = set()
-    tables = zip(window_keys(words, starts, index.size), index.keys, index.filters, index.order, strict=True)
-    for key, known, leading, order in tables:
+    everywhere = np.arange(len(words))
+    looked_up = chain(((starts, key) for key in window_keys(words, starts, index.size)), ((everywhere, run_keys(words, size)) for size in index.runs))
+    for (begins, key), known, leading, order in zip(looked_up, index.keys, index.filters, index.order, strict=True):
         hits = np.flatnonzero(_maybe_in(leading, key))
         low = np.searchsorted(known, key[hits], side="left")
         high = np.searchsorted(known, key[hits], side="right")
-        for at, lo, hi in zip(starts[hits[low < high]].tolist(), low[low < high].tolist(), high[low < high].tolist(), strict=True):
+        for at, lo, hi in zip(begins[hits[low < high]].tolist(), low[low < high].tolist(), high[low < high].tolist(), strict=True):
             row = int(np.searchsorted(bounds, at, side="right")) - 1
             for item_id, offset in index.places[:, order[lo:hi]].T.tolist():
                 begin = at - offset
@@ -190,9 +218,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A passage is contained if some run of the document's words is within 20%
     of the item's words in edits; `edits` is the distance found.  Case,
-    punctuation and white space are ignored.  Null or empty texts, and items
-    of fewer than eight words, match nothing.  An item_id that repeats stands
-    for its last text.  The benchmark is collected and broadcast, and must not
+    punctuation and white space are ignored.  An item of fewer than five words
+    must occur unchanged.  Null texts and those without a word match nothing.
+    An item_id that repeats stands for its last text.  The benchmark is collected and broadcast, and must not
     have more than `MAX_ITEMS` items.
     """
     spark = docs.sparkSession

@@ -159,6 +159,21 @@ def test_leaks_of_short_items_are_found_wherever_the_edit_is():
         assert found == {(i, i): 1 for i in range(100)}
 
 
+def test_leaks_of_items_shorter_than_two_windows_are_found():
+    rng = random.Random(9)
+    items = [(n, " ".join(words(rng, n))) for n in range(1, 16)] + [(0, "?!")]
+    index = build_index(items)
+    for _ in range(40):
+        texts = []
+        for n, text in items:
+            copy = text.split()
+            for at in rng.sample(range(len(copy)), n // 5):
+                copy[at] = rng.choice(["other", "", copy[at] + " more"])
+            texts.append(" ".join(["before", *copy, "after"]))
+        hashed = word_hashes(*utf8(pa.array(texts)), ALPHANUMERIC)
+        assert {(i, i) for i in range(15)} == {(row, row) for row, n in find_passages(index, *hashed) if n == row + 1}
+
+
 def test_passage_distance_is_exact():
     rng = random.Random(2)
     for _ in range(300):
