@@ -148,15 +148,14 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One row per document: doc_id, class_id and links.
+    """One row per document: doc_id and class_id.
 
     class_id is the smallest doc_id of the document's class.  Documents of
     equal text are one node of the similarity graph, so copies are never
-    compared with each other; `links` counts the verified links of that node
-    to other texts.  Texts that are null, empty or without a word match
-    nothing: each such document is its own class.  A null doc_id is kept, and
-    its class takes the smallest id among the others, if any.  Other columns
-    of `docs` are ignored.
+    compared with each other.  Texts that are null, empty or without a word
+    match nothing: each such document is its own class.  A null doc_id is
+    kept, and its class takes the smallest id among the others, if any.  Other
+    columns of `docs` are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -167,18 +166,14 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     nodes = worded.select("content", F.posexplode("bands").alias("band", "bucket")).groupBy("bucket", "content").agg(F.lit(1).alias("one"))
     members = materialize(_shared(nodes.drop("one")), "band-members")
     texts = rows.join(members.select("content").distinct(), "content", "left_semi").groupBy("content").agg(F.first("text").alias("text"))
-    links, component = _linked(members, materialize(texts, "candidate-texts"))
-    degree = links.select(F.explode(F.array("a", "b")).alias("content")).groupBy("content").agg(F.count("*").alias("links"))
+    component = _components(members, materialize(texts, "candidate-texts"))
     labelled = (
         sketches.select("doc_id", "content", (F.element_at("bands", 1) != 0).alias("worded"))
         .join(component, "content", "left")
-        .join(degree, "content", "left")
         .withColumn("class", F.when(F.col("worded"), F.coalesce("component", "content")))
     )
     smallest = labelled.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    return labelled.join(smallest, "class", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links")
-    )
+    return labelled.join(smallest, "class", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def _shared(members: DataFrame) -> DataFrame:
@@ -187,8 +182,8 @@ def _shared(members: DataFrame) -> DataFrame:
     return members.join(buckets, "bucket").select("bucket", "content", "n")
 
 
-def _linked(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The verified links that join the graph's components, and the components.
+def _components(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The component of each text that has a verified link.
 
     All pairs of a small bucket are compared.  In a large one, each member is
     first compared with the most central text alone, the one that shares the
@@ -207,10 +202,9 @@ def _linked(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]
     for compare in (lambda split: _verified(_with_center(split.where("outside")), texts), lambda split: _linked_in_blocks(split, texts)):
         found = compare(materialize(_split_buckets(large, component), "split-buckets"))
         if not found.isEmpty():
-            links = links.unionByName(found)
             known = component.select(F.col("content").alias("a"), F.col("component").alias("b"))
             component = connected_components(known.unionByName(found)).withColumnRenamed("node", "content")
-    return links, component
+    return component
 
 
 def _with_center(members: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def test_near_duplicate_classes_match_all_pairs(docs):
                 text[rng.randrange(120)] = "changed"
             rows.append((group * 10 + copy, " ".join(text), "en", "s"))
     rows += [(700, rows[0][1], "en", "s"), (701, "only three words", "en", "s"), (702, "only three words", "en", "s"), *ODD]
-    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs(rows)).collect()}
+    got = dict(near_duplicate_classes(docs(rows)).collect())
     expected = classes_by_all_pairs(rows)
     assert got == expected
     kept = keep_one_per_class(docs(rows))
