@@ -157,10 +157,15 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     kept, and its class takes the smallest id among the others, if any.  Other
     columns of `docs` are ignored.
     """
+    return _classes(docs, text, doc_id).select("doc_id", "class_id")
+
+
+def _classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The classes, with the hash of each document's text and that of the one that stands for its class."""
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.withColumn("content", F.unhex(F.md5("text")))
+    rows = rows.withColumn("content", _content("text"))
     sketches = materialize(rows.mapInArrow(_sketch, "doc_id long, content binary, bands array<long>"), "sketches")
     worded = sketches.where(F.element_at("bands", 1) != 0)
     nodes = worded.select("content", F.posexplode("bands").alias("band", "bucket")).groupBy("bucket", "content").agg(F.lit(1).alias("one"))
@@ -172,8 +177,15 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
         .join(component, "content", "left")
         .withColumn("class", F.when(F.col("worded"), F.coalesce("component", "content")))
     )
-    smallest = labelled.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    return labelled.join(smallest, "class", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    smallest = labelled.where("class is not null and doc_id is not null").groupBy("class").agg(F.min(F.struct("doc_id", "content")).alias("first"))
+    return labelled.join(smallest, "class", "left").select(
+        "doc_id", "content", F.coalesce("first.doc_id", "doc_id").alias("class_id"), F.coalesce("first.content", "content").alias("class_content")
+    )
+
+
+def _content(text: str) -> Column:
+    """A hash of the text; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
 
 
 def _shared(members: DataFrame) -> DataFrame:
@@ -316,11 +328,13 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates: of each class, the one with the smallest doc_id stays.
 
-    All columns of `docs` are kept.  Rows that repeat a kept doc_id stay too.
+    All columns of `docs` are kept.  Rows that share a doc_id are told apart by
+    their text; those that repeat both the doc_id and the text of a kept row
+    stay too.
     """
-    classes = near_duplicate_classes(docs)
-    removed = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(materialize(removed, "near-duplicates"), "doc_id", "left_anti")
+    removed = _classes(docs).where("doc_id <> class_id or content <> class_content").select("doc_id", F.col("content").alias("_content")).distinct()
+    marked = docs.withColumn("_content", _content("text"))
+    return marked.join(materialize(removed, "near-duplicates"), ["doc_id", "_content"], "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

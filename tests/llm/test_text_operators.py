@@ -61,6 +61,14 @@ def test_near_duplicate_classes_match_all_pairs(docs):
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_rows_that_share_an_id_are_removed_by_their_text(docs):
+    rng = random.Random(3)
+    one, other = " ".join(words(rng, 80)), " ".join(words(rng, 80))
+    rows = [(1, one, "en", "s"), (5, one + " end", "en", "s"), (5, other, "en", "s"), (5, other + " end", "en", "s"), (9, other + " last", "en", "s")]
+    kept = sorted((r.doc_id, r.text[: len(other)]) for r in keep_one_per_class(docs(rows)).collect())
+    assert kept == [(1, one[: len(other)]), (5, other)]
+
+
 def test_a_family_around_the_threshold_keeps_every_link(docs, monkeypatch):
     monkeypatch.setattr("tessera.llm.near_duplicates.BLOCK_ROWS", 20)
     rng = random.Random(7)
