@@ -2,14 +2,16 @@
 
 Training counts, per language, the hashed bigrams and trigrams of lower-case
 letters (anything else is a word boundary).  The smoothed log-probabilities
-form a matrix of languages by buckets, whose size is fixed by two parameters;
-it is broadcast, and whole batches of texts are scored in numpy.
+are broadcast, for each language those of the buckets it has, so their number
+is bounded by the training sample and not by the number of languages.  Whole
+batches of texts are scored in numpy, one language at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,10 @@ from tessera.session import ship_package
 
 BUCKETS = 1 << 16
 ORDERS = (2, 3)
-#: Bounds of the training sample and of the matrix; rarer labels are not learned.
-TRAINING_DOCUMENTS, MAX_LANGUAGES = 40_000, 250
+#: Documents of the training sample, and the least share of a language in it.
+TRAINING_DOCUMENTS, LEAST_SHARE = 40_000, 20
+#: Languages whose n-grams a task counts before it passes the counts on.
+COUNTED_AT_ONCE = 250
 UNDETERMINED = "und"
 _PAD = max(ORDERS)
 
@@ -58,44 +62,70 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-gram counts per language, one row per bucket seen by this task."""
-    counts: dict[str, np.ndarray] = {}
+    """N-gram counts per language number, a row for each bucket seen."""
+    counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for part in slices(batch, "text"):
-            labels = np.array(part.column("lang").to_pylist(), object)
+            labels = np.asarray(part.column("label"))
             grams, starts, _ = ngrams(part.column("text").to_pylist())
             ends = np.append(starts[1:], grams.shape[1])
-            for label in set(labels):
+            for label in np.unique(labels).tolist():
                 rows = np.flatnonzero(labels == label)
                 of = np.concatenate([grams[:, starts[r] : ends[r]].ravel() for r in rows])
                 counts[label] = counts.get(label, 0) + np.bincount(of, minlength=BUCKETS + 1)[:BUCKETS]
+                if len(counts) >= COUNTED_AT_ONCE:
+                    yield from _seen(counts)
+                    counts = {}
+    yield from _seen(counts)
+
+
+def _seen(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for label, count in counts.items():
         seen = np.flatnonzero(count)
-        yield pa.RecordBatch.from_arrays([pa.array([label] * len(seen), pa.string()), pa.array(seen, pa.int64()), pa.array(count[seen], pa.int64())], ["lang", "bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(seen), label, np.int32)), pa.array(seen.astype(np.int32)), pa.array(count[seen], pa.int64())], ["label", "bucket", "n"])
 
 
 class LanguageModel:
-    """Languages in order, their log-priors and their log-probabilities per bucket."""
+    """Languages in order, their log-priors and their log-probabilities per bucket.
+
+    `counts` holds, per language, the buckets seen and how often each was.
+    """
 
-    def __init__(self, languages: list[str], priors: np.ndarray, counts: np.ndarray):
+    def __init__(self, languages: list[str], priors: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]]):
         self.languages = languages
         self.priors = np.log(priors / priors.sum()) if len(languages) else priors
-        smooth = counts + 0.5
-        logs = np.log(smooth / smooth.sum(axis=1, keepdims=True)) if len(languages) else smooth
-        # Scores matter only against each other, so each bucket is centred for precision.
-        self.weights = np.zeros((len(languages), BUCKETS + 1), np.float32)
-        if len(languages):
-            self.weights[:, :BUCKETS] = logs - logs.mean(axis=0)
+        self.unseen = [float(np.log(0.5 / (n.sum() + 0.5 * BUCKETS))) for _, n in counts]
+        self.seen = [(buckets, np.log(2 * n + 1).astype(np.float32)) for buckets, n in counts]
+        self.mean = np.full(BUCKETS, np.mean(self.unseen) if counts else 0.0)
+        for buckets, more in self.seen:
+            self.mean[buckets] += more / len(counts)
+
+    def weights(self, language: int) -> np.ndarray:
+        """The language's log-probability per bucket, less the mean of all languages.
+
+        Scores matter only against each other, so each bucket is centred for precision.
+        """
+        out = np.zeros(BUCKETS + 1, np.float32)
+        out[:BUCKETS] = self.unseen[language] - self.mean
+        buckets, more = self.seen[language]
+        out[buckets] += more
+        return out
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The most probable language of each text and its posterior probability."""
         grams, starts, letters = ngrams(texts)
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        scores = np.stack([sum(np.add.reduceat(w[g], starts, dtype=np.float64) for g in grams) for w in self.weights], axis=1)
-        scores += self.priors
-        best = scores.argmax(axis=1)
-        posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        best, top, total = np.zeros(len(texts), np.int64), np.full(len(texts), -np.inf), np.zeros(len(texts))
+        for language, prior in enumerate(self.priors):
+            weights = self.weights(language)
+            score = prior + sum(np.add.reduceat(weights[g], starts, dtype=np.float64) for g in grams)
+            # `total` sums the probabilities so far, relative to the highest.
+            higher, ratio = score > top, np.exp(-np.abs(score - top))
+            total = np.where(higher, total * ratio + 1, total + ratio)
+            best[higher] = language
+            top = np.maximum(top, score)
+        posterior = 1 / total
         return (
             [self.languages[b] if n else UNDETERMINED for b, n in zip(best, letters, strict=True)],
             np.where(letters > 0, posterior, 0.0),
@@ -105,29 +135,26 @@ class LanguageModel:
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> LanguageModel:
     """Learn from the labelled documents.
 
-    At most about `TRAINING_DOCUMENTS` are read, an equal share per language,
-    picked by a hash of doc_id, so a language with few documents keeps all of
-    them.  Rows whose text or label is null teach nothing.
+    Every label is learned.  About `TRAINING_DOCUMENTS` are read at most, an
+    equal share per language but no less than `LEAST_SHARE`, picked by a hash
+    of doc_id, so a language with few documents keeps all of them.  Rows whose text or label is null teach nothing.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null"
     )
-    found = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    found = sorted(rows.groupBy("lang").count().collect())
     if not found:
-        return LanguageModel([], np.zeros(0), np.zeros((0, BUCKETS)))
-    found = sorted(found)
-    share = TRAINING_DOCUMENTS / len(found)
+        return LanguageModel([], np.zeros(0), [])
+    share = max(LEAST_SHARE, TRAINING_DOCUMENTS / len(found))
+    shares = docs.sparkSession.createDataFrame([(r["lang"], i, share / r["count"]) for i, r in enumerate(found)], "lang string, label int, share double")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    picked = F.lit(False)
-    for r in found:
-        picked = picked | ((F.col("lang") == r["lang"]) & (draw < min(1.0, share / r["count"])))
-    counted = rows.where(picked).select("lang", "text").mapInArrow(_count, "lang string, bucket long, n long")
-    table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    languages = [r["lang"] for r in found]
-    counts = np.zeros((len(found), BUCKETS))
-    counts[table["lang"].map({name: i for i, name in enumerate(languages)}), table["bucket"]] = table["n"]
-    return LanguageModel(languages, np.array([float(r["count"]) for r in found]), counts)
+    picked = rows.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("label", "text")
+    counted = picked.mapInArrow(_count, "label int, bucket int, n long")
+    table = counted.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas().sort_values("label", kind="stable")
+    ends = np.searchsorted(table["label"], np.arange(len(found) + 1))
+    counts = [(table["bucket"].to_numpy()[a:b], table["n"].to_numpy()[a:b]) for a, b in pairwise(ends)]
+    return LanguageModel([r["lang"] for r in found], np.array([float(r["count"]) for r in found]), counts)
 
 
 def add_language(docs: DataFrame, model: LanguageModel, text: str = "text", label: str = "lang_pred", score: str = "score") -> DataFrame:

@@ -206,6 +206,13 @@ def test_language_of_held_out_texts(docs):
     assert keep_identified(docs(ODD)).count() == 0
 
 
+def test_every_label_is_learned(docs):
+    letters = [chr(0x4E00 + i) for i in range(300)]
+    rows = [(i, f"{c}{c} {c}{c}{c}", f"l{i:03}", "s") for i, c in enumerate(letters)]
+    got = add_language(docs(rows), train(docs(rows))).collect()
+    assert len(got) == 300 and all(r.lang_pred == r.lang for r in got)
+
+
 def test_scores_follow_their_definition(docs):
     rows = [(i, " ".join(words(random.Random(i), 30)), "en", "s") for i in range(30)] + ODD
     learns = lambda d: zlib.crc32(str(d).encode()) % 5 != 1
