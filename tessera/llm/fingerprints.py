@@ -95,17 +95,18 @@ def as_hex(fingerprint: Column | str) -> Column:
     return F.array_join(F.transform(fingerprint, lambda w: F.lpad(F.lower(F.hex(w)), 16, "0")), "")
 
 
-def with_next(docs: DataFrame, columns: list[str], doc_id: str = "doc_id") -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], doc_id: str = "doc_id", ids: DataFrame | None = None) -> DataFrame:
     """Add `next_<column>` of the document with the next smaller id; after the smallest comes the largest.
 
     Documents are cut into ranges of ids with about as many rows each, and only
     the one at each border is in two of them, so rows move once and no range
-    grows beyond its share.  A null id counts as the smallest.
+    grows beyond its share.  A null id counts as the smallest.  `ids` may name a
+    table with the same ids that is cheaper to read than `docs`.
     """
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
     ranges = 8 * shuffle_partitions(docs.sparkSession)
     cuts = F.percentile_approx(key, F.lit([i / ranges for i in range(1, ranges)]), F.lit(20 * ranges))
-    found, largest = docs.select(cuts, F.max(key)).first()
+    found, largest = (docs if ids is None else ids).select(cuts, F.max(key)).first()
     borders = sorted({*(found or []), *([] if largest is None else [largest])})
     listed = F.lit(borders or [0])
     # Binary search for the first border that is not below the id.
@@ -140,7 +141,7 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     `near_edited` is the likeness of the two, `near_next` that of the document and the next one.
     """
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(with_fingerprint(docs), ["text", "fingerprint"])
+    docs = with_next(with_fingerprint(docs), ["text", "fingerprint"], ids=docs)
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n - half), F.substring(F.col("next_text"), F.lit(1), half))

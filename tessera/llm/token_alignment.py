@@ -18,6 +18,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,10 +32,10 @@ from tessera.session import materialize, ship_package
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Ends merged in one piece, and tokens handled at once (or one longer document).
-PIECE_ENDS, SLICE_TOKENS = 1 << 17, 1 << 20
+PIECE_ENDS, SLICE_TOKENS, SLICE_BYTES = 1 << 17, 1 << 18, 1 << 19
 #: Pairs in the broadcast table, and in a task's table of counts before it is passed on.
 FREQUENT_PAIRS, COUNTED_PAIRS = 200_000, 2_000_000
-_CACHED_CHARS = 1 << 24
+_CACHED_BYTES = 150_000_000
 _SPACE = "▁"
 # Neither tokenizer has a token that goes on from a word into the space after it,
 # so texts are encoded in runs of spaces with what follows, and each run once.
@@ -48,26 +49,36 @@ def _byte_of() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+# How text is split before byte-level merging: contractions, words, numbers, other signs, white space.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class Tokenizers:
     """A byte-level BPE (A) and a SentencePiece model (B), with the bytes of each token."""
 
     def __init__(self, byte_model: str, piece_model: bytes):
         import sentencepiece
-        import tokenizers
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = tokenizers.Tokenizer.from_str(byte_model)
-        self.a.encode_special_tokens = True
+        import tiktoken
+
+        described = json.loads(byte_model)
+        if described["pre_tokenizer"].get("type") != "ByteLevel" or not described["pre_tokenizer"].get("use_regex", True):
+            raise ValueError("the first tokenizer must be a byte-level BPE with the usual splitting")
+        byte_of, vocabulary = _byte_of(), described["model"]["vocab"]
+        merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in described["model"]["merges"]]
+        names = [*byte_of, *merged]
+        ranks = {bytes(byte_of[c] for c in name): rank for rank, name in enumerate(names)}
+        self.a = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.a_ids = np.array([vocabulary[name] for name in names], np.int32)
+        self.a_bytes = [b""] * (1 + max([*vocabulary.values(), *(t["id"] for t in described.get("added_tokens", []))]))
+        for token, i in zip(ranks, self.a_ids, strict=True):
+            self.a_bytes[i] = token
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        byte_of = _byte_of()
-        special = {t["content"] for t in json.loads(byte_model).get("added_tokens", [])}
-        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.a_bytes = [n.encode() if n in special else bytes(byte_of[c] for c in n) for n in names]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.by_runs = not any(_SPACE in p.lstrip(_SPACE) for p in pieces)
-        self.known: dict[str, tuple[np.ndarray, np.ndarray] | None] = {}
-        self.known_chars = 0
+        self._a_of_rank = list(ranks)
+        self._known: dict[str, tuple[bytes, bytes] | None] = {}
+        self._known_bytes = 0
 
     def runs(self, text: str) -> list[str]:
         """Parts of a text, each beginning with a space, that can be encoded apart."""
@@ -76,20 +87,17 @@ class Tokenizers:
             found[-2:] = ["".join(found[-2:])]
         return found
 
-    def encode(self, runs: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
-        """Ids of A and B for each run, or None where their bytes are not the run's."""
-        new = [r for r in runs if r not in self.known]
-        if self.known_chars > _CACHED_CHARS:
-            self.known, self.known_chars, new = {}, 0, runs
-        if new:
-            a = self.a.encode_batch(new, add_special_tokens=False)
-            b = self.b.encode([r[1:] for r in new], num_threads=1)
-            for run, x, y in zip(new, a, b, strict=True):
-                whole, x = run.encode(), x.ids
-                same = b"".join(map(self.a_bytes.__getitem__, x)) == whole == b"".join(map(self.b_bytes.__getitem__, y))
-                self.known[run] = (np.array(x, np.int32), np.array(y, np.int32)) if same else None
-                self.known_chars += len(run) + 100
-        return [self.known[r] for r in runs]
+    def encode(self, runs: list[str]) -> list[tuple[bytes, bytes] | None]:
+        """For each run A's ranks and B's ids as 32-bit numbers, or None where the tokens' bytes are not the run's."""
+        if self._known_bytes > _CACHED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        new = [r for r in runs if r not in self._known]
+        for run, y in zip(new, self.b.encode([r[1:] for r in new], num_threads=1), strict=True):
+            x, whole = self.a.encode_ordinary(run), run.encode()
+            same = b"".join(map(self._a_of_rank.__getitem__, x)) == whole == b"".join(map(self.b_bytes.__getitem__, y))
+            self._known[run] = (array("i", x).tobytes(), array("i", y).tobytes()) if same else None
+            self._known_bytes += 250 + 2 * len(whole) + 4 * (len(x) + len(y))
+        return [self._known[r] for r in runs]
 
 
 @lru_cache(maxsize=1)
@@ -98,10 +106,10 @@ def _tokenizers(byte_model: str, piece_model: bytes) -> Tokenizers:
     return Tokenizers(byte_model, piece_model)
 
 
-def _gather(parts: list[np.ndarray], order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen parts one after the other, and the length of each."""
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    flat, starts = np.concatenate([*parts, np.zeros(0, np.int32)]), np.cumsum(sizes) - sizes
+def _gather(parts: list[bytes], order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the chosen parts one after the other, and how many each has."""
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+    flat, starts = np.frombuffer(b"".join(parts), np.int32), np.cumsum(sizes) - sizes
     taken = sizes[order]
     at = np.repeat(starts[order] - (np.cumsum(taken) - taken), taken) + np.arange(taken.sum())
     return flat[at], taken
@@ -115,13 +123,13 @@ def encode_texts(models: Tokenizers, texts: list[str | None]) -> tuple[pa.Array,
     encoded = models.encode(list(places))
     row = np.repeat(np.arange(len(texts)), [len(r) for r in runs])
     lost = np.fromiter((e is None for e in encoded), bool, len(encoded))[order]
-    order, row = (x[~np.isin(row, row[lost])] for x in (order, row))
-    none = np.zeros(0, np.int32)
+    whole = ~np.isin(row, row[lost])
+    order, row = order[whole], row[whole]
     out = []
     for side in (0, 1):
-        ids, sizes = _gather([none if e is None else e[side] for e in encoded], order)
+        ids, sizes = _gather([b"" if e is None else e[side] for e in encoded], order)
         bounds = np.concatenate([[0], np.cumsum(np.bincount(row, sizes, len(texts)).astype(np.int64))])
-        out.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())))
+        out.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids if side else models.a_ids[ids], pa.int32())))
     return out[0], out[1]
 
 
@@ -164,11 +172,17 @@ def _token_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start = stop
 
 
+@lru_cache(maxsize=1)
+def _digits(numbers: int) -> np.ndarray:
+    """The decimal digits of the numbers below a bound, one row each, filled up with zero bytes."""
+    return np.array([str(i) for i in range(numbers)], "S").view(np.uint8).reshape(numbers, -1)
+
+
 class Aligned:
     """The links and groups of a batch of documents with columns `a` and `b`, their token ids."""
 
     def __init__(self, batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray):
-        self.n = len(batch)
+        self.n, self.vocabulary = len(batch), max(len(a_sizes), len(b_sizes))
         self.a, self.b = (np.asarray(batch.column(c).flatten()) for c in "ab")
         self.n_a, self.n_b = (np.asarray(batch.column(c).value_lengths()).astype(np.int64) for c in "ab")
         row = np.repeat(np.arange(self.n), self.n_a)
@@ -193,9 +207,8 @@ class Aligned:
         n = int(self.a_closes.sum())
         before_a, before_b = np.cumsum(np.bincount(group_a, minlength=n)), np.concatenate([[0], np.cumsum(np.bincount(group_b, minlength=n))])
         place_a, place_b = np.arange(len(self.a)) + before_b[group_a], np.arange(len(self.b)) + before_a[group_b]
-        top = max(self.a.max(initial=0), self.b.max(initial=0))
-        width = len(str(top))
-        digits = np.array([str(i) for i in range(top + 1)], f"S{width}").view(np.uint8).reshape(-1, width)
+        digits = _digits(self.vocabulary)
+        width = digits.shape[1]
         out = np.zeros((len(self.a) + len(self.b), width + 1), np.uint8)
         for place, ids, closes, mark in ((place_a, self.a, self.a_closes, b"|"), (place_b, self.b, self.b_closes, b";")):
             out[place, :width] = digits[ids]
@@ -217,7 +230,7 @@ def tokenized(docs: DataFrame, byte_model: str, piece_model: str, text: str = "t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 found = encode_texts(_tokenizers(*shared.value), part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *found], ["doc_id", "a", "b"])
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tokenizers
 
 from tessera.llm import token_alignment as M
 
@@ -24,6 +25,13 @@ TEXTS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def byte_tokenizer():
+    t = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], M.BYTE_FILE))
+    t.encode_special_tokens = True
+    return t
+
+
 @pytest.fixture(scope="module")
 def models():
     folder = os.environ["TOKENIZER_DIR"]
@@ -31,11 +39,11 @@ def models():
         return M.Tokenizers(a.read(), b.read())
 
 
-def plain(models, text):
+def plain(models, byte_tokenizer, text):
     """Whole texts encoded at once, ends merged one by one: tokens of A and B, links and groups."""
     if not text:
         return [], [], [], ""
-    a, b = models.a.encode(" " + text, add_special_tokens=False).ids, models.b.encode(text)
+    a, b = byte_tokenizer.encode(" " + text, add_special_tokens=False).ids, models.b.encode(text)
     sides = [models.a_bytes[i] for i in a], [models.b_bytes[i] for i in b]
     if any(b"".join(s) != (" " + text).encode() for s in sides):
         return [], [], [], ""
@@ -52,11 +60,11 @@ def plain(models, text):
 
 
 @pytest.mark.parametrize("frequent", [M.FREQUENT_PAIRS, 20, 0])
-def test_same_as_plain_merging(spark, models, monkeypatch, frequent):
+def test_same_as_plain_merging(spark, models, byte_tokenizer, monkeypatch, frequent):
     monkeypatch.setattr(M, "FREQUENT_PAIRS", frequent)
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)], "doc_id long, text string, pair int").repartition(3)
     got = {r["doc_id"]: r for r in M.align_tokens(docs, groups=True).collect()}
-    want = [plain(models, t) for t in TEXTS]
+    want = [plain(models, byte_tokenizer, t) for t in TEXTS]
     docs_of = Counter(p for *_, links, _ in want for p in set(links))
     most = Counter()
     for (a, _), n in docs_of.items():
