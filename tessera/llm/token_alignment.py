@@ -27,15 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import slices
+from tessera.llm.words import slices, utf8
 from tessera.session import materialize, ship_package
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Ends merged in one piece, and tokens handled at once (or one longer document).
-PIECE_ENDS, SLICE_TOKENS, SLICE_BYTES = 1 << 17, 1 << 18, 1 << 19
+#: Ends merged in one piece, and bytes of text or of packed ids handled at once (or one longer document).
+PIECE_ENDS, SLICE_BYTES = 1 << 17, 1 << 19
 #: Pairs in the broadcast table, and in a task's table of counts before it is passed on.
 FREQUENT_PAIRS, COUNTED_PAIRS = 200_000, 2_000_000
-_CACHED_BYTES = 150_000_000
+_CACHED_BYTES = 100_000_000
 _SPACE = "▁"
 # Neither tokenizer has a token that goes on from a word into the space after it,
 # so texts are encoded in runs of spaces with what follows, and each run once.
@@ -115,8 +115,13 @@ def _gather(parts: list[bytes], order: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return flat[at], taken
 
 
+def _id_type(vocabulary: int) -> type:
+    """The shortest numbers that hold the ids of a vocabulary."""
+    return np.uint16 if vocabulary <= 1 << 16 else np.uint32
+
+
 def encode_texts(models: Tokenizers, texts: list[str | None]) -> tuple[pa.Array, pa.Array]:
-    """Token ids of A and B for each text, both empty for a text that is null, empty or not covered exactly."""
+    """Token ids of A and B for each text as packed numbers, both empty for a text that is null, empty or not covered exactly."""
     places: dict[str, int] = {}
     runs = [models.runs(" " + t) if t else [] for t in texts]
     order = np.array([places.setdefault(r, len(places)) for found in runs for r in found], np.int64)
@@ -128,8 +133,9 @@ def encode_texts(models: Tokenizers, texts: list[str | None]) -> tuple[pa.Array,
     out = []
     for side in (0, 1):
         ids, sizes = _gather([b"" if e is None else e[side] for e in encoded], order)
-        bounds = np.concatenate([[0], np.cumsum(np.bincount(row, sizes, len(texts)).astype(np.int64))])
-        out.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids if side else models.a_ids[ids], pa.int32())))
+        ids = (ids if side else models.a_ids[ids]).astype(_id_type(len(models.b_bytes if side else models.a_bytes)))
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(row, sizes, len(texts)).astype(np.int64))]) * ids.itemsize
+        out.append(pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids)]))
     return out[0], out[1]
 
 
@@ -163,13 +169,10 @@ def overlaps(a: np.ndarray, b: np.ndarray, piece: int = PIECE_ENDS) -> Iterator[
         yield np.concatenate([own_a, with_b[alone]]), np.concatenate([with_a, own_b[alone]]), closes
 
 
-def _token_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    size = np.asarray(batch.column("a").value_lengths()).astype(np.int64)
-    ends, start = np.cumsum(size), 0
-    while start < len(size):
-        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_TOKENS, side="right")))
-        yield batch.slice(start, stop - start)
-        start = stop
+def _packed(column: pa.Array, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """All token ids of a packed column, and how many each row has."""
+    data, bounds = utf8(column.cast(pa.large_binary()).view(pa.large_string()))
+    return data.view(_id_type(vocabulary)), np.diff(bounds) // np.dtype(_id_type(vocabulary)).itemsize
 
 
 @lru_cache(maxsize=1)
@@ -179,12 +182,12 @@ def _digits(numbers: int) -> np.ndarray:
 
 
 class Aligned:
-    """The links and groups of a batch of documents with columns `a` and `b`, their token ids."""
+    """The links and groups of a batch of documents with columns `a` and `b`, their packed token ids."""
 
     def __init__(self, batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray):
         self.n, self.vocabulary = len(batch), max(len(a_sizes), len(b_sizes))
-        self.a, self.b = (np.asarray(batch.column(c).flatten()) for c in "ab")
-        self.n_a, self.n_b = (np.asarray(batch.column(c).value_lengths()).astype(np.int64) for c in "ab")
+        self.a, self.n_a = _packed(batch.column("a"), len(a_sizes))
+        self.b, self.n_b = _packed(batch.column("b"), len(b_sizes))
         row = np.repeat(np.arange(self.n), self.n_a)
         self.a_closes, self.b_closes = np.zeros(len(self.a), bool), np.zeros(len(self.b), bool)
         pairs = len(a_sizes) * len(b_sizes)
@@ -220,7 +223,7 @@ class Aligned:
 
 
 def tokenized(docs: DataFrame, byte_model: str, piece_model: str, text: str = "text", doc_id: str = "doc_id") -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Token ids (`a`, `b`) of every text by both tokenizers, and how many bytes each token of A and B has."""
+    """Packed token ids (`a`, `b`) of every text by both tokenizers, and how many bytes each token of A and B has."""
     spark = docs.sparkSession
     ship_package(spark)
     with open(byte_model, encoding="utf-8") as file, open(piece_model, "rb") as pieces:
@@ -236,7 +239,7 @@ def tokenized(docs: DataFrame, byte_model: str, piece_model: str, text: str = "t
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sizes = (np.array([len(x) for x in side], np.int64) for side in (models.a_bytes, models.b_bytes))
-    return rows.mapInArrow(encode, "doc_id long, a array<int>, b array<int>"), *sizes
+    return rows.mapInArrow(encode, "doc_id long, a binary, b binary"), *sizes
 
 
 def pair_counts(tokens: DataFrame, a_sizes: np.ndarray, b_sizes: np.ndarray) -> DataFrame:
@@ -245,7 +248,7 @@ def pair_counts(tokens: DataFrame, a_sizes: np.ndarray, b_sizes: np.ndarray) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, docs = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            for part in _token_slices(batch):
+            for part in slices(batch, "a", SLICE_BYTES):
                 new = Aligned(part, a_sizes, b_sizes).pair
                 pairs, at = np.unique(np.concatenate([pairs, new]), return_inverse=True)
                 docs = np.bincount(at, np.concatenate([docs, np.ones(len(new), np.int64)]), len(pairs)).astype(np.int64)
@@ -304,7 +307,7 @@ def align_tokens(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, values = table.value
         for batch in batches:
-            for part in _token_slices(batch):
+            for part in slices(batch, "a", SLICE_BYTES):
                 found = Aligned(part, a_sizes, b_sizes)
                 at = np.searchsorted(pairs, found.pair)
                 known = np.append(pairs, -1)[at] == found.pair

@@ -81,7 +81,7 @@ def test_same_as_plain_merging(spark, models, byte_tokenizer, monkeypatch, frequ
 
 
 def test_text_with_the_mark_for_spaces_has_no_tokens(models):
-    a, b = M.encode_texts(models, ["▁ is no space", "fine"])
+    a, b = (x.to_pylist() for x in M.encode_texts(models, ["▁ is no space", "fine"]))
     assert len(a[0]) == len(b[0]) == 0 < len(a[1])
 
 
