@@ -102,9 +102,17 @@ class _DryRunModel(LoadedModel):
             for marker in self.spec.fail_on:
                 if marker in p:
                     raise RuntimeError(f"dry run refuses a prompt containing {marker!r}")
-            out.append(p + '\n"""' + rotate_vowels(p) + '"""\n')
+            out.append(p + '\n"""' + rotate_vowels(self.answered(p)) + '"""\n')
         return out
 
+    def answered(self, prompt: str) -> str:
+        """The part of the prompt that the answer repeats: the cell if the template is known, else everything."""
+        between = self.spec.segments
+        if len(between) < 2:
+            return prompt
+        size = (len(prompt) - sum(map(len, between))) // (len(between) - 1)
+        return prompt[len(between[0]) : len(between[0]) + size]
+
 
 class DryRunBackend(Backend):
     """A deterministic stand-in model for dry runs of a job, without a GPU.
@@ -115,12 +123,15 @@ class DryRunBackend(Backend):
     runs for real at no model cost.  `fail_on` lists substrings whose presence
     in a prompt makes the call raise, to rehearse failures; `load_log`, a
     folder on storage reachable from every worker, receives one file per load.
+    Given `segments`, the rendered template around its `{text}` places, it
+    answers with the cell alone.
     """
 
     name = "dry-run-rotate-vowels/1"
 
-    def __init__(self, fail_on: Sequence[str] = (), load_log: str | None = None):
+    def __init__(self, fail_on: Sequence[str] = (), load_log: str | None = None, segments: Sequence[str] = ()):
         self.fail_on = tuple(fail_on)
+        self.segments = tuple(segments)
         self.load_log = load_log
 
     def load(self):

@@ -31,6 +31,7 @@ EXAMPLE_JOB = "77dd1a55882ecaeb"
 EXAMPLE_COMPAT_JOB = "7c790d3e71481ac2"
 EXAMPLE_HARD_JOB = "dde37083d0f04b58"
 EXAMPLE_OTHER_JOB = "46032b5d2c71027d"
+EXAMPLE_EDITED_JOB = "79c8980157eb98b4"
 EXAMPLE_DATASET = "quillmath/olympiad-steps"
 
 
@@ -38,6 +39,13 @@ def _tables(spark: SparkSession, root: str) -> JobTables:
     return JobTables(spark, root)
 
 
+def _backend(backend: Backend | None, store_root: str | None = None, segments=()) -> Backend:
+    """The given backend, or a dry run, which only a scratch store may keep."""
+    if backend is None and store_root is not None:
+        raise J.JobError("name a backend: a dry run's answers must not be saved as translations")
+    return backend or DryRunBackend(segments=segments)
+
+
 def _job(t: JobTables, job_key: str) -> J.JobSpec:
     return J.load_job(t, job_key)
 
@@ -472,38 +480,38 @@ def translate_with_model(spark, root, job_key=EXAMPLE_JOB, model_id: str | None
 # ---- Whole jobs ------------------------------------------------------------------------
 
 
-def _run(spark, root, job_key, backend, store, compute=True, start=None, source_rows=None) -> TR.JobRun:
+def _run(spark, root, job_key, backend, store, compute=True, start=None, source_rows=None, tokenizer: Tokenizer | None = None) -> TR.JobRun:
     t = _tables(spark, root)
     job = _job(t, job_key)
     if start is not None:
         chunks.require_start(start)
         job = job.with_start(start)
-    return TR.run_job(t, job, store, backend or DryRunBackend(), source_rows=source_rows, compute=compute)
+    return TR.run_job(t, job, store, backend, tokenizer, source_rows=source_rows, compute=compute)
 
 
-def translate_split(spark, root, job_key=EXAMPLE_JOB, backend: Backend | None = None, store_root=None) -> DataFrame:
+def translate_split(spark, root, job_key=EXAMPLE_JOB, backend: Backend | None = None, store_root=None, tokenizer: Tokenizer | None = None) -> DataFrame:
     """Fresh run into an empty store; the merged table in source order."""
     store = TR.fresh_store(spark, store_root or scratch_path(spark, "store"))
-    return _run(spark, root, job_key, backend, store).result
+    return _run(spark, root, job_key, _backend(backend, store_root), store, tokenizer=tokenizer).result
 
 
-def resume_translation(spark, root, job_key=EXAMPLE_JOB, backend: Backend | None = None, store_root=None) -> DataFrame:
+def resume_translation(spark, root, job_key=EXAMPLE_JOB, backend: Backend | None = None, store_root=None, tokenizer: Tokenizer | None = None) -> DataFrame:
     """Rerun over the tables' own store: only chunks with no complete wave are computed."""
     t = _tables(spark, root)
     store = TR.resume_store(t, store_root or scratch_path(spark, "store"))
-    return _run(spark, root, job_key, backend, store).result
+    return _run(spark, root, job_key, _backend(backend, store_root), store, tokenizer=tokenizer).result
 
 
 def translate_from_chunk(spark, root, job_key=EXAMPLE_JOB, start=2, backend: Backend | None = None, store_root=None) -> DataFrame:
     t = _tables(spark, root)
     store = TR.resume_store(t, store_root or scratch_path(spark, "store"))
-    return _run(spark, root, job_key, backend, store, start=start).result
+    return _run(spark, root, job_key, _backend(backend, store_root), store, start=start).result
 
 
 def merge_only_run(spark, root, job_key=EXAMPLE_JOB) -> DataFrame:
     """Merge the saved chunks in source order; no model is loaded."""
     t = _tables(spark, root)
-    store = S.Store(spark, scratch_path(spark, "store"), base_cells=t.saved_cells, base_manifest=t.chunk_log)
+    store = TR.resume_store(t, scratch_path(spark, "store"))
     return _run(spark, root, job_key, None, store, compute=False).result
 
 
@@ -528,7 +536,7 @@ def snapshot_and_translate(spark, root, job_key=EXAMPLE_JOB, backend: Backend |
     rows = t.source_rows.where((F.col("dataset") == job.dataset) & (F.col("config") == job.config))
     snap = D.snapshot_dataset(rows, snapshot_root or scratch_path(spark, "snapshot"), job.dataset, job.config)
     store = TR.fresh_store(spark, store_root or scratch_path(spark, "store"))
-    return _run(spark, root, job_key, backend, store, source_rows=snap).result
+    return _run(spark, root, job_key, _backend(backend, store_root), store, source_rows=snap).result
 
 
 def publish_translation(spark, root, job_key=EXAMPLE_JOB, allow_partial=False, publish_root=None) -> DataFrame:
@@ -562,13 +570,49 @@ def upsert_published(spark, root, job_key=EXAMPLE_JOB, cutoff_wave=20) -> DataFr
 def run_all_jobs(spark, root, backend: Backend | None = None, store_root=None) -> DataFrame:
     t = _tables(spark, root)
     store = TR.resume_store(t, store_root or scratch_path(spark, "store"))
-    return R.run_all_jobs(t, store, backend or DryRunBackend())
+    return R.run_all_jobs(t, store, _backend(backend, store_root))
+
+
+def translate_long_cells(spark, root, job_key=EXAMPLE_JOB, backend: Backend | None = None, tokenizer: Tokenizer | None = None, store_root=None) -> DataFrame:
+    """Fresh run that sends cells too long for the model in pieces; `pieces` counts the prompts sent for each row.
+
+    Without a backend, the dry run answers with each cell alone.
+    """
+    t = _tables(spark, root)
+    job = _job(t, job_key)
+    backend = _backend(backend, store_root, T.template_pieces(J.template_body(t, job.template_id), job.src_language, job.trg_language))
+    store = TR.fresh_store(spark, store_root or scratch_path(spark, "store"))
+    run = TR.run_job(t, job, store, backend, tokenizer or CodePointTokenizer(), cut_long=True)
+    if run.outcome.staging_path is None:
+        return run.result.withColumn("pieces", F.lit(0).cast("long"))
+    sent = spark.read.parquet(run.outcome.staging_path).groupBy("row_pos").agg(F.sum("calls").alias("pieces"))
+    return run.result.join(sent, "row_pos", "left").select(*run.result.columns, F.coalesce("pieces", F.lit(0)).alias("pieces")).orderBy("row_pos")
+
+
+#: Edits of `rerun_edited_job`, in the order they are tried: field and new value, or a function of the old one.
+RERUN_EDITS = (
+    (None, None),
+    (None, None),
+    ("batch_size", lambda n: n * 2),
+    ("trg_language", "Italian"),
+    ("template_id", "terse_v1"),
+    ("chunk_size", lambda n: n + 1),
+    (None, None),
+)
+
+
+def rerun_edited_job(spark, root, job_key=EXAMPLE_EDITED_JOB, edits=RERUN_EDITS, backend: Backend | None = None, store_root=None) -> DataFrame:
+    """Run a job once for each edit of its description, over one store, and report what each run reuses."""
+    t = _tables(spark, root)
+    job = _job(t, job_key)
+    store = TR.fresh_store(spark, store_root or scratch_path(spark, "store"))
+    return R.rerun_edited(t, job, edits, store, _backend(backend, store_root))
 
 
 def translate_until_complete(spark, root, job_key=EXAMPLE_JOB, backend: Backend | None = None, max_rounds=5, store_root=None) -> DataFrame:
     t = _tables(spark, root)
     store = TR.resume_store(t, store_root or scratch_path(spark, "store"))
-    return R.translate_until_complete(t, _job(t, job_key), store, backend or DryRunBackend(), max_rounds).chunks
+    return R.translate_until_complete(t, _job(t, job_key), store, _backend(backend, store_root), max_rounds).chunks
 
 
 def select_split(spark, root, dataset=EXAMPLE_DATASET, config="default", split="train") -> DataFrame:

@@ -82,6 +82,11 @@ def template_segments(body, src, trg) -> Column:
     )
 
 
+def template_pieces(body: str, src: str, trg: str) -> list[str]:
+    """The same pieces as plain strings."""
+    return [src.join(part.replace(PLACEHOLDER_TRG, trg) for part in piece.split(PLACEHOLDER_SRC)) for piece in body.split(PLACEHOLDER_TEXT)]
+
+
 def render_segments(segments: Column, text) -> Column:
     """Insert a cell at every `{text}` place; a null cell gives a null prompt."""
     t = _col(text)

@@ -64,14 +64,23 @@ class Store:
     `root` is where new waves and manifest rows are appended:
     `<root>/cells/job_key=<k>/wave=<w>/` and `<root>/manifest/`.  Optional
     base tables (cells and manifest left by earlier runs, or by another
-    writer) are read along with it but never modified.
+    writer) are read along with it but never modified.  `base_hashes`
+    (job_key, job_hash) says which descriptions they were made under.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base_cells: DataFrame | None = None, base_manifest: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base_cells: DataFrame | None = None,
+        base_manifest: DataFrame | None = None,
+        base_hashes: DataFrame | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_cells = base_cells
         self.base_manifest = base_manifest
+        self.base_hashes = base_hashes
 
     @property
     def cells_path(self) -> str:
@@ -109,21 +118,24 @@ class Store:
     def manifest(self, hashes: DataFrame | None = None) -> DataFrame:
         """All manifest rows, or, given (job_key, job_hash), only those of these descriptions.
 
-        Rows that name no description, such as those of the base table, belong to any.
+        Rows that name no description belong to any.
         """
         return self.described_manifest(hashes).select(*MANIFEST_COLUMNS)
 
     def described_manifest(self, hashes: DataFrame | None = None) -> DataFrame:
         """The rows of `manifest` with the description (`job_hash`) that each belongs to."""
-        own = self._read(self.manifest_path, OWN_MANIFEST_SCHEMA)
-        if hashes is not None:
-            own = own.join(hashes.withColumnRenamed("job_hash", "_current"), "job_key", "left")
-            own = own.where("job_hash is null or job_hash = _current")
-        own = own.select(*MANIFEST_COLUMNS, "job_hash")
+        rows = self._read(self.manifest_path, OWN_MANIFEST_SCHEMA).select(*MANIFEST_COLUMNS, "job_hash")
         if self.base_manifest is not None:
-            base = self.base_manifest.select(*MANIFEST_COLUMNS, F.lit(None).cast("string").alias("job_hash"))
-            own = base.unionByName(own)
-        return own
+            base = self.base_manifest.select(*MANIFEST_COLUMNS)
+            if self.base_hashes is None:
+                base = base.withColumn("job_hash", F.lit(None).cast("string"))
+            else:
+                base = base.join(self.base_hashes, "job_key", "left")
+            rows = base.select(*rows.columns).unionByName(rows)
+        if hashes is not None:
+            rows = rows.join(hashes.withColumnRenamed("job_hash", "_current"), "job_key", "left")
+            rows = rows.where("job_hash is null or job_hash = _current").drop("_current")
+        return rows.select(*MANIFEST_COLUMNS, "job_hash")
 
     def write_cells(self, cells: DataFrame) -> None:
         """Append one wave's cells; each (job, wave) lands in its own folder."""
@@ -146,13 +158,18 @@ class Store:
         """(job_key, wave): the highest wave of each job that was in use before the store was compacted."""
         return self._read(f"{self.root}/retired_waves", StructType([CELL_SCHEMA["job_key"], CELL_SCHEMA["wave"]]))
 
+    def used_waves(self, job_key: str | None = None) -> DataFrame:
+        """(job_key, wave): the highest wave of each job ever used, also by cells without a manifest row or before compacting."""
+        tables = (self.manifest(), self.cells(), self.retired_waves())
+        if job_key is not None:
+            tables = tuple(t.where(F.col("job_key") == job_key) for t in tables)
+        used = [t.groupBy("job_key").agg(F.max("wave").alias("wave")) for t in tables]
+        return used[0].unionByName(used[1]).unionByName(used[2]).groupBy("job_key").agg(F.max("wave").alias("wave"))
+
     def next_wave(self, job_key: str) -> int:
         """1 + the highest wave the job has used anywhere in the store."""
-        m = self.manifest().where(F.col("job_key") == job_key).agg(F.max("wave")).first()[0]
-        c = self.cells().where(F.col("job_key") == job_key).agg(F.max("wave")).first()[0]
-        r = self.retired_waves().where(F.col("job_key") == job_key).agg(F.max("wave")).first()[0]
-        used = [w for w in (m, c, r) if w is not None]
-        return (max(used) + 1) if used else 0
+        used = self.used_waves(job_key).first()
+        return 0 if used is None else used["wave"] + 1
 
 
 def job_column_lists(job_specs: DataFrame) -> DataFrame:

@@ -39,9 +39,10 @@ from tessera.functions import text as T
 from tessera.operators import inference
 from tessera.operators.chunks import require_chunk_size, require_start
 from tessera.operators.jobs import JobError, JobSpec, chunk_of, check_job, split_rows, template_body
+from tessera.operators.pieces import join_pieces, pieces_of
 from tessera.operators.store import WAVE_KEY, Store, StoreState, widen_cells
 from tessera.operators.tokens import Tokenizer
-from tessera.session import shuffle_partitions
+from tessera.session import is_written, shuffle_partitions, ship_package
 from tessera.sources.tables import JobTables, text_columns
 
 JOB_FIELDS = StructType(
@@ -156,8 +157,6 @@ def translate_columns(
         return T.render_with(template, F.col(f"`{c}`"), F.lit(job.src_language), F.lit(job.trg_language))
 
     if not isinstance(template, str):
-        from tessera.session import ship_package
-
         ship_package(rows.sparkSession)
     df = rows.withColumn("_max_length", F.lit(int(job.max_length))).withColumn("_batch_size", F.lit(int(job.batch_size)))
     specs, drop = [], ["_max_length", "_batch_size"]
@@ -241,6 +240,18 @@ def job_cells(jobs: DataFrame, source_rows: DataFrame, done: DataFrame) -> DataF
     )
 
 
+def _cut_cells(cells: DataFrame, jobs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The same cells in pieces that fit the model, each with its number (`piece`) and the `gap` before it."""
+    ship_package(cells.sparkSession)
+    cells = cells.join(F.broadcast(_job_rules(jobs)), "job_key")
+    limit = F.when(F.col("compat"), F.lit(1 << 62)).otherwise(F.col("_max_length"))
+    cells = cells.select("*", F.posexplode(pieces_of(F.col("cell"), F.col("segments"), limit, tokenizer)).alias("piece", "_part"))
+    text = F.col("_part.text")
+    send, pre_error, _ = cell_request(text, T.render_segments(F.col("segments"), text), F.col("compat"))
+    changed = {"cell": text, "_send": F.when(pre_error.isNull(), send), "gap": F.col("_part.gap")}
+    return cells.withColumns(changed).drop("_part", "segments", "compat")
+
+
 def _job_rules(jobs: DataFrame) -> DataFrame:
     """Per job: its template segments and mode, joined back after inference so
     they do not travel through the Python stage with every cell."""
@@ -262,21 +273,9 @@ class RunOutcome:
 
 
 def next_waves(jobs: DataFrame, store: Store, job_key: str | None = None) -> DataFrame:
-    """Per job, 1 + the highest wave it has used in the manifest or the cells."""
-    keys = jobs.select("job_key")
-    manifest, cells = store.manifest(), store.cells()
-    if job_key is not None:
-        manifest = manifest.where(F.col("job_key") == job_key)
-        cells = cells.where(F.col("job_key") == job_key)
-    used = (
-        manifest.select("job_key", "wave")
-        .unionByName(cells.select("job_key", "wave"))
-        .join(keys, "job_key", "left_semi")
-        .groupBy("job_key")
-        .agg(F.max("wave").alias("_max_wave"))
-    )
-    return keys.join(used, "job_key", "left").select(
-        "job_key", (F.coalesce(F.col("_max_wave"), F.lit(-1)) + 1).cast("long").alias("wave")
+    """Per job, 1 + the highest wave it has ever used in the store."""
+    return jobs.select("job_key").join(store.used_waves(job_key), "job_key", "left").select(
+        "job_key", F.coalesce(F.col("wave") + 1, F.lit(0)).cast("long").alias("wave")
     )
 
 
@@ -289,6 +288,7 @@ def run_jobs(
     tokenizer: Tokenizer | None = None,
     job_specs: DataFrame | None = None,
     job_key: str | None = None,
+    cut_long: bool = False,
 ) -> RunOutcome:
     """Compute every pending chunk of every job once and save it as a new wave.
 
@@ -296,16 +296,24 @@ def run_jobs(
     JOB_COLUMNS layout.  `job_specs` (default: `jobs`) tells which columns
     each job lists when the store's completeness is judged.  Given a
     `job_key`, every store scan is limited to that job's files and rows.
+
+    With `cut_long`, cells that are too long for the model by the tokenizer's
+    count are sent in pieces (see `operators.pieces`), except in compatibility mode.
     """
     specs = job_specs if job_specs is not None else jobs.select("job_key", "columns")
     hashes = job_hashes(jobs)
     state = StoreState(specs, store.manifest(hashes), store.cells(), job_key)
     done = reusable_chunks(jobs, source_rows, state)
     cells = job_cells(jobs, source_rows, done)
+    piece = []
+    if cut_long:
+        if tokenizer is None:
+            raise JobError("cutting long cells needs a tokenizer")
+        cells, piece = _cut_cells(cells, jobs, tokenizer), ["piece", "gap"]
     # Spread by cell, not by chunk: one job with a huge chunk (or most rows in
     # one chunk) must not put the model calls of that chunk in one task.
     # Per-chunk outcomes are aggregated later from the staging table.
-    cells = cells.repartition(_inference_partitions(cells), "job_key", "chunk_id", "row_pos", "column_name")
+    cells = cells.repartition(_inference_partitions(cells), "job_key", "chunk_id", "row_pos", "column_name", *piece[:1])
     generated = inference.generate(
         cells,
         [inference.PromptColumn("_send", "_raw", "_gen_error", "_called")],
@@ -333,13 +341,16 @@ def run_jobs(
         "column_index",
         cell_value(F.col("cell"), F.col("_raw"), error, needle).alias("value"),
         error.alias("error"),
-        "_called",
+        F.col("_called").cast("long").alias("calls"),
+        *piece,
     )
     staging_path = f"{store.root}/staging/run-{uuid.uuid4().hex}"
     # The single action that runs inference.  With nothing pending no task
     # sends a prompt, so no backend is loaded.
     staged.write.parquet(staging_path)
     staged = spark.read.parquet(staging_path)
+    if cut_long:
+        staged = join_pieces(staged, ["job_key", "wave", "chunk_id", "row_pos", "column_name", "column_index"])
     waves = [tuple(r) for r in staged.select("job_key", "wave").distinct().collect()]
     wave_df = spark.createDataFrame(waves, "job_key string, wave long")
     if not waves:
@@ -364,7 +375,7 @@ def run_jobs(
         "job_key", "chunk_id", "wave", "n_rows", F.lit("failed").alias("status"), F.col("_first_error.msg").alias("error")
     )
     chunk_rows = save_wave(store, saved, wave_df, failed, hashes)
-    calls = staged.groupBy("job_key").agg(F.sum(F.col("_called").cast("long")).alias("cells_generated"))
+    calls = staged.groupBy("job_key").agg(F.sum("calls").alias("cells_generated"))
     return RunOutcome(staging_path, wave_df, chunk_rows, calls)
 
 
@@ -478,13 +489,14 @@ def run_job(
     tokenizer: Tokenizer | None = None,
     source_rows: DataFrame | None = None,
     compute: bool = True,
+    cut_long: bool = False,
 ) -> JobRun:
     """Run one job as a resumable run and return its merged table in source order.
 
     Chunks with a complete saved wave are reused; pending chunks at or after
     the start chunk are computed; nothing is computed below it.  With
     `compute=False` (or a start past the last chunk) this is a merge-only run
-    that loads no model.
+    that loads no model.  `cut_long` sends cells that are too long in pieces.
     """
     spark = tables.spark
     source = source_rows if source_rows is not None else tables.source_rows
@@ -498,7 +510,7 @@ def run_job(
             raise JobError("a backend is needed to compute chunks")
         jobs = job_frame(spark, job, body)
         outcome = run_jobs(
-            spark, jobs, split_rows(source, job), store, backend, tokenizer, job_key=job.job_key
+            spark, jobs, split_rows(source, job), store, backend, tokenizer, job_key=job.job_key, cut_long=cut_long
         )
     state = job_state(tables, store, job)
     return JobRun(job, merged_result(source, job, state), chunk_report(source, job, state), outcome)
@@ -509,5 +521,14 @@ def fresh_store(spark: SparkSession, root: str) -> Store:
 
 
 def resume_store(tables: JobTables, root: str) -> Store:
-    """A store that layers new waves under `root` over the tables' own store."""
-    return Store(tables.spark, root, base_cells=tables.saved_cells, base_manifest=tables.chunk_log)
+    """A store that layers new waves under `root` over the tables' own store.
+
+    The first time, the descriptions that the tables hold are recorded as those
+    that their chunks were made under, so a job edited later doesn't reuse them.
+    """
+    spark = tables.spark
+    path = f"{root.rstrip('/')}/base_descriptions"
+    if not is_written(spark, path):
+        described = tables.job_specs.join(tables.prompt_templates.select("template_id", "body"), "template_id", "left")
+        job_hashes(described.select(*JOB_COLUMNS).fillna({"max_length": 8000, "compat": False})).write.mode("overwrite").parquet(path)
+    return Store(spark, root, base_cells=tables.saved_cells, base_manifest=tables.chunk_log, base_hashes=spark.read.parquet(path))

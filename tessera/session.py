@@ -68,6 +68,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to `path` has finished, by the marker that it leaves last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write a table once under the shared checkpoint folder and read it back.
 

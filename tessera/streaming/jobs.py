@@ -37,7 +37,7 @@ from tessera.operators import rawlog
 from tessera.operators.store import CELL_COLUMNS, MANIFEST_COLUMNS, StoreState
 from tessera.plans import publish as P
 from tessera.plans import translate as TR
-from tessera.session import ship_package
+from tessera.session import is_written, ship_package
 from tessera.sources.tables import JobTables
 
 
@@ -153,12 +153,6 @@ def current_status(spark: SparkSession, sink: str) -> DataFrame:
 # ---- Translating appended rows --------------------------------------------------------
 
 
-def _written(spark: SparkSession, path: str) -> bool:
-    """Whether a write to `path` has finished, by the marker that it leaves last."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
-
-
 def run_translate_appends(stream: DataFrame, tables: JobTables, job: J.JobSpec, backend: Backend, sink: str, checkpoint: str) -> None:
     """Translate each micro-batch of appended split rows once, keeping the errors of failed cells."""
     J.check_job(tables, job)
@@ -167,7 +161,7 @@ def run_translate_appends(stream: DataFrame, tables: JobTables, job: J.JobSpec,
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         path = f"{sink}/data/batch_id={batch_id}"
-        if _written(spark, path):
+        if is_written(spark, path):
             return
         rows = J.split_rows(batch, job).where(F.col("row_pos") >= F.lit(job.start_chunk * job.chunk_size))
         out = TR.translate_columns(rows, job, body, backend, messages=True)

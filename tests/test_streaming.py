@@ -76,7 +76,7 @@ def test_translate_appends_once(spark, sf01, work):
     assert len(os.listdir(log)) == loads_after_first
     cols = [*t.source_rows.columns, "chunk_id", *job.output_names()]
     got = SJ.translated_appends(spark, f"{work}/sink", cols)
-    fresh = catalog.translate_split(spark, sf01, store_root=f"{work}/store")
+    fresh = catalog.translate_split(spark, sf01, backend=DryRunBackend(), store_root=f"{work}/store")
     assert rows(got) == rows(fresh)
 
 

@@ -94,7 +94,7 @@ def test_translate_split_and_resume(spark, sf01, work):
     job = job_row(sf01, JOB)
     body = body_of(sf01, job)
     rows = split_rows(sf01, job)
-    fresh = catalog.translate_split(spark, sf01, store_root=f"{work}/fresh").collect()
+    fresh = catalog.translate_split(spark, sf01, backend=DryRunBackend(), store_root=f"{work}/fresh").collect()
     assert [r["row_pos"] for r in fresh] == sorted(r["row_pos"] for r in rows)
     for g in fresh:
         src = next(r for r in rows if r["row_pos"] == g["row_pos"])
@@ -104,7 +104,7 @@ def test_translate_split_and_resume(spark, sf01, work):
 
     done = done_chunks(sf01, job)
     saved = {(c["row_pos"], c["column_name"]): c["value"] for c in table(sf01, "saved_cells") if c["job_key"] == JOB and done.get(c["chunk_id"]) == c["wave"]}
-    resumed = catalog.resume_translation(spark, sf01, store_root=f"{work}/resumed").collect()
+    resumed = catalog.resume_translation(spark, sf01, backend=DryRunBackend(), store_root=f"{work}/resumed").collect()
     assert [r["row_pos"] for r in resumed] == sorted(r["row_pos"] for r in rows)
     for g in resumed:
         src = next(r for r in rows if r["row_pos"] == g["row_pos"])
@@ -122,7 +122,7 @@ def test_merge_only_and_from_chunk(spark, sf01, work):
     merged = catalog.merge_only_run(spark, sf01).collect()
     assert [r["row_pos"] for r in merged] == sorted(r["row_pos"] for r in rows if r["row_pos"] // 20 in done)
     start = 2
-    got = catalog.translate_from_chunk(spark, sf01, start=start, store_root=f"{work}/from").collect()
+    got = catalog.translate_from_chunk(spark, sf01, start=start, backend=DryRunBackend(), store_root=f"{work}/from").collect()
     expect = sorted(r["row_pos"] for r in rows if r["row_pos"] // 20 >= start or r["row_pos"] // 20 in done)
     assert [r["row_pos"] for r in got] == expect
 
@@ -135,7 +135,7 @@ def test_run_all_jobs_counts_calls(spark, sf01, work):
 
     t = JobTables(spark, sf01)
     valid = {r.job_key: r.valid for r in validate_job_specs(t).collect()}
-    out = {r.job_key: r for r in catalog.run_all_jobs(spark, sf01, store_root=f"{work}/all").collect()}
+    out = {r.job_key: r for r in catalog.run_all_jobs(spark, sf01, backend=DryRunBackend(), store_root=f"{work}/all").collect()}
     assert set(out) == set(valid)
     for key, ok in valid.items():
         if not ok:
