@@ -20,6 +20,7 @@ from tessera.operators import audit, chunks, inference, jobs as J, profile, prog
 from tessera.operators.tokens import CodePointTokenizer, Tokenizer, decode_column, token_budget as _token_budget, tokenize_column
 from tessera.plans import compact as C
 from tessera.plans import publish as P
+from tessera.plans import repair as RP
 from tessera.plans import runs as R
 from tessera.plans import translate as TR
 from tessera.session import scratch_path
@@ -589,6 +590,13 @@ def translate_long_cells(spark, root, job_key=EXAMPLE_JOB, backend: Backend | No
     return run.result.join(sent, "row_pos", "left").select(*run.result.columns, F.coalesce("pieces", F.lit(0)).alias("pieces")).orderBy("row_pos")
 
 
+def repair_translations(spark, root, backend: Backend | None = None, store_root=None) -> DataFrame:
+    """Translate again every finished cell that leaks its prompt or copies its source; the rewritten chunks."""
+    t = _tables(spark, root)
+    store = TR.resume_store(t, store_root or scratch_path(spark, "store"))
+    return RP.repair_translations(t, store, _backend(backend, store_root))
+
+
 #: Edits of `rerun_edited_job`, in the order they are tried: field and new value, or a function of the old one.
 RERUN_EDITS = (
     (None, None),

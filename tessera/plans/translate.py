@@ -223,6 +223,11 @@ def job_cells(jobs: DataFrame, source_rows: DataFrame, done: DataFrame) -> DataF
     long = rows.select("job_key", "chunk_id", "row_pos", *cols).unpivot(
         ["job_key", "chunk_id", "row_pos"], cols, "column_name", "cell"
     )
+    return requests(long, jobs)
+
+
+def requests(long: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The prompt request and settings of cells (job_key, chunk_id, row_pos, column_name, cell) of the jobs' columns."""
     cells = long.join(_job_settings(jobs), ["job_key", "column_name"])
     prompt = T.render_segments(F.col("segments"), F.col("cell"))
     send, pre_error, needle = cell_request(F.col("cell"), prompt, F.col("compat"))
@@ -279,37 +284,14 @@ def next_waves(jobs: DataFrame, store: Store, job_key: str | None = None) -> Dat
     )
 
 
-def run_jobs(
-    spark: SparkSession,
-    jobs: DataFrame,
-    source_rows: DataFrame,
-    store: Store,
-    backend: Backend,
-    tokenizer: Tokenizer | None = None,
-    job_specs: DataFrame | None = None,
-    job_key: str | None = None,
-    cut_long: bool = False,
-) -> RunOutcome:
-    """Compute every pending chunk of every job once and save it as a new wave.
-
-    `jobs` must hold valid jobs only (see `jobs.validation`), in the
-    JOB_COLUMNS layout.  `job_specs` (default: `jobs`) tells which columns
-    each job lists when the store's completeness is judged.  Given a
-    `job_key`, every store scan is limited to that job's files and rows.
+def stage_cells(
+    cells: DataFrame, jobs: DataFrame, store: Store, backend: Backend, tokenizer: Tokenizer | None, job_key: str | None = None, piece: list[str] | None = None
+) -> str:
+    """Send the requests to the model and write their outputs once, with each job's next wave; returns the path.
 
-    With `cut_long`, cells that are too long for the model by the tokenizer's
-    count are sent in pieces (see `operators.pieces`), except in compatibility mode.
+    `piece` names further columns to keep; the first tells the parts of a cell apart.
     """
-    specs = job_specs if job_specs is not None else jobs.select("job_key", "columns")
-    hashes = job_hashes(jobs)
-    state = StoreState(specs, store.manifest(hashes), store.cells(), job_key)
-    done = reusable_chunks(jobs, source_rows, state)
-    cells = job_cells(jobs, source_rows, done)
-    piece = []
-    if cut_long:
-        if tokenizer is None:
-            raise JobError("cutting long cells needs a tokenizer")
-        cells, piece = _cut_cells(cells, jobs, tokenizer), ["piece", "gap"]
+    piece = piece or []
     # Spread by cell, not by chunk: one job with a huge chunk (or most rows in
     # one chunk) must not put the model calls of that chunk in one task.
     # Per-chunk outcomes are aggregated later from the staging table.
@@ -348,6 +330,41 @@ def run_jobs(
     # The single action that runs inference.  With nothing pending no task
     # sends a prompt, so no backend is loaded.
     staged.write.parquet(staging_path)
+    return staging_path
+
+
+def run_jobs(
+    spark: SparkSession,
+    jobs: DataFrame,
+    source_rows: DataFrame,
+    store: Store,
+    backend: Backend,
+    tokenizer: Tokenizer | None = None,
+    job_specs: DataFrame | None = None,
+    job_key: str | None = None,
+    cut_long: bool = False,
+) -> RunOutcome:
+    """Compute every pending chunk of every job once and save it as a new wave.
+
+    `jobs` must hold valid jobs only (see `jobs.validation`), in the
+    JOB_COLUMNS layout.  `job_specs` (default: `jobs`) tells which columns
+    each job lists when the store's completeness is judged.  Given a
+    `job_key`, every store scan is limited to that job's files and rows.
+
+    With `cut_long`, cells that are too long for the model by the tokenizer's
+    count are sent in pieces (see `operators.pieces`), except in compatibility mode.
+    """
+    specs = job_specs if job_specs is not None else jobs.select("job_key", "columns")
+    hashes = job_hashes(jobs)
+    state = StoreState(specs, store.manifest(hashes), store.cells(), job_key)
+    done = reusable_chunks(jobs, source_rows, state)
+    cells = job_cells(jobs, source_rows, done)
+    piece = []
+    if cut_long:
+        if tokenizer is None:
+            raise JobError("cutting long cells needs a tokenizer")
+        cells, piece = _cut_cells(cells, jobs, tokenizer), ["piece", "gap"]
+    staging_path = stage_cells(cells, jobs, store, backend, tokenizer, job_key, piece)
     staged = spark.read.parquet(staging_path)
     if cut_long:
         staged = join_pieces(staged, ["job_key", "wave", "chunk_id", "row_pos", "column_name", "column_index"])

@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 
-def _filesystem(path: str):
+def filesystem(path: str):
     import pyarrow.fs as pafs
 
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
     return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
 
 
 def _list_shards(path: str) -> list[str]:
     import pyarrow.fs as pafs
 
-    fs, base = _filesystem(path)
+    fs, base = filesystem(path)
     infos = fs.get_file_info(pafs.FileSelector(base, recursive=True))
     return sorted(i.path for i in infos if i.type == pafs.FileType.File and i.path.endswith(".arrow"))
 
@@ -33,7 +35,7 @@ def _list_shards(path: str) -> list[str]:
 def _open(path: str, shard: str):
     import pyarrow as pa
 
-    fs, _ = _filesystem(path)
+    fs, _ = filesystem(path)
     return pa.ipc.open_stream(fs.open_input_stream(shard))
 
 
