@@ -23,7 +23,7 @@ from tessera.llm.words import slices
 from tessera.session import ship_package
 
 #: Elements that never hold article text, whatever is around them.
-BOILERPLATE_TAGS = frozenset("head nav footer aside form menu dialog button select textarea iframe noscript template svg object script style".split())
+BOILERPLATE_TAGS = frozenset("head nav footer aside menu dialog button select textarea iframe noscript template svg object script style".split())
 #: Words in class, id or role that mark boilerplate.
 BOILERPLATE_NAMES = frozenset(
     """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
@@ -31,6 +31,13 @@ BOILERPLATE_NAMES = frozenset(
     popup promo promotion recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe
     toolbar widget""".split()
 )
+#: Further words that may follow one of those in a name without changing what it marks, as in `share-buttons`.
+LAYOUT_NAMES = frozenset(
+    "area bar block box btn button buttons col column container content group inner item items links list outer panel section slot text title unit wrap wrapper".split()
+)
+#: Marks that stand even on the element with most of a page's prose.
+READERS_NAMES = frozenset("comment comments disqus replies reply respond".split())
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that end the block of text before them.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
@@ -42,7 +49,7 @@ _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 _NAME = re.compile(r"[a-z]+")
 
 #: Log-odds of content by feature.
-IN_ARTICLE, IN_BOILERPLATE, PROSE, SHORT, ALL_LINKS = 5.0, -12.0, 1.5, -0.5, -4.0
+IN_ARTICLE, IN_BOILERPLATE, PROSE, SHORT, HEADING, ALL_LINKS = 5.0, -12.0, 1.5, -0.5, 1.0, -4.0
 #: Tie between neighbouring blocks, and its further part for blocks of one parent.
 ADJACENT, SAME_PARENT = 0.4, 0.6
 
@@ -59,8 +66,16 @@ class _Element(NamedTuple):
     tag: str
     number: int
     article: bool
-    boilerplate: bool
     hard: bool
+    marks: tuple[int, ...]
+
+
+def _marking(name: str) -> str | None:
+    """The word by which a class, id or role marks boilerplate: its last, or its first if only words of layout follow."""
+    words = _NAME.findall(name.lower())
+    if words and words[-1] in BOILERPLATE_NAMES:
+        return words[-1]
+    return words[0] if words and words[0] in BOILERPLATE_NAMES and LAYOUT_NAMES.issuperset(words[1:]) else None
 
 
 class _Blocks(HTMLParser):
@@ -68,8 +83,11 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack = [_Element("", 0, False, False, False)]
-        self.blocks: list[Block] = []
+        self.stack = [_Element("", 0, False, False, ())]
+        #: Text, log-odds without marks, place in the page and length of prose.
+        self.found: list[tuple[str, float, _Element, int]] = []
+        #: For each marked element whether more prose may overrule the mark.
+        self.marks: list[bool] = []
         self.text: list[str] = []
         self.linked, self.links, self.count = 0, 0, 0
 
@@ -77,13 +95,31 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             place = self.stack[-1]
-            words = text.count(" ") + 1
-            odds = IN_ARTICLE * place.article + IN_BOILERPLATE * place.boilerplate + ALL_LINKS * min(1.0, self.linked / len(text))
+            words, linked = text.count(" ") + 1, min(1.0, self.linked / len(text))
+            odds = IN_ARTICLE * place.article + ALL_LINKS * linked + HEADING * (place.tag in ("h1", "h2", "h3"))
             odds += PROSE if words >= 10 else SHORT if words < 4 else 0.0
-            self.blocks.append(Block(text, odds, place.number))
+            self.found.append((text, odds, place, len(text) if words >= 10 and linked < 0.5 and not place.hard else 0))
         self.text, self.linked = [], 0
 
+    def blocks(self) -> list[Block]:
+        """The blocks with all their evidence.
+
+        A mark is overruled if its element holds more than half of the prose,
+        as a form around the whole page does, and no article lies outside it.
+        """
+        prose, articles = [0] * len(self.marks), [0] * len(self.marks)
+        for _, _, place, size in self.found:
+            for m in place.marks:
+                prose[m] += size
+                articles[m] += place.article and not place.hard
+        total, all_articles = sum(size for *_, size in self.found), sum(p.article and not p.hard for _, _, p, _ in self.found)
+        stands = [not weak or 2 * prose[m] <= total or articles[m] < all_articles for m, weak in enumerate(self.marks)]
+        return [Block(t, odds + IN_BOILERPLATE * (p.hard or any(stands[m] for m in p.marks)), p.number) for t, odds, p, _ in self.found]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD and any(e.tag == "head" for e in self.stack):
+            # The head's closing tag may be left out.
+            self.handle_endtag("head")
         if tag in BLOCK_TAGS:
             self.end_block()
             if self.stack[-1].tag in _ENDS.get(tag, ()):
@@ -94,16 +130,17 @@ class _Blocks(HTMLParser):
             return
         self.links += tag == "a"
         up = self.stack[-1]
-        names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in _NAME.findall(value.lower())}
+        names = [n for key, value in attrs if key in ("class", "id", "role") and value for n in value.split()]
         opens = tag in ("article", "main") or "main" in names
-        hard = up.hard or tag in BOILERPLATE_TAGS
-        marked = tag not in ("html", "body", "main") and bool(names & BOILERPLATE_NAMES)
-        marked |= tag == "header" and not up.article
-        # An article is no boilerplate because of the names of what is wrapped around it.
-        boilerplate = hard or marked or (up.boilerplate and (up.article or not opens))
+        found = {m for n in names if (m := _marking(n))} if tag not in ("html", "body", "main") else set()
+        # An article is no boilerplate because of what is wrapped around it.
+        marks = () if opens and not up.article else up.marks
+        if found or tag == "form" or (tag == "header" and not up.article):
+            marks = (*marks, len(self.marks))
+            self.marks.append(not found & READERS_NAMES)
         self.count += 1
         number = self.count if tag in BLOCK_TAGS and tag not in ("p", "li") else up.number
-        self.stack.append(_Element(tag, number, up.article or opens, boilerplate, hard))
+        self.stack.append(_Element(tag, number, up.article or opens, up.hard or tag in BOILERPLATE_TAGS, marks))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -125,7 +162,7 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return parser.blocks()
 
 
 def label_blocks(blocks: list[Block]) -> list[bool]:

@@ -23,7 +23,7 @@ from tessera.session import materialize, ship_package
 KINDS = ("email", "ip", "card", "phone")
 #: A pattern needs so many different seeds, and identifiers this score, to be trusted.
 MIN_SEEDS, MIN_SCORE = 3, 0.8
-ROUNDS = 3
+ROUNDS = 5
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -124,21 +124,24 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def discover(mentions: DataFrame) -> DataFrame:
     """Kind and value of the looser identifiers that trusted patterns introduce.
 
-    `mentions` has kind, value, pattern and seed.  A pattern's score is the sum
-    of its identifiers' scores over their number plus one; an identifier's is
-    the chance that one of its patterns is right, and 1 for seeds.
+    `mentions` has kind, value, pattern and seed.  In each round a pattern's
+    trust is the sum of its identifiers' scores over their number plus one; it
+    needs `MIN_SEEDS` identifiers that are known by then.  An identifier's score
+    is the chance that one of its patterns is right, and 1 for seeds.  Those of
+    a high score count as known in the next round, so they lead to patterns that
+    no seed has.
     """
     edges = mentions.where("pattern is not null").groupBy("kind", "pattern", "value").agg(F.max("seed").alias("seed"))
-    seeded = edges.where("seed").groupBy("kind", "pattern").count().where(F.col("count") >= MIN_SEEDS)
-    edges = materialize(edges.join(seeded.select("kind", "pattern"), ["kind", "pattern"], "left_semi"), "pattern-graph")
-    scores = edges.groupBy("kind", "value").agg(F.max("seed").cast("double").alias("score"))
+    edges = materialize(edges, "pattern-graph")
+    scores = edges.groupBy("kind", "value").agg(F.max("seed").alias("seed"), F.max("seed").cast("double").alias("score"))
     for _ in range(ROUNDS):
-        patterns = edges.join(scores, ["kind", "value"]).groupBy("kind", "pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"))
-        doubt = F.sum(F.log(1 - F.col("trust")))
-        scores = edges.join(patterns, ["kind", "pattern"]).groupBy("kind", "value").agg(
-            F.max("seed").alias("seed"), F.when(F.max("seed"), F.lit(1.0)).otherwise(1 - F.exp(doubt)).alias("score")
+        known = F.count_if(F.col("score") >= MIN_SCORE)
+        patterns = edges.join(scores.select("kind", "value", "score"), ["kind", "value"]).groupBy("kind", "pattern")
+        patterns = patterns.agg(known.alias("known"), (F.sum("score") / (F.count("*") + 1)).alias("trust")).where(F.col("known") >= MIN_SEEDS)
+        found = edges.join(patterns, ["kind", "pattern"], "left").groupBy("kind", "value").agg(
+            F.max("seed").alias("seed"), (1 - F.exp(F.sum(F.log(1 - F.coalesce("trust", F.lit(0.0)))))).alias("score")
         )
-        scores = materialize(scores, "identifier-scores")
+        scores = materialize(found.withColumn("score", F.when(F.col("seed"), F.lit(1.0)).otherwise(F.col("score"))), "identifier-scores")
     return scores.where((F.col("score") >= MIN_SCORE) & ~F.col("seed")).select("kind", "value")
 
 
@@ -167,5 +170,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document: counts of strict identifiers by kind, their digest, and all spans."""
     found = find_personal_data(spark.read.parquet(f"{tables}/documents.parquet"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+
+    def count(kind: int) -> Column:
+        # Spark would pass the element's index as a second parameter of the lambda.
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

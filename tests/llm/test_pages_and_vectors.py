@@ -2,11 +2,16 @@
 
 import hashlib
 import random
+import re
+from itertools import product
 
 import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tessera.llm.article_text import add_article_text, article_text
+from tessera.llm.article_text import ADJACENT, SAME_PARENT, Block, add_article_text, article_text, label_blocks, page_blocks
 from tessera.llm.vector_search import nearest, search_block
 from tessera.llm.web_archive import read_bundles, read_record, write_bundles
 from tessera.session import scratch_path
@@ -44,6 +49,51 @@ def test_article_text_leaves_out_the_rest(spark):
     assert [r.text for r in add_article_text(df).orderBy("page_id").collect()][:3] == [want, "", ""]
 
 
+PROSE = "<p>This is the article text that has more than ten words in it.</p>"
+BARE = re.sub("<[^>]*>", "", PROSE)
+
+
+@pytest.mark.parametrize(
+    "html, want",
+    [
+        (f"<head><title>T</title><meta charset=utf-8><body>{PROSE}", BARE),
+        (f"<form id=page><nav><a href=x>Home</a></nav>{PROSE}{PROSE}<input></form>", f"{BARE} {BARE}"),
+        (f"<div class=related>{PROSE}</div><div class=footer-links>Imprint</div>", BARE),
+        (f"<article>{PROSE}<p class=share-price>It rose.</p><div class=share-buttons>Send</div></article>", f"{BARE} It rose."),
+        (f"<div class=menu><a href=x>Home</a></div><h1>Title</h1>{PROSE}", f"Title {BARE}"),
+        (f"<article>{PROSE}</article><div class=related>{PROSE * 5}</div>", BARE),
+        (f"<div>{PROSE}</div><div class=comments>{PROSE * 5}</div>", BARE),
+        (f"<article>{PROSE}<form><p>Write to us</p></form></article>", BARE),
+    ],
+)
+def test_marks_are_weighed_against_the_page(html, want):
+    assert article_text(html) == want
+
+
+def test_short_lines_follow_their_neighbours():
+    blocks = page_blocks(f'<div>{PROSE}<p>"No."</p>{PROSE}</div><div>Hi there</div>')
+    assert [b.odds > 0 for b in blocks] == [True, False, True, False]
+    assert label_blocks(blocks) == [True, True, True, False]
+
+
+@given(st.lists(st.tuples(st.sampled_from([-4.0, -1.1, -0.9, -0.5, -0.2, 0.3, 0.7, 1.2, 3.0]), st.integers(0, 2)), max_size=9))
+@settings(deadline=None)
+def test_cut_costs_no_more_than_any_labelling(rows):
+    blocks = [Block("x", odds, parent) for odds, parent in rows]
+
+    def cost(labels):
+        total = sum(abs(b.odds) for b, content in zip(blocks, labels, strict=True) if content != (b.odds > 0))
+        last = {}
+        for i, b in enumerate(blocks):
+            total += ADJACENT * (i > 0 and labels[i] != labels[i - 1])
+            total += SAME_PARENT * (b.parent in last and labels[i] != labels[last[b.parent]])
+            last[b.parent] = i
+        return total
+
+    best = min(map(cost, product([False, True], repeat=len(blocks))))
+    assert cost(label_blocks(blocks)) == pytest.approx(best)
+
+
 def test_search_matches_brute_force_with_ties_and_odd_vectors(spark):
     rng = random.Random(1)
     rows = [(i, [rng.choice([-0.5, 0.0, 0.25, 0.1]) for _ in range(20)]) for i in range(150)] + [(i, [0.5] * 20) for i in range(150, 170)]

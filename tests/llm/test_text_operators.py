@@ -16,7 +16,7 @@ from tessera.llm.components import connected_components
 from tessera.llm.language import add_language, keep_identified, train
 from tessera.llm.language_model import PieceModel, score_documents
 from tessera.llm.near_duplicates import joining_links, keep_one_per_class, near_duplicate_classes, similarities, similarity
-from tessera.llm.personal_data import find_personal_data, strict_spans
+from tessera.llm.personal_data import document_personal_data, find_personal_data, strict_spans
 from tessera.llm.repeated_lines import drop_repeated_lines
 from tessera.llm.source_mix import mix_sources
 from tessera.llm.words import ALPHANUMERIC, utf8, word_hashes
@@ -254,6 +254,24 @@ def test_contexts_find_looser_identifiers(docs):
     assert not got[51].spans and not got[900].spans and len(got[0].base) == 1
 
 
+def test_discovered_identifiers_lead_to_new_patterns(docs):
+    # Phone numbers are made up.  No number after "ring at" has the strict format, but some follow "please call" too.
+    rows = [(i, f"so please call +1 (555) 010-{1000 + i} or write", "en", "s") for i in range(30)]
+    rows += [(100 + i, f"so please call 555 010 20{10 + i} today", "en", "s") for i in range(8)]
+    rows += [(200 + i, f"then ring at 555 010 20{10 + i} today", "en", "s") for i in range(8)]
+    rows += [(300, "then ring at 555 010 9999 today", "en", "s"), (301, "serial no 555 010 9998 today", "en", "s")]
+    got = {r.doc_id: len(r.spans) for r in find_personal_data(docs(rows)).collect()}
+    assert got[100] == got[200] == got[300] == 1 and got[301] == 0
+
+
+def test_counts_by_kind_are_those_of_the_patterns(spark, work):
+    # Addresses and numbers are made up.
+    texts = ["a@b.co, c@d.org and 10.0.0.1", "card 4111 1111 1111 1111, not 4111 1111 1111 1112", "+44 20 7946 0000 or +1 555 010 2000; 999.1.1.1", "none", "", None]
+    spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string").write.parquet(f"{work}/documents.parquet")
+    got = {r["doc_id"]: tuple(r[f"n_{k}"] for k in ("email", "ip", "card", "phone")) for r in document_personal_data(spark, work).collect()}
+    assert got == {0: (2, 1, 0, 0), 1: (0, 0, 1, 0), 2: (0, 0, 0, 2), 3: (0,) * 4, 4: (0,) * 4, 5: (0,) * 4}
+
+
 def test_mix_meets_its_targets(docs):
     rng = random.Random(6)
     rows = [(i, " ".join(words(rng, rng.randrange(1, 60))), "en", "abc"[min(i % 7, 2)]) for i in range(300)] + ODD
