@@ -551,6 +551,12 @@ def publish_finished_chunks(spark, root, job_key=EXAMPLE_JOB, publish_root=None)
     return publish_translation(spark, root, job_key, True, publish_root)
 
 
+def publish_all_jobs(spark, root, allow_partial=True, publish_root=None) -> DataFrame:
+    """Publish every valid job that names a destination; what became of each."""
+    t = _tables(spark, root)
+    return P.publish_all_jobs(t, _state(t), publish_root or scratch_path(spark, "published"), allow_partial)
+
+
 def upsert_published(spark, root, job_key=EXAMPLE_JOB, cutoff_wave=20) -> DataFrame:
     """Publish from waves below the cutoff, then upsert every wave by row_pos.
 

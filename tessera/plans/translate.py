@@ -450,9 +450,14 @@ def merged_result(source_rows: DataFrame, job: JobSpec, state: StoreState, order
 
     A job that lists no column has nothing to wait for: its rows from the start chunk on are copied.
     """
+    return merge_cells(source_rows, job, state.current_cells(), order, with_chunk, with_wave)
+
+
+def merge_cells(source_rows: DataFrame, job: JobSpec, cells: DataFrame, order: bool = True, with_chunk: bool = True, with_wave: bool = False) -> DataFrame:
+    """The same from the current cells of the job's done chunks."""
     rows = split_rows(source_rows, job)
     extra = ("wave",) if with_wave else ()
-    wide = widen_cells(state.current_cells(), list(job.columns), job.trg_language, extra=extra).drop("job_key", "chunk_id")
+    wide = widen_cells(cells, list(job.columns), job.trg_language, extra=extra).drop("job_key", "chunk_id")
     if job.columns:
         out = rows.join(wide, "row_pos")
     else:

@@ -2,16 +2,21 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera import catalog
 from tessera.backends import CallableBackend, DryRunBackend
-from tessera.operators.store import CELL_SCHEMA, MANIFEST_SCHEMA, Store
+from tessera.operators.jobs import JobError
+from tessera.operators.store import CELL_SCHEMA, MANIFEST_SCHEMA, Store, StoreState
 from tessera.plans import memory as M
 from tessera.plans import translate as TR
 from tessera.plans.messages import translate_messages
+from tessera.plans.publish import publish_all_jobs
 from tessera.plans.repair import repair_translations
 from tessera.plans.runs import rerun_edited
+from tessera.sources.datasets import read_dataset
 from tessera.sources.tables import JobTables
 from tests.test_pipeline import expected_output, make_tables
 
@@ -122,3 +127,39 @@ def test_repairs_that_fail_leave_the_chunk(spark, work):
     assert repair_translations(t, store, DryRunBackend(fail_on=["question 2"])).count() == 0
     assert store.manifest().where(F.col("status") == "failed").count() == 1
     assert TR.job_state(t, store, job).done_chunks().first()["wave"] == 0
+
+
+def test_jobs_that_share_a_destination(spark, work):
+    def job(key, split, to, **changes):
+        fields = {"config": "default", "columns": ["problem"], "trg": "German", "start": 0} | changes
+        return (key, "qa", fields["config"], split, fields["columns"], "English", fields["trg"], 20, fields["start"], 8000, 4, "m", None, False, "t1", to, NOW)
+
+    rows = [("qa", "default", "test", i, f"q{i}", "a", None, 1, [], NOW) for i in range(5)]
+    jobs = [
+        job("whole", "train", "store://team/set"),
+        job("part", "test", "store://team/set", columns=["problem", "solution"]),
+        job("clash1", "train", "store://team/other"),
+        job("clash2", "train", "store://team/other", trg="Dutch"),
+        job("invalid", "none", "store://team/set"),
+        job("private", "train", None),
+    ]
+    t = make_tables(spark, f"{work}/tables", extra_rows=rows, jobs=jobs)
+    store = Store(spark, f"{work}/store")
+    TR.run_job(t, TR.JobSpec.from_row(t.job_specs.where("job_key = 'whole'").first()), store, DryRunBackend())
+    state = StoreState(t.job_specs, store.manifest(), store.cells())
+
+    def published(name, allow_partial):
+        report = publish_all_jobs(t, state, f"{work}/{name}", allow_partial).collect()
+        return {r["job_key"]: (r["status"], r["complete"], r["n_rows"]) for r in report}
+
+    clash = {"clash1": ("clash", False, 0), "clash2": ("clash", False, 0)}
+    assert published("strict", False) == {"whole": ("published", True, 45), "part": ("refused", False, 0), **clash}
+    TR.run_job(t, TR.JobSpec.from_row(t.job_specs.where("job_key = 'part'").first()), store, DryRunBackend())
+    state = StoreState(t.job_specs, store.manifest(), store.cells())
+    assert published("all", True) == {"whole": ("published", True, 45), "part": ("published", True, 5), **clash}
+    schema = StructType([*t.source_rows.schema.fields]).add("problem_German", "string").add("solution_German", "string")
+    back = read_dataset(spark, f"{work}/all/team", "set", schema)
+    assert {r["split"]: r["count"] for r in back.groupBy("split").count().collect()} == {"train": 45, "test": 5}
+    assert back.where("split = 'train' and row_pos = 7").first()["problem_German"] == expected_output("question 7")
+    with pytest.raises(JobError, match="exists already"):
+        publish_all_jobs(t, state, f"{work}/all")

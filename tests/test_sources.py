@@ -5,6 +5,7 @@ import os
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.sources import datasets as D
 from tessera.sources.shards import read_saved_shards
@@ -76,3 +77,16 @@ def test_a_narrower_type_than_declared_fails(spark, work):
     spark.createDataFrame([("train", 1)], "split string, row_pos int").write.partitionBy("split").parquet(f"{work}/x/default")
     with pytest.raises(D.DatasetError, match="row_pos"):
         D.read_dataset(spark, work, "x", spark.createDataFrame([], "row_pos long").schema)
+
+
+def test_json_numbers_are_no_text(spark, work):
+    schema = StructType.fromDDL("split string, a string, t array<string>, m struct<q:string>, n int")
+    lines = ['{"a": "1", "t": ["x", null], "m": {"q": null}, "n": 3}', "", '{"a": null}']
+    for name, more in (("fine", []), ("number", ['{"a": 5}']), ("listed", ['{"t": ["x", 5]}']), ("nested", ['{"m": {"q": true}}'])):
+        os.makedirs(f"{work}/{name}/default/train")
+        with open(f"{work}/{name}/default/train/part.json", "w") as file:
+            file.write("\n".join([*lines, *more]))
+    assert sorted(r["a"] or "" for r in D.read_dataset(spark, work, "fine", schema, fmt="jsonl").collect()) == ["", "1"]
+    for name, column in (("number", "a"), ("listed", r"t\[\]"), ("nested", "m.q")):
+        with pytest.raises(D.DatasetError, match=column):
+            D.read_dataset(spark, work, name, schema, fmt="jsonl")
