@@ -96,7 +96,7 @@ def read_saved_dataset(spark: SparkSession, root: str, split: str | None = None)
 
     from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-    fields = from_arrow_schema(_open(root, files[0][0]).schema).fields
+    fields = from_arrow_schema(_open(root, files[0][0]).schema, prefer_timestamp_ntz=True).fields
     if clash := {"split", "position"} & {f.name.lower() for f in fields}:
         raise DatasetError(f"saved columns {sorted(clash)} clash with those that say where a row lies")
     schema = StructType([StructField("split", StringType(), False), StructField("position", LongType(), False), *fields])

@@ -1,5 +1,6 @@
 """Saved datasets and chunk folders: reading them, and going on from them."""
 
+import datetime as dt
 import json
 import os
 
@@ -26,6 +27,7 @@ def table(numbers):
         {
             "text": pa.array([None if n % 4 == 3 else f"t{n}" for n in numbers], pa.string()),
             "tags": pa.array([[] if n % 2 else None for n in numbers], pa.list_(pa.string())),
+            "at": pa.array([dt.datetime(2026, 3, 1, 2, 3, 4, n) for n in numbers], pa.timestamp("us")),
             "meta": pa.array([{"a": None if n % 3 else n} for n in numbers], pa.struct([("a", pa.int32())])),
         }
     )
@@ -43,11 +45,14 @@ def dataset(work):
 
 
 def test_positions_run_across_files(spark, dataset):
-    rows = {(r["split"], r["position"]): r for r in read_saved_dataset(spark, dataset).collect()}
+    back = read_saved_dataset(spark, dataset)
+    assert back.schema["at"].dataType.simpleString() == "timestamp_ntz"
+    rows = {(r["split"], r["position"]): r for r in back.collect()}
     assert sorted(rows) == [*[("a b%", i) for i in range(3)], *[("train", i) for i in range(52)]]
     for (_, n), r in rows.items():
         assert r["text"] == (None if n % 4 == 3 else f"t{n}")
         assert r["tags"] == ([] if n % 2 else None)
+        assert r["at"] == dt.datetime(2026, 3, 1, 2, 3, 4, n)
         assert r["meta"]["a"] == (None if n % 3 else n)
 
 
