@@ -13,21 +13,23 @@ by their content, so an edit spoils only the windows around it.
 
 An item too short for several windows is cut into one run of words more than
 it may have edits.  Every copy holds one of the runs unchanged, so looking up
-the runs finds them all.  Words are runs of letters and digits, in lower case.
+the runs finds them all.  Words are runs of letters and digits whatever their
+case, and single characters in scripts that put no space between words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import ALPHANUMERIC, mix, slices, utf8, word_hashes
+from tessera.llm.words import letter_words, mix, slices
 from tessera.session import ship_package
 
 #: Share of an item's words that may be inserted, deleted or replaced.
@@ -38,8 +40,10 @@ WINDOW_WORDS = 8
 WALKS, SAMPLES, SAMPLED_STEPS = 3, 5, 4
 #: Besides the items' own word pairs, one pair in so many starts a window.
 ANCHOR_EVERY = 5
-#: Benchmarks are broadcast; a larger one must be searched in parts.
-MAX_ITEMS = 200_000
+#: Benchmarks are broadcast in parts of about this many characters, one search each.
+PART_CHARS = 20_000_000
+#: What an item takes in memory besides its text, in characters.
+_ITEM_CHARS = 100
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _FILTER_BITS = 20
@@ -101,13 +105,13 @@ def run_keys(words: np.ndarray, size: int) -> np.ndarray:
     return mix(key)
 
 
-def build_index(items: list[tuple[int, str]]) -> Index | None:
-    """Index the items that have a word; None if there are none."""
+def build_index(texts: list[str]) -> Index | None:
+    """Index the items that have a word, numbered as in the list; None if there are none."""
     hashed = {}
-    for item_id, text in items:
-        words = word_hashes(*utf8(pa.array([text], pa.string())), ALPHANUMERIC)[0]
+    for number, text in enumerate(texts):
+        words = letter_words(pa.array([text], pa.string()))[0]
         if len(words):
-            hashed[item_id] = words
+            hashed[number] = words
     if not hashed:
         return None
     windowed = {i: words for i, words in hashed.items() if len(words) >= 2 * WINDOW_WORDS}
@@ -219,27 +223,39 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A passage is contained if some run of the document's words is within 20%
     of the item's words in edits; `edits` is the distance found.  Case,
     punctuation and white space are ignored.  An item of fewer than five words
-    must occur unchanged.  Null texts and those without a word match nothing.
-    An item_id that repeats stands for its last text.  The benchmark is collected and broadcast, and must not
-    have more than `MAX_ITEMS` items.
+    must occur unchanged.  Null texts and those without a word match nothing,
+    items without an id are left out, and of items that share an id each is
+    searched for.  The benchmark is collected and broadcast in parts of bounded
+    size, each of which takes one pass over the documents.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").sort("item_id", "text").take(MAX_ITEMS + 1)
-    if len(items) > MAX_ITEMS:
-        raise ValueError(f"a benchmark may have at most {MAX_ITEMS} items; search it in parts")
-    index = spark.sparkContext.broadcast(build_index([tuple(r) for r in items]))
+    ship_package(docs.sparkSession)
+    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
+    size = items.agg(F.sum(F.length("text") + _ITEM_CHARS)).first()[0] or 0
+    n_parts = size // PART_CHARS + 1
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    found = reduce(DataFrame.union, (_search(texts, items.where(part == i).collect()) for i in range(n_parts)))
+    return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits")) if n_parts > 1 else found
+
+
+def _search(docs: DataFrame, items: list[Row]) -> DataFrame:
+    """The documents (doc_id, text) and items (item_id, text) that match."""
+    items = sorted(items)
+    ids = [item_id for item_id, _ in items]
+    index = docs.sparkSession.sparkContext.broadcast(build_index([text for _, text in items]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text") if index.value else ():
-                found = find_passages(index.value, *word_hashes(*utf8(part.column("text")), ALPHANUMERIC))
+                found: dict[tuple[int, int], int] = {}
+                for (row, number), edits in find_passages(index.value, *letter_words(part.column("text"))).items():
+                    found[row, ids[number]] = min(edits, found.get((row, ids[number]), edits))
                 rows = part.column("doc_id").take(pa.array([r for r, _ in found], pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [rows, pa.array([i for _, i in found], pa.int64()), pa.array(list(found.values()), pa.int64())], ["doc_id", "item_id", "edits"]
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, "doc_id long, item_id long, edits long")
+    return docs.mapInArrow(search, "doc_id long, item_id long, edits long")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -1,20 +1,24 @@
 """Remove lines that repeat across documents, keeping each where it first occurs.
 
 Lines are compared by a 128-bit hash of their trimmed, lower-case form.  The
-hashes are range-partitioned and sorted by hash, document and position, so a
-line that fills a third of the corpus spreads over many ranges.  Streaming
-aggregation takes each line's first document, and what leaves the shuffle is
-not text but one bitmap per document of the lines it loses.
+hashes are partitioned by range and sorted by hash, document and position, so
+one pass over each range meets every line first where it stays.  Lines so
+frequent that they would fill a range by themselves are settled before: a
+sketch names them, and their first documents, a table of bounded size, are
+broadcast instead.  What comes back is not text but one bitmap per document of
+the lines it loses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import materialize, shuffle_partitions
 
 MIN_KEY_CHARS = 10
+#: This many of the most frequent lines are settled apart from the others.
+FREQUENT_LINES = 1000
 _WHITE_SPACE = " \t\n\x0b\f\r"
 _WORD_BITS = 64
 
@@ -31,6 +35,25 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def _frequent(hashes: DataFrame) -> DataFrame:
+    """The first hashes (h1) of the most frequent lines, `FREQUENT_LINES` at most."""
+    top = F.expr(f"approx_top_k(h1, {FREQUENT_LINES}, {10 * FREQUENT_LINES})")
+    return materialize(hashes.agg(top.alias("top")).select(F.explode("top.item").alias("h1")), "frequent-lines")
+
+
+def _frequent_repeats(hashes: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Occurrences of frequent lines outside their first document."""
+    first = hashes.join(F.broadcast(frequent), "h1").groupBy("h1", "h2").agg(F.min("doc_id").alias("first_doc"))
+    return hashes.join(F.broadcast(first), ["h1", "h2"]).where("not doc_id <=> first_doc").select("doc_id", "content", "pos")
+
+
+def _other_repeats(hashes: DataFrame) -> DataFrame:
+    """Occurrences of lines outside their first document, met in sorted order."""
+    ranged = hashes.repartitionByRange(shuffle_partitions(hashes.sparkSession), "h1", "h2")
+    in_order = Window.partitionBy("h1", "h2").orderBy(F.asc_nulls_last("doc_id"), "pos")
+    return ranged.withColumn("first_doc", F.first("doc_id").over(in_order)).where("not doc_id <=> first_doc").select("doc_id", "content", "pos")
+
+
 def drop_bitmaps(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per document that loses lines: doc_id, content and dropped.
 
@@ -46,15 +69,10 @@ def drop_bitmaps(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     hashes = lines.where(F.char_length("line") >= MIN_KEY_CHARS).select(
         F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("second"), "line").alias("h2"), "doc_id", "content", "pos"
     )
-    order = ["h1", "h2", "doc_id", "pos"]
-    ranged = materialize(hashes, "line-hashes").repartitionByRange(shuffle_partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
-    first = (
-        ranged.groupBy("h1", "h2")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.max(F.col("doc_id").isNull()).alias("unnamed"))
-        .where("first_doc <> last_doc or (unnamed and first_doc is not null)")
-        .select("h1", "h2", "first_doc")
-    )
-    repeats = ranged.join(first, ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
+    hashes = materialize(hashes, "line-hashes")
+    frequent = _frequent(hashes)
+    others = hashes.join(F.broadcast(frequent), "h1", "left_anti")
+    repeats = _frequent_repeats(hashes, frequent).unionByName(_other_repeats(others))
     bit = F.expr(f"shiftleft(1L, pos % {_WORD_BITS})")
     words = repeats.groupBy("doc_id", "content", F.expr(f"pos div {_WORD_BITS}").alias("word")).agg(F.bit_or(bit).alias("bits"))
     return words.groupBy("doc_id", "content").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
@@ -68,7 +86,8 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     doc_id.  Null text becomes one empty line, which stays.  Existing columns
     named like the new ones are replaced.
     """
-    bitmaps = drop_bitmaps(docs, text, doc_id).select(F.col("doc_id").alias("_doc"), F.col("content").alias("_content"), F.col("dropped").alias("_dropped"))
+    # Written first, so that the join knows their size and broadcasts them if they are few.
+    bitmaps = materialize(drop_bitmaps(docs, text, doc_id).select(F.col("doc_id").alias("_doc"), F.col("content").alias("_content"), F.col("dropped").alias("_dropped")), "dropped-lines")
     joined = docs.join(bitmaps, F.col(doc_id).eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_content")), "left")
     lines = _lines(F.col(text))
 

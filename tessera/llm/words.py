@@ -7,7 +7,10 @@ have equal hashes in every row and task.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +21,15 @@ SLICE_BYTES = 1 << 21
 _BYTES = np.arange(256)
 _SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
-_ALNUM = (_BYTES >= 128) | ((_LOWER >= 97) & (_LOWER <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57))
+_ALNUM = ((_LOWER >= 97) & (_LOWER <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57))
 #: What a byte stands for in a word, in lower case; 0 ends the word.
 SPACED = np.where(_SPACE, 0, _LOWER + 1).astype(np.uint16)
-ALPHANUMERIC = np.where(_ALNUM, _LOWER + 1, 0).astype(np.uint16)
+_ASCII_LETTERS = np.where(_ALNUM, _LOWER + 1, 0).astype(np.uint16)
+
+#: Thai, Lao, Myanmar, Khmer, kana and Han, which put no space between words.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+#: Marks characters that are words by themselves.
+_ALONE = 1 << 24
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -73,8 +81,8 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(data: np.ndarray, bounds: np.ndarray, alphabet: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and each row's bounds among them.
 
-    A word is a maximal run of bytes that `alphabet` maps to non-zero values,
-    within one row.  Its hash is the polynomial of those values, scrambled.
+    A word is a maximal run of bytes or characters that `alphabet` maps to
+    non-zero values, within one row.  Its hash is the polynomial of those values, scrambled.
     """
     n = len(data)
     if n == 0:
@@ -83,6 +91,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, alphabet: np.ndarray = SPA
     inside = value != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
+    if len(alphabet) > len(_BYTES):
+        begins[1:] |= inside[1:] & (np.maximum(value[1:], value[:-1]) >= _ALONE)
     rows = bounds[:-1][bounds[:-1] < n]
     begins[rows] = inside[rows]
     starts = np.flatnonzero(begins)
@@ -93,3 +103,33 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, alphabet: np.ndarray = SPA
     total = np.cumsum(value * power[:n], dtype=np.uint64)
     before = np.where(starts > 0, total[starts - 1], np.uint64(0))
     return mix((total[stops] - before) * inverse[starts]), np.searchsorted(starts, bounds)
+
+
+@cache
+def _letters() -> np.ndarray:
+    """What each character stands for in a word: letters, digits and marks in lower case, 0 for all others."""
+    table = np.zeros(sys.maxunicode + 1, np.uint32)
+    for point in range(sys.maxunicode + 1):
+        char = chr(point)
+        if unicodedata.category(char)[0] in "LNM":
+            lower = char.lower()
+            table[point] = (ord(lower) if len(lower) == 1 else point) + 1
+    for first, last in _UNSPACED:
+        table[first : last + 1] |= np.where(table[first : last + 1] > 0, _ALONE, 0).astype(np.uint32)
+    return table
+
+
+def letter_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of letters and digits in a text column, and each row's bounds among them.
+
+    Case, punctuation and the way a character is encoded (composed or not,
+    full or half width) make no difference.  In scripts without spaces each
+    character is a word.  The text must be valid UTF-8.
+    """
+    data, bounds = utf8(column)
+    if not len(data) or data.max() < 128:
+        return word_hashes(data, bounds, _ASCII_LETTERS)
+    data, bounds = utf8(pc.utf8_normalize(pc.fill_null(column, ""), "NFKC"))
+    before = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    return word_hashes(points, before[bounds], _letters())

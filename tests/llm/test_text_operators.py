@@ -19,7 +19,7 @@ from tessera.llm.near_duplicates import joining_links, keep_one_per_class, near_
 from tessera.llm.personal_data import document_personal_data, find_personal_data, strict_spans
 from tessera.llm.repeated_lines import drop_repeated_lines
 from tessera.llm.source_mix import mix_sources
-from tessera.llm.words import ALPHANUMERIC, utf8, word_hashes
+from tessera.llm.words import letter_words
 
 ODD = [(900, None, None, None), (901, "", "en", "a"), (902, " \n\t", "en", "b"), (903, "1 2 3", None, "b")]
 
@@ -157,20 +157,20 @@ def test_leaks_are_found_despite_edits_and_clean_documents_stay(spark, docs):
 def test_leaks_of_short_items_are_found_wherever_the_edit_is():
     rng = random.Random(8)
     items = [(i, " ".join(words(rng, 16))) for i in range(100)]
-    index = build_index(items)
+    index = build_index([text for _, text in items])
     for at in range(16):
         copies = [text.split() for _, text in items]
         for copy in copies:
             copy[at] = "other"
         texts = [" ".join([*words(rng, 20), *copy, *words(rng, 20)]) for copy in copies]
-        found = find_passages(index, *word_hashes(*utf8(pa.array(texts)), ALPHANUMERIC))
+        found = find_passages(index, *letter_words(pa.array(texts)))
         assert found == {(i, i): 1 for i in range(100)}
 
 
 def test_leaks_of_items_shorter_than_two_windows_are_found():
     rng = random.Random(9)
     items = [(n, " ".join(words(rng, n))) for n in range(1, 16)] + [(0, "?!")]
-    index = build_index(items)
+    index = build_index([text for _, text in items])
     for _ in range(40):
         texts = []
         for n, text in items:
@@ -178,8 +178,57 @@ def test_leaks_of_items_shorter_than_two_windows_are_found():
             for at in rng.sample(range(len(copy)), n // 5):
                 copy[at] = rng.choice(["other", "", copy[at] + " more"])
             texts.append(" ".join(["before", *copy, "after"]))
-        hashed = word_hashes(*utf8(pa.array(texts)), ALPHANUMERIC)
-        assert {(i, i) for i in range(15)} == {(row, row) for row, n in find_passages(index, *hashed) if n == row + 1}
+        hashed = letter_words(pa.array(texts))
+        assert {(i, i) for i in range(15)} == {(row, row) for row, n in find_passages(index, *hashed) if n == row}
+
+
+def test_leaks_in_other_scripts_and_quotes(spark, docs, monkeypatch):
+    rng = random.Random(3)
+    plain = words(rng, 30)
+    accented = [w.replace("a", "é").replace("e", "ö") for w in words(rng, 30)]
+    chinese = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(40))
+    around = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(40))
+    # Two items share an id; both are searched for.
+    items = [(1, " ".join(plain)), (1, " ".join(accented)), (2, chinese)]
+    rows = [
+        (10, " ".join(f"\u201c{w}\u201d" if i % 3 == 0 else w for i, w in enumerate(plain)), "en", "s"),
+        (11, " ".join(accented).upper(), "en", "s"),
+        (12, around + chinese + around, "zh", "s"),
+        (13, around * 3, "zh", "s"),
+    ]
+    expected = {(10, 1, 0), (11, 1, 0), (12, 2, 0)}
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert {tuple(r) for r in benchmark_leaks(docs(rows), benchmark).collect()} == expected
+    monkeypatch.setattr("tessera.llm.benchmark_leaks.PART_CHARS", 200)
+    assert {tuple(r) for r in benchmark_leaks(docs(rows), benchmark).collect()} == expected
+
+
+def brute_force_repeats(rows):
+    """Lines before dropping, lines dropped and the kept text of each document, by plain loops."""
+    def key(line):
+        return "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(" \t\n\x0b\f\r"))
+
+    first = {}
+    for doc, text, *_ in sorted(rows, key=lambda r: r[0]):
+        for line in (text or "").split("\n"):
+            first.setdefault(key(line), doc)
+    out = {}
+    for doc, text, *_ in rows:
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if len(key(line)) < 10 or first[key(line)] == doc]
+        out[doc] = (len(lines), len(lines) - len(kept), "\n".join(kept))
+    return out
+
+
+@pytest.mark.parametrize("frequent", [1, 1000])
+def test_repeated_lines_match_plain_loops(docs, monkeypatch, frequent):
+    monkeypatch.setattr("tessera.llm.repeated_lines.FREQUENT_LINES", frequent)
+    rng = random.Random(6)
+    lines = [" ".join(words(rng, 3)) for _ in range(60)] + ["short", "", "ÀÉ accented LINE", "\tàé accented line", "Subscribe to our letter"]
+    rows = [(i, "\n".join([*rng.choices(lines, k=rng.randrange(90)), lines[-1]]), "en", "s") for i in range(80)] + ODD
+    rows.append((950, "\n".join(lines * 40), "en", "s"))
+    got = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in drop_repeated_lines(docs(rows)).collect()}
+    assert got == brute_force_repeats(rows)
 
 
 def test_passage_distance_is_exact():
