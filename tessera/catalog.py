@@ -20,6 +20,7 @@ from tessera.operators import audit, chunks, inference, jobs as J, profile, prog
 from tessera.operators.tokens import CodePointTokenizer, Tokenizer, decode_column, token_budget as _token_budget, tokenize_column
 from tessera.plans import compact as C
 from tessera.plans import publish as P
+from tessera.plans import rechunk as RC
 from tessera.plans import repair as RP
 from tessera.plans import runs as R
 from tessera.plans import translate as TR
@@ -551,6 +552,14 @@ def publish_finished_chunks(spark, root, job_key=EXAMPLE_JOB, publish_root=None)
     return publish_translation(spark, root, job_key, True, publish_root)
 
 
+def publish_numbered_files(spark, root, job_key=EXAMPLE_JOB, rows_per_file=25, target=None) -> DataFrame:
+    """Publish what a job has finished as numbered files in source order; each row with its file and place."""
+    t = _tables(spark, root)
+    job = _job(t, job_key)
+    table = TR.merged_result(t.source_rows, job, _state(t, job_key), order=False, with_chunk=False)
+    return P.write_numbered_files(table, target or scratch_path(spark, "numbered-files"), job.config, job.split, rows_per_file)
+
+
 def publish_all_jobs(spark, root, allow_partial=True, publish_root=None) -> DataFrame:
     """Publish every valid job that names a destination; what became of each."""
     t = _tables(spark, root)
@@ -568,10 +577,10 @@ def upsert_published(spark, root, job_key=EXAMPLE_JOB, cutoff_wave=20) -> DataFr
     published = P.publish_translation(t.source_rows, job.__class__(**{**job.__dict__, "publish_to": None}), early, allow_partial=True, with_wave=True)
     path = scratch_path(spark, "published")
     published.write.parquet(f"{path}/version=0")
-    current = SJ.published_table(spark, path)
+    current = spark.read.parquet(f"{path}/version=0")
     updates = TR.merged_result(t.source_rows, job, _state(t, job_key), order=False, with_chunk=False, with_wave=True)
     P.upsert_by_key(current, updates).write.parquet(f"{path}/version=1")
-    return SJ.published_table(spark, path).orderBy("row_pos")
+    return spark.read.parquet(f"{path}/version=1").orderBy("row_pos")
 
 
 def run_all_jobs(spark, root, backend: Backend | None = None, store_root=None) -> DataFrame:
@@ -603,6 +612,19 @@ def repair_translations(spark, root, backend: Backend | None = None, store_root=
     return RP.repair_translations(t, store, _backend(backend, store_root))
 
 
+def recover_unrecorded_chunks(spark, root, store_root=None) -> DataFrame:
+    """Record whole chunks that a stopped run wrote but never recorded; the manifest rows appended."""
+    t = _tables(spark, root)
+    return RC.recover_unrecorded_chunks(t, TR.resume_store(t, store_root or scratch_path(spark, "store")))
+
+
+def rechunk_job(spark, root, job_key=EXAMPLE_JOB, chunk_size=32, backend: Backend | None = None, store_root=None) -> DataFrame:
+    """Go on with a half-finished job in chunks of another size; `reused` marks rows translated before."""
+    t = _tables(spark, root)
+    store = TR.resume_store(t, store_root or scratch_path(spark, "store"))
+    return RC.rechunk_job(t, _job(t, job_key), chunk_size, store, _backend(backend, store_root))
+
+
 #: Edits of `rerun_edited_job`, in the order they are tried: field and new value, or a function of the old one.
 RERUN_EDITS = (
     (None, None),

@@ -16,17 +16,19 @@ ids and waves, not event time, and no row may be dropped for arriving late.
   restart never sends a cell to the model twice.
 * `upsert_published_stream`: manifest rows and cells land in tables of their
   own; after each micro-batch the chunks it touched are re-judged against
-  everything landed so far, and done chunks replace their rows in a
-  versioned published table.
+  everything landed so far, and the rows of those with a new current wave are
+  written as the next version.  A version holds its changes alone, so writing
+  one never copies the table; the table as of a version is each chunk's latest
+  rows up to it.
 """
 
 from __future__ import annotations
 
 import json
-from typing import Iterator
+from typing import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -35,9 +37,8 @@ from tessera.functions import text as T
 from tessera.operators import jobs as J
 from tessera.operators import rawlog
 from tessera.operators.store import CELL_COLUMNS, MANIFEST_COLUMNS, StoreState
-from tessera.plans import publish as P
 from tessera.plans import translate as TR
-from tessera.session import is_written, ship_package
+from tessera.session import is_written, path_exists, ship_package
 from tessera.sources.tables import JobTables
 
 
@@ -190,9 +191,15 @@ def run_upsert_published(
     landing: str,
     published: str,
     checkpoint: str,
+    on_landed: Callable[[int], None] | None = None,
 ) -> None:
     """Land manifest rows and cells; after each micro-batch re-judge the
-    chunks it touched and upsert the done ones into the published table."""
+    chunks it touched and write those with a new current wave as a version.
+
+    `on_landed` is called with each micro-batch's number once its rows have
+    landed and before its version is written.  A micro-batch that stops
+    anywhere is repeated as a whole by the next run.
+    """
     m = manifest_stream.where(F.col("job_key") == job.job_key).select(
         F.lit("manifest").alias("kind"), F.to_json(F.struct(*MANIFEST_COLUMNS)).alias("payload"),
         "chunk_id",
@@ -208,6 +215,8 @@ def run_upsert_published(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}")
+        if on_landed is not None:
+            on_landed(batch_id)
         landed = spark.read.parquet(landing)
         touched = landed.where(F.col("batch_id") == batch_id).select("chunk_id").distinct()
         # Only the chunks this batch touched are judged again.
@@ -216,25 +225,29 @@ def run_upsert_published(
         cel = landed.where(F.col("kind") == "cells").select(F.from_json("payload", cells_schema).alias("r")).select("r.*")
         state = StoreState(specs, man, cel, job.job_key)
         updates = TR.merged_result(tables.source_rows, job, state, order=False, with_chunk=True, with_wave=True)
-        updates = updates.join(touched, "chunk_id", "left_semi").drop("chunk_id")
-        try:
-            current = _current_version(spark, published)
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-                raise
-            current = None
-        table = updates if current is None else P.upsert_by_key(current, updates)
-        table.write.mode("overwrite").parquet(f"{published}/version={batch_id}")
+        updates = updates.join(touched, "chunk_id", "left_semi")
+        if path_exists(spark, published):
+            earlier = spark.read.parquet(published).where(F.col("version") < batch_id)
+            current = earlier.groupBy("chunk_id").agg(F.max("wave").alias("wave"))
+            updates = updates.join(current, ["chunk_id", "wave"], "left_anti").select(*updates.columns)
+        updates.write.mode("overwrite").parquet(f"{published}/version={batch_id}")
 
     q = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run_to_end(q)
 
 
-def _current_version(spark: SparkSession, published: str) -> DataFrame:
-    t = spark.read.parquet(published)
-    top = t.agg(F.max("version")).first()[0]
-    return t.where(F.col("version") == top).drop("version")
+def published_table(spark: SparkSession, published: str, version: int | None = None) -> DataFrame:
+    """The published table as of a version (default: the latest)."""
+    rows = spark.read.parquet(published)
+    if version is not None:
+        rows = rows.where(F.col("version") <= version)
+    latest = rows.groupBy("chunk_id").agg(F.max("version").alias("version"))
+    return rows.join(latest, ["chunk_id", "version"]).select(*[c for c in rows.columns if c not in ("chunk_id", "version")])
 
 
-def published_table(spark: SparkSession, published: str) -> DataFrame:
-    return _current_version(spark, published)
+def published_changes(spark: SparkSession, published: str) -> DataFrame:
+    """Every row that a version inserted or updated, with `version` and `change`."""
+    rows = spark.read.parquet(published)
+    history = Window.partitionBy("row_pos").orderBy("version")
+    change = F.when(F.row_number().over(history) == 1, "insert").otherwise("update")
+    return rows.withColumns({"version": F.col("version").cast("long"), "change": change}).drop("chunk_id")
