@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.backends import Backend, CausalLMBackend, DryRunBackend, dry_run_answer_sql
 from tessera.functions import text as T
 from tessera.operators import audit, chunks, inference, jobs as J, profile, progress, rawlog, store as S
+from tessera.operators.formulas import formulas_in
 from tessera.operators.tokens import CodePointTokenizer, Tokenizer, decode_column, token_budget as _token_budget, tokenize_column
 from tessera.plans import compact as C
 from tessera.plans import publish as P
@@ -605,6 +606,21 @@ def translate_long_cells(spark, root, job_key=EXAMPLE_JOB, backend: Backend | No
     return run.result.join(sent, "row_pos", "left").select(*run.result.columns, F.coalesce("pieces", F.lit(0)).alias("pieces")).orderBy("row_pos")
 
 
+def translate_keep_formulas(spark, root, job_key=EXAMPLE_JOB, backend: Backend | None = None, store_root=None) -> DataFrame:
+    """Fresh run that brings every formula through unchanged; `n_formulas` counts those of each row.
+
+    Without a backend, the dry run answers with each cell alone.
+    """
+    t = _tables(spark, root)
+    job = _job(t, job_key)
+    backend = _backend(backend, store_root, T.template_pieces(J.template_body(t, job.template_id), job.src_language, job.trg_language))
+    store = TR.fresh_store(spark, store_root or scratch_path(spark, "store"))
+    result = TR.run_job(t, job, store, backend, keep_formulas=True).result.drop("chunk_id")
+    counts = [F.coalesce(F.size(formulas_in(F.col(f"`{c}`"))), F.lit(0)) for c in job.columns]
+    n_formulas = sum((F.greatest(n, F.lit(0)) for n in counts), F.lit(0))
+    return result.withColumn("n_formulas", n_formulas.cast("long"))
+
+
 def repair_translations(spark, root, backend: Backend | None = None, store_root=None) -> DataFrame:
     """Translate again every finished cell that leaks its prompt or copies its source; the rewritten chunks."""
     t = _tables(spark, root)

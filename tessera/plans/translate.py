@@ -38,6 +38,7 @@ from tessera.backends import Backend
 from tessera.functions import text as T
 from tessera.operators import inference
 from tessera.operators.chunks import require_chunk_size, require_start
+from tessera.operators.formulas import formulas_in, keeps_marks, mark_tag, mask, unmask
 from tessera.operators.jobs import JobError, JobSpec, chunk_of, check_job, split_rows, template_body
 from tessera.operators.pieces import join_pieces, pieces_of
 from tessera.operators.store import WAVE_KEY, Store, StoreState, widen_cells
@@ -257,6 +258,22 @@ def _cut_cells(cells: DataFrame, jobs: DataFrame, tokenizer: Tokenizer) -> DataF
     return cells.withColumns(changed).drop("_part", "segments", "compat")
 
 
+def _mask_formulas(cells: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The same cells with marks for their `formulas`, named by `tag`."""
+    cells = cells.join(F.broadcast(_job_rules(jobs)), "job_key")
+    cells = cells.withColumns({"formulas": formulas_in(F.col("cell")), "tag": mark_tag(F.col("cell"))}).withColumn("cell", mask(F.col("cell"), F.col("tag")))
+    send, pre_error, _ = cell_request(F.col("cell"), T.render_segments(F.col("segments"), F.col("cell")), F.col("compat"))
+    return cells.withColumn("_send", F.when(pre_error.isNull(), send)).drop("segments", "compat")
+
+
+def _restore_formulas(staged: DataFrame) -> DataFrame:
+    """The answers with their formulas; one that lost or repeated a formula gets an error instead."""
+    parts = F.col("value"), F.col("formulas"), F.col("tag")
+    lost = F.when(~keeps_marks(*parts), F.lit("the model lost or repeated a formula"))
+    staged = staged.withColumns({"error": F.coalesce("error", lost), "value": unmask(*parts)})
+    return staged.withColumn("value", F.when(F.col("error").isNull(), F.col("value"))).drop("formulas", "tag")
+
+
 def _job_rules(jobs: DataFrame) -> DataFrame:
     """Per job: its template segments and mode, joined back after inference so
     they do not travel through the Python stage with every cell."""
@@ -343,6 +360,7 @@ def run_jobs(
     job_specs: DataFrame | None = None,
     job_key: str | None = None,
     cut_long: bool = False,
+    keep_formulas: bool = False,
 ) -> RunOutcome:
     """Compute every pending chunk of every job once and save it as a new wave.
 
@@ -353,6 +371,8 @@ def run_jobs(
 
     With `cut_long`, cells that are too long for the model by the tokenizer's
     count are sent in pieces (see `operators.pieces`), except in compatibility mode.
+    With `keep_formulas`, the model sees marks instead of formulas (see
+    `operators.formulas`), and a cell whose answer lacks one fails.
     """
     specs = job_specs if job_specs is not None else jobs.select("job_key", "columns")
     hashes = job_hashes(jobs)
@@ -360,6 +380,10 @@ def run_jobs(
     done = reusable_chunks(jobs, source_rows, state)
     cells = job_cells(jobs, source_rows, done)
     piece = []
+    if keep_formulas:
+        if cut_long:
+            raise JobError("formulas are kept in whole cells only; cells cannot be cut as well")
+        cells, piece = _mask_formulas(cells, jobs), ["formulas", "tag"]
     if cut_long:
         if tokenizer is None:
             raise JobError("cutting long cells needs a tokenizer")
@@ -368,6 +392,8 @@ def run_jobs(
     staged = spark.read.parquet(staging_path)
     if cut_long:
         staged = join_pieces(staged, ["job_key", "wave", "chunk_id", "row_pos", "column_name", "column_index"])
+    if keep_formulas:
+        staged = _restore_formulas(staged)
     waves = [tuple(r) for r in staged.select("job_key", "wave").distinct().collect()]
     wave_df = spark.createDataFrame(waves, "job_key string, wave long")
     if not waves:
@@ -512,13 +538,15 @@ def run_job(
     source_rows: DataFrame | None = None,
     compute: bool = True,
     cut_long: bool = False,
+    keep_formulas: bool = False,
 ) -> JobRun:
     """Run one job as a resumable run and return its merged table in source order.
 
     Chunks with a complete saved wave are reused; pending chunks at or after
     the start chunk are computed; nothing is computed below it.  With
     `compute=False` (or a start past the last chunk) this is a merge-only run
-    that loads no model.  `cut_long` sends cells that are too long in pieces.
+    that loads no model.  `cut_long` sends cells that are too long in pieces,
+    and `keep_formulas` sends marks instead of formulas.
     """
     spark = tables.spark
     source = source_rows if source_rows is not None else tables.source_rows
@@ -532,7 +560,7 @@ def run_job(
             raise JobError("a backend is needed to compute chunks")
         jobs = job_frame(spark, job, body)
         outcome = run_jobs(
-            spark, jobs, split_rows(source, job), store, backend, tokenizer, job_key=job.job_key, cut_long=cut_long
+            spark, jobs, split_rows(source, job), store, backend, tokenizer, job_key=job.job_key, cut_long=cut_long, keep_formulas=keep_formulas
         )
     state = job_state(tables, store, job)
     return JobRun(job, merged_result(source, job, state), chunk_report(source, job, state), outcome)
