@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import pickle
 import threading
+import uuid
 from typing import Callable, Sequence
 
 _LOADED: dict[str, object] = {}
@@ -76,9 +77,10 @@ class CallableBackend(Backend):
         self.fn = fn
         self.batch_fn = batch_fn
         self.name = name
+        self.instance = uuid.uuid4().hex
 
     def cache_key(self) -> str:
-        return "callable:" + self.name
+        return f"callable:{self.name}:{self.instance}"
 
     def load(self):
         return _FunctionModel(self.fn, self.batch_fn)
