@@ -3,8 +3,10 @@
 Prompts are built by Catalyst before this stage; a null prompt means "do not
 call the model" (null, empty or failing cells).  The worker loads the backend
 lazily on the first prompt it must send, so a partition with nothing to send
-loads no model.  Prompts of one Arrow batch are sorted by length and sent in
-model batches of the job's batch size, which keeps padding low on a GPU.
+loads no model.  An Arrow batch is answered in parts of a few megabytes of
+prompts, so a worker's memory depends neither on the number of cells nor on
+their length.  Prompts of one part are sorted by length and sent in model
+batches of the job's batch size, which keeps padding low on a GPU.
 
 Outputs per prompt column: the raw model text, an error message (the budget
 check or the backend's exception) and whether a model call was made for it.
@@ -19,7 +21,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -28,6 +32,10 @@ from tessera.operators.tokens import Tokenizer
 from tessera.session import ship_package
 
 
+# Prompts, in bytes, that a worker holds as Python text at a time, apart from the last one.
+PART_BYTES = 2 << 20
+
+
 @dataclass(frozen=True)
 class PromptColumn:
     """One prompt column to send and the three columns it produces."""
@@ -59,18 +67,27 @@ def _send(model, prompts: list[str], max_length: int) -> tuple[list, list]:
     return raws, errs
 
 
+def _parts(rb: pa.RecordBatch, prompts: list[str]) -> Iterator[pa.RecordBatch]:
+    """The batch in consecutive parts of about PART_BYTES of prompts; a longer prompt is not cut."""
+    sizes = sum(pc.fill_null(pc.binary_length(rb.column(name)), 0).to_numpy(zero_copy_only=False).astype("int64") for name in prompts)
+    part = np.cumsum(sizes) // PART_BYTES
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), rb.num_rows]
+    for start, end in zip(starts, starts[1:]):
+        yield rb.slice(start, end - start)
+
+
 def _worker(backend: Backend, columns: list[PromptColumn], max_length_col: str, batch_size_col: str, tokenizer: Tokenizer | None, keep: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = None
         tok = tokenizer.loaded() if tokenizer is not None else None
-        for rb in batches:
+        for rb in (part for batch in batches for part in _parts(batch, [c.prompt for c in columns])):
             n = rb.num_rows
             max_lengths = rb.column(max_length_col).to_pylist()
             batch_sizes = rb.column(batch_size_col).to_pylist()
             arrays = [rb.column(name) for name in keep]
             names = list(keep)
-            for pc in columns:
-                prompts = rb.column(pc.prompt).to_pylist()
+            for column in columns:
+                prompts = rb.column(column.prompt).to_pylist()
                 raws: list = [None] * n
                 errs: list = [None] * n
                 called = [False] * n
@@ -107,7 +124,7 @@ def _worker(backend: Backend, columns: list[PromptColumn], max_length_col: str,
                     for i, o, f in zip(group, outs, fails):
                         raws[i], errs[i], called[i] = o, f, True
                 arrays += [pa.array(raws, pa.string()), pa.array(errs, pa.string()), pa.array(called, pa.bool_())]
-                names += [pc.raw, pc.error, pc.called]
+                names += [column.raw, column.error, column.called]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return run
@@ -130,10 +147,10 @@ def generate(
     ship_package(df.sparkSession)
     keep = [f.name for f in df.schema.fields if f.name not in drop]
     fields = [df.schema[name] for name in keep]
-    for pc in columns:
+    for column in columns:
         fields += [
-            StructField(pc.raw, StringType(), True),
-            StructField(pc.error, StringType(), True),
-            StructField(pc.called, BooleanType(), False),
+            StructField(column.raw, StringType(), True),
+            StructField(column.error, StringType(), True),
+            StructField(column.called, BooleanType(), False),
         ]
     return df.mapInArrow(_worker(backend, columns, max_length_col, batch_size_col, tokenizer, keep), StructType(fields))
