@@ -4,7 +4,7 @@ A split's rows are cut into consecutive runs of `chunk_size` positions.  The
 chunk of position p is `p div chunk_size`.  When positions must be computed
 from an ordering (rather than read from a stored `row_pos`), `number_rows`
 assigns dense 0-based positions without a global window: it range-partitions
-on the ordering, checkpoints the sorted partitions, numbers rows inside each
+on the ordering, writes the sorted partitions once, numbers rows inside each
 and adds each partition's offset from a table of per-partition counts (one
 row per partition, broadcast by construction).
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text as T
 from tessera.operators.jobs import JobError, JobSpec, chunk_of, split_rows
-from tessera.session import checkpoint_root, shuffle_partitions
+from tessera.session import materialize, shuffle_partitions
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -24,23 +24,18 @@ _LOW_BITS = (1 << 33) - 1
 def number_rows(df: DataFrame, order_by: list[str], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add a dense 0-based position following `order_by` (which must be a total order).
 
-    One range shuffle.  Its sorted partitions are checkpointed to the shared
+    One range shuffle.  Its sorted partitions are written once under the shared
     checkpoint folder, so the per-partition counts and the numbered rows are
     read from the same fixed data: a range partitioner that sampled again
     could draw other bounds.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or shuffle_partitions(spark)
+    n = partitions or shuffle_partitions(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     # Within a partition the generated id counts rows in sorted order; the
     # partition index sits in the upper bits.
-    ranged = (
-        ranged.withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_rid", 33))
-        .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)))
-    )
+    ranged = materialize(ranged.withColumn("_rid", F.monotonically_increasing_id()), "numbered-rows")
+    ranged = ranged.withColumn("_part", F.shiftright("_rid", 33)).withColumn("_idx", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)))
     counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
     # One row per partition: a window without partitioning is fine here.
     offsets = counts.select(
@@ -50,7 +45,7 @@ def number_rows(df: DataFrame, order_by: list[str], name: str = "position", part
         ).alias("_offset"),
     )
     return (
-        ranged.join(F.broadcast(offsets), "_part")
+        ranged.join(F.broadcast(materialize(offsets, "numbered-offsets")), "_part")
         .withColumn(name, (F.col("_offset") + F.col("_idx")).cast("long"))
         .drop("_rid", "_part", "_idx", "_offset")
     )

@@ -76,3 +76,18 @@ def test_source_rows_are_not_shuffled_by_split(spark, sf01):
             assert "hashpartitioning(dataset" not in p, name
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_a_run_moves_texts_only_to_spread_and_to_order_them(spark, work):
+    """Neither the job's description nor its list of done chunks makes the merge shuffle texts."""
+    from tessera.backends import DryRunBackend
+    from tessera.operators.store import Store
+    from tessera.plans import translate as TR
+    from tests.test_pipeline import make_tables
+
+    t = make_tables(spark, f"{work}/tables")
+    result = TR.run_job(t, TR.JobSpec.from_row(t.job_specs.first()), Store(spark, f"{work}/store"), DryRunBackend()).result
+    assert [r["row_pos"] for r in result.collect()] == list(range(45))
+    p = plan(result).split("== Initial Plan ==")[0]
+    shuffles = [line for line in p.splitlines() if " Exchange " in line]
+    assert len(shuffles) == 1 and "rangepartitioning(row_pos" in shuffles[0]
